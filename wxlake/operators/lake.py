@@ -236,3 +236,28 @@ def compact_by_date(lake: DataFrame, path: str, target_rows: int = 100_000) -> D
     spark = lake.sparkSession
     schema = T.StructType(LAKE.fields + [T.StructField("date", T.DateType())])
     return spark.read.schema(schema).parquet(path)
+
+
+def measure_quantiles(lake: DataFrame, rank_error: float = 0.01) -> DataFrame:
+    """Approximate quartiles of every measure in one pass over the lake.
+
+    Values are non-null and non-NaN (infinities included); each quantile is
+    a value from the data within ``rank_error`` of its rank.
+    """
+    accuracy = max(100, int(10.0 / rank_error))
+    aggs = []
+    for m in MEASURES:
+        v = F.col(m).cast("double")
+        kept = F.when(~F.isnan(v), v)
+        aggs += [
+            F.count(kept).alias(f"{m}__n"),
+            F.percentile_approx(kept, [0.25, 0.5, 0.75], accuracy).alias(f"{m}__q"),
+        ]
+    one = lake.agg(*aggs)
+    expr = _stack([(m, [f"{m}__n", f"{m}__q"]) for m in MEASURES], "measure")
+    out = one.selectExpr(expr)
+    return out.select(
+        "measure",
+        F.col("_c0").cast("long").alias("n_values"),
+        *[F.col("_c1")[i].cast("double").alias(n) for i, n in enumerate(["q1", "median", "q3"])],
+    )

@@ -27,3 +27,43 @@ def retry_outcomes(spark: SparkSession, folder: str, within_minutes: int = 10) -
 def daily_poll_completeness(spark: SparkSession, folder: str, expected: int = 12) -> DataFrame:
     """Successful polls per site and day against the expected twelve."""
     return ops.poll_completeness(responses(spark, folder), expected)
+
+
+# Reference SQL (DuckDB) for the jobs above, over tables registered under
+# their names; timestamps are read in UTC.
+API_STATUS_DAILY_SQL = """
+WITH c AS (
+  SELECT site_code, CAST(timezone('UTC', requested_at) AS DATE) AS date, status_code,
+         count(*) AS requests
+  FROM api_responses GROUP BY 1, 2, 3)
+SELECT site_code, date, status_code, requests,
+       requests / sum(requests) OVER (PARTITION BY site_code, date) AS share
+FROM c
+"""
+
+DAILY_POLL_COMPLETENESS_SQL = """
+SELECT site_code, CAST(timezone('UTC', requested_at) AS DATE) AS date,
+       count(*) FILTER (WHERE attempt = 1) AS requests,
+       count(*) FILTER (WHERE attempt = 2) AS retries,
+       count(*) FILTER (WHERE status_code = 200) AS ok,
+       12 AS expected,
+       least(count(*) FILTER (WHERE status_code = 200), 12) / 12.0 AS completeness
+FROM api_responses GROUP BY 1, 2
+"""
+
+RETRY_OUTCOMES_SQL = """
+WITH r AS (SELECT * FROM api_responses WHERE attempt = 2),
+o AS (SELECT * FROM api_responses WHERE attempt = 1),
+m AS (
+  SELECT r.response_id, r.status_code AS r_status,
+         arg_max(o.status_code, o.requested_at) AS o_status, count(o.response_id) AS n
+  FROM r LEFT JOIN o
+    ON o.site_code = r.site_code AND o.requested_at < r.requested_at
+   AND o.requested_at >= r.requested_at - INTERVAL 10 MINUTE
+  GROUP BY 1, 2)
+SELECT CASE WHEN n = 0 THEN 'unmatched' ELSE coalesce(CAST(o_status AS VARCHAR), 'none') END
+         AS original_status,
+       coalesce(CAST(r_status AS VARCHAR), 'none') AS retry_status,
+       count(*) AS retries
+FROM m GROUP BY 1, 2
+"""

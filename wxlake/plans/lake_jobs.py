@@ -74,3 +74,106 @@ def compact_lake_by_date(
 ) -> DataFrame:
     """Copy the lake into a new table partitioned by reading date."""
     return ops.compact_by_date(lake(spark, folder), path or fresh_dir(spark, "lake-by-date"), target_rows)
+
+
+def approx_lake_measure_quantiles(spark: SparkSession, folder: str, rank_error: float = 0.01) -> DataFrame:
+    """Approximate quartiles of every lake measure."""
+    return ops.measure_quantiles(lake(spark, folder), rank_error)
+
+
+# Reference SQL (DuckDB) for the jobs above, over tables registered under
+# their names; timestamps are read in UTC.
+HOURLY_LOCATION_MEANS_SQL = """
+SELECT latitude, longitude, date_trunc('hour', timezone('UTC', "timestamp")) AS hour_start,
+       count(*) AS rows,
+       avg(CAST(temperature AS DOUBLE)) AS temperature, avg(CAST(humidity AS DOUBLE)) AS humidity,
+       avg(CAST(windSpeed AS DOUBLE)) AS windSpeed, avg(CAST(cloudCover AS DOUBLE)) AS cloudCover,
+       avg(CAST(rainIntensity AS DOUBLE)) AS rainIntensity
+FROM lake_readings WHERE "timestamp" IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+MEASURE_NULL_PROFILE_SQL = """
+WITH m AS (
+  SELECT CAST(date_trunc('month', timezone('UTC', "timestamp")) AS DATE) AS month, *,
+         (temperature IS NULL AND humidity IS NULL AND windSpeed IS NULL AND cloudCover IS NULL
+          AND rainIntensity IS NULL AND "timestamp" IS NULL) AS empty
+  FROM lake_readings),
+u AS (
+  SELECT month, empty, 'temperature' AS measure, temperature AS v FROM m
+  UNION ALL SELECT month, empty, 'humidity', humidity FROM m
+  UNION ALL SELECT month, empty, 'windSpeed', windSpeed FROM m
+  UNION ALL SELECT month, empty, 'cloudCover', cloudCover FROM m
+  UNION ALL SELECT month, empty, 'rainIntensity', rainIntensity FROM m)
+SELECT month, measure, count(*) AS rows, count(*) FILTER (WHERE v IS NULL) AS nulls,
+       count(*) FILTER (WHERE isnan(v)) AS nans, count(*) FILTER (WHERE isinf(v)) AS infinite,
+       count(*) FILTER (WHERE empty) AS empty_rows
+FROM u GROUP BY 1, 2
+"""
+
+LAKE_FILE_INVENTORY_SQL = """
+WITH v AS (
+  SELECT temperature, humidity, windSpeed, cloudCover, rainIntensity, "timestamp", latitude,
+         longitude, source_file, count(*) AS n
+  FROM lake_readings GROUP BY ALL)
+SELECT source_file, sum(n) AS rows,
+       coalesce(sum(n) FILTER (WHERE temperature IS NULL AND humidity IS NULL AND windSpeed IS NULL
+                      AND cloudCover IS NULL AND rainIntensity IS NULL AND "timestamp" IS NULL), 0)
+         AS null_rows,
+       count(*) AS distinct_rows,
+       min(timezone('UTC', "timestamp")) AS min_time, max(timezone('UTC', "timestamp")) AS max_time
+FROM v GROUP BY 1
+"""
+
+TIME_SERIES_BUCKETED_SQL = """
+SELECT date_trunc('hour', timezone('UTC', "timestamp")) AS bucket_start, count(*) AS rows,
+       avg(CAST(temperature AS DOUBLE)) AS temperature, avg(CAST(humidity AS DOUBLE)) AS humidity
+FROM lake_readings WHERE "timestamp" IS NOT NULL GROUP BY 1 ORDER BY 1
+"""
+
+DASHBOARD_LATEST_READINGS_SQL = """
+SELECT CAST(row_number() OVER w AS INTEGER) AS rank, temperature, humidity, windSpeed, cloudCover,
+       rainIntensity, timezone('UTC', "timestamp") AS "timestamp", latitude, longitude, source_file
+FROM lake_readings
+WINDOW w AS (ORDER BY "timestamp" DESC NULLS LAST, source_file NULLS FIRST,
+             temperature NULLS FIRST, humidity NULLS FIRST, windSpeed NULLS FIRST,
+             cloudCover NULLS FIRST, rainIntensity NULLS FIRST, latitude NULLS FIRST,
+             longitude NULLS FIRST)
+QUALIFY rank <= 20
+"""
+
+PROFILE_LAKE_SQL = """
+WITH n AS (SELECT count(*) AS rows FROM lake_readings),
+u AS (
+  SELECT 'temperature' AS measure, CAST(temperature AS DOUBLE) AS v FROM lake_readings
+  UNION ALL SELECT 'humidity', CAST(humidity AS DOUBLE) FROM lake_readings
+  UNION ALL SELECT 'windSpeed', CAST(windSpeed AS DOUBLE) FROM lake_readings
+  UNION ALL SELECT 'cloudCover', CAST(cloudCover AS DOUBLE) FROM lake_readings
+  UNION ALL SELECT 'rainIntensity', CAST(rainIntensity AS DOUBLE) FROM lake_readings)
+SELECT measure, any_value(n.rows) AS rows, count(v) AS count, avg(v) AS mean,
+       stddev_samp(v) AS stddev, min(v) AS min, max(v) AS max
+FROM u, n GROUP BY measure
+"""
+
+DEDUPE_READINGS_SQL = """
+SELECT latitude, longitude, timezone('UTC', "timestamp") AS "timestamp",
+       first(temperature ORDER BY temperature NULLS FIRST, humidity NULLS FIRST,
+             windSpeed NULLS FIRST, cloudCover NULLS FIRST, rainIntensity NULLS FIRST,
+             source_file NULLS FIRST) AS temperature,
+       first(humidity ORDER BY temperature NULLS FIRST, humidity NULLS FIRST,
+             windSpeed NULLS FIRST, cloudCover NULLS FIRST, rainIntensity NULLS FIRST,
+             source_file NULLS FIRST) AS humidity,
+       first(windSpeed ORDER BY temperature NULLS FIRST, humidity NULLS FIRST,
+             windSpeed NULLS FIRST, cloudCover NULLS FIRST, rainIntensity NULLS FIRST,
+             source_file NULLS FIRST) AS windSpeed,
+       first(cloudCover ORDER BY temperature NULLS FIRST, humidity NULLS FIRST,
+             windSpeed NULLS FIRST, cloudCover NULLS FIRST, rainIntensity NULLS FIRST,
+             source_file NULLS FIRST) AS cloudCover,
+       first(rainIntensity ORDER BY temperature NULLS FIRST, humidity NULLS FIRST,
+             windSpeed NULLS FIRST, cloudCover NULLS FIRST, rainIntensity NULLS FIRST,
+             source_file NULLS FIRST) AS rainIntensity,
+       first(source_file ORDER BY temperature NULLS FIRST, humidity NULLS FIRST,
+             windSpeed NULLS FIRST, cloudCover NULLS FIRST, rainIntensity NULLS FIRST,
+             source_file NULLS FIRST) AS source_file,
+       count(*) AS copies
+FROM lake_readings WHERE "timestamp" IS NOT NULL GROUP BY 1, 2, 3
+"""

@@ -107,3 +107,15 @@ def sample_readings_per_site(
     return ops.sample_rows(
         site_readings(spark, folder, default_site), ["site", "timestamp"], fraction, seed
     )
+
+
+# Reference SQL (DuckDB) for partition_offset_summary, over tables registered
+# under their names; timestamps are read in UTC.
+PARTITION_OFFSET_SUMMARY_SQL = """
+WITH r AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_messages)
+SELECT topic, "partition", count(*) AS records, min("offset") AS min_offset,
+       max("offset") AS max_offset, max("offset") - min("offset") + 1 - count(*) AS gaps,
+       count(*) FILTER (WHERE key IS NULL) AS keyless,
+       min(timezone('UTC', "timestamp")) AS first_ts, max(timezone('UTC', "timestamp")) AS last_ts
+FROM r GROUP BY 1, 2
+"""

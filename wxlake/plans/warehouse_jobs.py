@@ -293,3 +293,111 @@ def lake_fact_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return ops.lake_fact_reconciliation(
         _t(spark, folder, "lake_readings").select(*LAKE_COLUMNS), _t(spark, folder, "dw_measurement")
     )
+
+
+# Reference SQL (DuckDB) for the jobs above, over tables registered under
+# their names; time_id is read as yyyyMMddHH.
+HOTTEST_READINGS_PER_COUNTRY_SQL = """
+SELECT l.country, CAST(row_number() OVER w AS INTEGER) AS rank, f.measure_id, f.location_id,
+       f.time_id, f.temperature
+FROM dw_measurement f JOIN dw_location l USING (location_id)
+WHERE f.temperature IS NOT NULL
+WINDOW w AS (PARTITION BY l.country ORDER BY f.temperature DESC, f.measure_id)
+QUALIFY rank <= 10
+"""
+
+DAILY_LOCATION_SUMMARY_SQL = """
+SELECT f.location_id, CAST(try_strptime(CAST(f.time_id AS VARCHAR), '%Y%m%d%H') AS DATE) AS date,
+       any_value(l.city) AS city, any_value(l.country) AS country, count(*) AS readings,
+       min(f.temperature) AS temperature_min, max(f.temperature) AS temperature_max,
+       avg(CAST(f.temperature AS DOUBLE)) AS temperature_avg,
+       avg(CAST(f.humidity AS DOUBLE)) AS humidity_avg,
+       CAST(sum(f.rain_intensity) AS DECIMAL(18, 3)) AS rain_total
+FROM dw_measurement f JOIN dw_location l USING (location_id) GROUP BY 1, 2
+"""
+
+SEASONAL_ZONE_SUMMARY_SQL = """
+SELECT CASE WHEN (f.time_id // 10000) % 100 IN (12, 1, 2) THEN 'Hiver'
+            WHEN (f.time_id // 10000) % 100 IN (3, 4, 5) THEN 'Printemps'
+            WHEN (f.time_id // 10000) % 100 IN (6, 7, 8) THEN 'Été'
+            ELSE 'Automne' END AS season,
+       l.zone_type, count(*) AS readings, count(DISTINCT f.location_id) AS locations,
+       avg(CAST(f.temperature AS DOUBLE)) AS temperature_avg,
+       avg(CAST(f.humidity AS DOUBLE)) AS humidity_avg,
+       avg(CAST(f.rain_intensity AS DOUBLE)) AS rain_avg
+FROM dw_measurement f JOIN dw_location l USING (location_id) GROUP BY 1, 2
+"""
+
+LOAD_AUDIT_SQL = """
+SELECT source_file, count(*) AS facts, count(DISTINCT loaded_at) AS loads,
+       min(timezone('UTC', loaded_at)) AS first_loaded, max(timezone('UTC', loaded_at)) AS last_loaded,
+       count(*) FILTER (WHERE loaded_at IS NULL) AS null_loaded_at,
+       list_sort(list_distinct(list(api_source) FILTER (WHERE api_source IS NOT NULL))) AS api_sources,
+       count(DISTINCT loaded_at) > 1 AS reloaded
+FROM dw_measurement GROUP BY 1
+"""
+
+LAKE_FACT_RECONCILIATION_SQL = """
+WITH l AS (SELECT source_file, count(*) AS n FROM lake_readings WHERE source_file IS NOT NULL GROUP BY 1),
+f AS (SELECT source_file, count(*) AS n FROM dw_measurement WHERE source_file IS NOT NULL GROUP BY 1)
+SELECT coalesce(l.source_file, f.source_file) AS source_file, coalesce(l.n, 0) AS lake_rows,
+       coalesce(f.n, 0) AS fact_rows,
+       CASE WHEN coalesce(f.n, 0) = 0 THEN 'not_loaded'
+            WHEN coalesce(l.n, 0) = 0 THEN 'gone_from_lake' ELSE 'loaded' END AS status
+FROM l FULL OUTER JOIN f ON l.source_file = f.source_file
+"""
+
+CHECK_UNIQUE_KEYS_SQL = """
+SELECT 'location_pk' AS check_name, CAST(location_id AS VARCHAR) AS key_value, count(*) AS rows
+FROM dw_location WHERE location_id IS NOT NULL GROUP BY 2 HAVING count(*) > 1
+UNION ALL
+SELECT 'location_coords', CAST(latitude AS VARCHAR) || '|' || CAST(longitude AS VARCHAR), count(*)
+FROM dw_location WHERE latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY 2 HAVING count(*) > 1
+UNION ALL
+SELECT 'measure_pk', CAST(measure_id AS VARCHAR), count(*)
+FROM dw_measurement WHERE measure_id IS NOT NULL GROUP BY 2 HAVING count(*) > 1
+UNION ALL
+SELECT 'site_pk', site_code, count(*)
+FROM poll_locations WHERE site_code IS NOT NULL GROUP BY 2 HAVING count(*) > 1
+UNION ALL
+SELECT 'site_coords', CAST(latitude AS VARCHAR) || '|' || CAST(longitude AS VARCHAR), count(*)
+FROM poll_locations WHERE latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY 2 HAVING count(*) > 1
+"""
+
+REGISTRY_REJECTS_SQL = """
+WITH f AS (
+  SELECT latitude, longitude, min(site_code) AS first_site FROM poll_locations
+  WHERE latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY 1, 2),
+r AS (
+  SELECT p.site_code, list_sort(list_filter([
+    CASE WHEN p.latitude IS NULL THEN 'null_latitude' END,
+    CASE WHEN p.longitude IS NULL THEN 'null_longitude' END,
+    CASE WHEN p.latitude NOT BETWEEN -90 AND 90 THEN 'latitude_range' END,
+    CASE WHEN p.longitude NOT BETWEEN -180 AND 180 THEN 'longitude_range' END,
+    CASE WHEN p.city IS NULL THEN 'null_city' END,
+    CASE WHEN length(p.city) > 100 THEN 'city_length' END,
+    CASE WHEN p.country IS NULL THEN 'null_country' END,
+    CASE WHEN length(p.country) > 100 THEN 'country_length' END,
+    CASE WHEN length(p.region) > 100 THEN 'region_length' END,
+    CASE WHEN length(p.zone_type) > 20 THEN 'zone_length' END,
+    CASE WHEN p.site_code > f.first_site THEN 'shared_pair' END], lambda x: x IS NOT NULL)) AS reasons
+  FROM poll_locations p LEFT JOIN f ON p.latitude = f.latitude AND p.longitude = f.longitude)
+SELECT site_code, reasons FROM r WHERE len(reasons) > 0
+"""
+
+BUILD_TIME_DIMENSION_SQL = """
+WITH h AS (SELECT DISTINCT date_trunc('hour', timezone('UTC', "timestamp")) AS hour_start
+           FROM lake_readings WHERE "timestamp" IS NOT NULL)
+SELECT CAST(strftime(hour_start, '%Y%m%d%H') AS INTEGER) AS time_id, CAST(hour_start AS DATE) AS date,
+       CAST(year(hour_start) AS INTEGER) AS year, CAST(month(hour_start) AS INTEGER) AS month,
+       CAST(day(hour_start) AS INTEGER) AS day, CAST(hour(hour_start) AS INTEGER) AS hour,
+       CAST(isodow(hour_start) AS INTEGER) AS weekday,
+       ['Lundi', 'Mardi', 'Mercredi', 'Jeudi', 'Vendredi', 'Samedi', 'Dimanche'][isodow(hour_start)]
+         AS day_name,
+       ['Janvier', 'Février', 'Mars', 'Avril', 'Mai', 'Juin', 'Juillet', 'Août', 'Septembre',
+        'Octobre', 'Novembre', 'Décembre'][month(hour_start)] AS month_name,
+       ['Hiver', 'Hiver', 'Printemps', 'Printemps', 'Printemps', 'Été', 'Été', 'Été', 'Automne',
+        'Automne', 'Automne', 'Hiver'][month(hour_start)] AS season,
+       hour_start
+FROM h
+"""
