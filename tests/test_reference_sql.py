@@ -24,6 +24,9 @@ CASES = [
     (warehouse_jobs.check_unique_keys, warehouse_jobs.CHECK_UNIQUE_KEYS_SQL),
     (warehouse_jobs.registry_rejects, warehouse_jobs.REGISTRY_REJECTS_SQL),
     (warehouse_jobs.build_time_dimension, warehouse_jobs.BUILD_TIME_DIMENSION_SQL),
+    (warehouse_jobs.monthly_location_climate, warehouse_jobs.MONTHLY_LOCATION_CLIMATE_SQL),
+    (warehouse_jobs.star_query, warehouse_jobs.STAR_QUERY_SQL),
+    (warehouse_jobs.warehouse_monthly_rollup, warehouse_jobs.WAREHOUSE_MONTHLY_ROLLUP_SQL),
 ]
 
 

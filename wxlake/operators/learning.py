@@ -128,8 +128,10 @@ def forecast_next_hour(readings: DataFrame, split: str = "2025-07-01") -> DataFr
     and for the month over the training period.  A linear model trained
     on target hours before ``split`` scores every later (site, hour) whose
     previous hour has a value; persistence is the previous hour's mean.
+    Hourly means and features are checkpointed: the lag joins and the
+    model's passes then read them instead of re-parsing the topic.
     """
-    h = hourly_means(readings).select("site", "hour_start", "hourly_mean")
+    h = hourly_means(readings).select("site", "hour_start", "hourly_mean").checkpoint()
     x = h
     for lag, name in [(1, "lag1"), (2, "lag2"), (3, "lag3"), (24, "lag24")]:
         s = _shifted(h, lag, name)
@@ -168,6 +170,7 @@ def forecast_next_hour(readings: DataFrame, split: str = "2025-07-01") -> DataFr
         F.sin(F.col("_hod") * F.lit(2 * math.pi / 24)).alias("f_sin"),
         F.cos(F.col("_hod") * F.lit(2 * math.pi / 24)).alias("f_cos"),
     )
+    feats = feats.checkpoint()
     inputs = ["lag1", "f_lag2", "f_lag3", "f_lag24", "f_clim_hour", "f_clim_month", "f_sin", "f_cos"]
     pipe = Pipeline(
         stages=[
@@ -192,6 +195,8 @@ def wet_classifier(lake: DataFrame, split: str = "2025-07-01") -> DataFrame:
 
     Gradient-boosted trees are trained on readings before ``split``;
     non-finite temperature or wind values are replaced by training means.
+    The feature table is checkpointed once, since training passes over it
+    many times.
     """
     def finite(c: str) -> Column:
         return F.col(c).isNotNull() & is_finite(F.col(c))
@@ -211,8 +216,9 @@ def wet_classifier(lake: DataFrame, split: str = "2025-07-01") -> DataFrame:
         ],
         F.hour("timestamp").cast("double").alias("f_hour"),
     )
+    feats = feats.checkpoint()
     assembler = VectorAssembler(inputCols=[f"f_{c}" for c in FEATURES] + ["f_hour"], outputCol="features")
-    gbt = GBTClassifier(featuresCol="features", labelCol="_y", maxIter=40, maxDepth=4, seed=11)
+    gbt = GBTClassifier(featuresCol="features", labelCol="_y", maxIter=20, maxDepth=4, seed=11)
     fit_rows = feats.filter(F.col("timestamp") < cut).withColumn("_y", F.col("label").cast("double"))
     model = Pipeline(stages=[assembler, gbt]).fit(fit_rows)
     scored = model.transform(feats.filter(F.col("timestamp") >= cut))

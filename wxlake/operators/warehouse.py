@@ -357,7 +357,7 @@ def monthly_location_climate(fact: DataFrame, dim_location: DataFrame) -> DataFr
         F.count(F.when(F.col("n_t") > 0, 1)).alias("days"),
         F.avg("hi").alias("mean_daily_max"),
         F.avg("lo").alias("mean_daily_min"),
-        (F.sum("sum_t") / F.sum("n_t")).alias("temperature_avg"),
+        F.when(F.sum("n_t") > 0, F.sum("sum_t") / F.sum("n_t")).alias("temperature_avg"),
         F.sum("wet").cast("long").alias("wet_hours"),
         F.sum("rain").cast("decimal(18,3)").alias("rain_total"),
     )

@@ -22,10 +22,12 @@ def next_hour_temperature_forecast(
     spark: SparkSession, folder: str, split: str = "2025-07-01", default_site: str | None = None
 ) -> DataFrame:
     """Forecast of each site's next hourly mean temperature, with persistence."""
+    work_root(spark)
     return ops.forecast_next_hour(site_readings(spark, folder, default_site), split)
 
 
 def wet_reading_classifier(spark: SparkSession, folder: str, split: str = "2025-07-01") -> DataFrame:
     """Probability that a lake reading is wet, from its other measures."""
     use_utc(spark)
+    work_root(spark)
     return ops.wet_classifier(read_table(spark, folder, "lake_readings"), split)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wxlake.config import use_utc
 from wxlake.operators import topic as ops
@@ -17,6 +18,12 @@ def records(spark: SparkSession, folder: str, topic: str | None = TOPIC) -> Data
     return ops.weather_records(read_table(spark, folder, "topic_messages"), topic)
 
 
+def topic_rows(spark: SparkSession, folder: str, topic: str = TOPIC) -> DataFrame:
+    """Rows of ``topic``, copies of a record included."""
+    use_utc(spark)
+    return read_table(spark, folder, "topic_messages").filter(F.col("topic") == topic)
+
+
 def resolve_default_site(recs: DataFrame, default_site: str | None) -> str | None:
     """Site of keyless records: as given, else the most frequent key."""
     return default_site if default_site is not None else ops.most_frequent_key(recs)
@@ -26,8 +33,8 @@ def site_readings(
     spark: SparkSession, folder: str, default_site: str | None = None, topic: str = TOPIC
 ) -> DataFrame:
     """Keyed reading table: one reading per site and reading time, resends merged."""
-    recs = records(spark, folder, topic)
-    return ops.site_readings(recs, resolve_default_site(recs, default_site))
+    site = resolve_default_site(records(spark, folder, topic), default_site)
+    return ops.site_readings(topic_rows(spark, folder, topic), site)
 
 
 def site_activity_summary(spark: SparkSession, folder: str, topic: str = TOPIC) -> DataFrame:
@@ -86,8 +93,6 @@ def approx_temperature_percentiles(
     rank_error: float = 0.01,
 ) -> DataFrame:
     """Approximate temperature percentiles per site over finite readings."""
-    from pyspark.sql import functions as F
-
     from wxlake.functions.fixed_point import is_finite
 
     readings = site_readings(spark, folder, default_site)

@@ -401,3 +401,51 @@ SELECT CAST(strftime(hour_start, '%Y%m%d%H') AS INTEGER) AS time_id, CAST(hour_s
        hour_start
 FROM h
 """
+
+MONTHLY_LOCATION_CLIMATE_SQL = """
+WITH f AS (
+  SELECT f.*, CAST(try_strptime(CAST(f.time_id AS VARCHAR), '%Y%m%d%H') AS DATE) AS date
+  FROM dw_measurement f JOIN dw_location l USING (location_id)),
+d AS (
+  SELECT location_id, date, count(*) AS n, count(temperature) AS n_t,
+         max(CAST(temperature AS DOUBLE)) AS hi, min(CAST(temperature AS DOUBLE)) AS lo
+  FROM f GROUP BY 1, 2),
+m AS (
+  SELECT location_id, CAST(date_trunc('month', date) AS DATE) AS month,
+         count(*) FILTER (WHERE n_t > 0) AS days, avg(hi) AS mean_daily_max, avg(lo) AS mean_daily_min
+  FROM d GROUP BY 1, 2)
+SELECT m.location_id, m.month, count(*) AS readings, any_value(m.days) AS days,
+       any_value(m.mean_daily_max) AS mean_daily_max, any_value(m.mean_daily_min) AS mean_daily_min,
+       avg(CAST(f.temperature AS DOUBLE)) AS temperature_avg,
+       count(DISTINCT f.time_id) FILTER (WHERE f.rain_intensity > 0) AS wet_hours,
+       CAST(sum(f.rain_intensity) AS DECIMAL(18, 3)) AS rain_total
+FROM f JOIN m ON f.location_id = m.location_id AND CAST(date_trunc('month', f.date) AS DATE) = m.month
+GROUP BY 1, 2
+"""
+
+STAR_QUERY_SQL = """
+SELECT l.country, CAST(try_strptime(CAST(f.time_id AS VARCHAR), '%Y%m%d%H') AS DATE) AS date,
+       count(*) AS readings, avg(CAST(f.temperature AS DOUBLE)) AS temperature_avg,
+       min(f.temperature) AS temperature_min, max(f.temperature) AS temperature_max,
+       avg(CAST(f.humidity AS DOUBLE)) AS humidity_avg,
+       CAST(sum(f.rain_intensity) AS DECIMAL(18, 3)) AS rain_total
+FROM dw_measurement f JOIN dw_location l USING (location_id)
+WHERE CAST(try_strptime(CAST(f.time_id AS VARCHAR), '%Y%m%d%H') AS DATE)
+      BETWEEN DATE '2024-03-01' AND DATE '2024-05-31'
+GROUP BY 1, 2
+"""
+
+WAREHOUSE_MONTHLY_ROLLUP_SQL = """
+WITH f AS (
+  SELECT l.country, l.region, l.city,
+         CAST(date_trunc('month', try_strptime(CAST(f.time_id AS VARCHAR), '%Y%m%d%H')) AS DATE) AS month,
+         f.temperature, f.rain_intensity
+  FROM dw_measurement f JOIN dw_location l USING (location_id))
+SELECT CAST(CASE grouping(country, region, city, month)
+              WHEN 0 THEN 4 WHEN 2 THEN 3 WHEN 6 THEN 2 WHEN 14 THEN 1 ELSE 0 END AS INTEGER) AS level,
+       country, region, city, month, count(*) AS readings,
+       avg(CAST(temperature AS DOUBLE)) AS temperature_avg,
+       CAST(sum(rain_intensity) AS DECIMAL(18, 3)) AS rain_total
+FROM f
+GROUP BY GROUPING SETS ((country, region, city, month), (country, region, month), (country, month), (month), ())
+"""
