@@ -62,30 +62,13 @@ def parsed_records(records: DataFrame, default_site: str | None = None) -> DataF
 def site_readings(records: DataFrame, default_site: str | None) -> DataFrame:
     """One reading per (site, reading time).
 
-    ``records`` may hold copies of a record (equal topic, partition and
-    offset).  Values are parsed map-side and rows are shuffled once, by
-    (site, reading time): copies meet in the same task and are dropped
-    there, so the shuffle carries parsed fields instead of raw values and
-    no second shuffle is needed.  The record with the smallest (partition,
-    offset) supplies the measures; ``copies`` counts the distinct records
-    that reported the reading, resends included.  Records without a
-    reading time are left out.
+    ``records`` are distinct records.  The record with the smallest
+    (partition, offset) supplies the measures; ``copies`` counts the
+    records that reported the reading, resends included.  Records without
+    a reading time are left out.
     """
-    obs = parse_observation(value_text(F.col("value")))
-    p = records.select(
-        site_of_key(F.col("key"), default_site).alias("site"),
-        obs["timestamp"].alias("timestamp"),
-        "topic",
-        "partition",
-        "offset",
-        *[obs[m].alias(m) for m in MEASURES],
-    ).filter(F.col("timestamp").isNotNull())
-    distinct = (
-        p.repartition("site", "timestamp")
-        .groupBy("site", "timestamp", "topic", "partition", "offset")
-        .agg(*[F.first(m).alias(m) for m in MEASURES])
-    )
-    g = distinct.groupBy("site", "timestamp").agg(
+    p = parsed_records(records, default_site).filter(F.col("timestamp").isNotNull())
+    g = p.groupBy("site", "timestamp").agg(
         F.min(F.struct("partition", "offset", *MEASURES)).alias("first"),
         F.count(F.lit(1)).alias("copies"),
     )
