@@ -39,3 +39,11 @@ def test_matches_reference_sql(spark, request, which, job, sql):
 
 def test_profile_lake_matches_reference_sql(spark, sf001):
     assert_same(lake_jobs.profile_lake(spark, sf001, show_preview=False), sf001, lake_jobs.PROFILE_LAKE_SQL, 6)
+
+
+def test_lake_row_count_and_preview(spark, sf001):
+    assert_same(lake_jobs.lake_row_count(spark, sf001), sf001, lake_jobs.LAKE_ROW_COUNT_SQL)
+    rows = lake_jobs.lake_preview(spark, sf001).collect()
+    assert len(rows) == 20
+    times = [r.timestamp for r in rows]
+    assert times[: times.count(None)] == [None] * times.count(None)

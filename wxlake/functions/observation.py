@@ -46,12 +46,14 @@ def observation_columns(parsed: Column) -> list[Column]:
     return [parsed[m].alias(m) for m in MEASURES] + [parsed["timestamp"].alias("timestamp")]
 
 
-def site_of_key(key: Column, default_site: str | None = None) -> Column:
-    """Site code from a record key; keyless records belong to ``default_site``."""
+def site_of_key(key: Column, default_site: str | Column | None = None) -> Column:
+    """Site code from a record key; keyless records belong to ``default_site``
+    (a site code, or a column holding one)."""
     site = key.cast("string")
     if default_site is None:
         return site
-    return F.coalesce(site, F.lit(default_site))
+    fallback = default_site if isinstance(default_site, Column) else F.lit(default_site)
+    return F.coalesce(site, fallback)
 
 
 # Body of a successful API response, as far as an observation needs it.

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wxlake.functions.jsonvalues import json_type, object_fields
@@ -46,7 +46,21 @@ def most_frequent_key(records: DataFrame) -> str | None:
     return row["site"] if row else None
 
 
-def parsed_records(records: DataFrame, default_site: str | None = None) -> DataFrame:
+def most_frequent_key_column(records: DataFrame) -> Column:
+    """The most frequent key (ties: the smallest) as a scalar subquery, so
+    the lookup runs inside the query that uses it."""
+    top = (
+        records.filter(F.col("key").isNotNull())
+        .groupBy(F.col("key").cast("string").alias("site"))
+        .count()
+        .orderBy(F.desc("count"), F.asc("site"))
+        .limit(1)
+        .select("site")
+    )
+    return top.scalar()
+
+
+def parsed_records(records: DataFrame, default_site: str | Column | None = None) -> DataFrame:
     """Each record with its site and its value parsed as an observation."""
     obs = parse_observation(value_text(F.col("value")))
     return records.select(
@@ -59,7 +73,7 @@ def parsed_records(records: DataFrame, default_site: str | None = None) -> DataF
     )
 
 
-def site_readings(records: DataFrame, default_site: str | None) -> DataFrame:
+def site_readings(records: DataFrame, default_site: str | Column | None) -> DataFrame:
     """One reading per (site, reading time).
 
     ``records`` are distinct records.  The record with the smallest
@@ -250,7 +264,7 @@ def heavy_hitters(records: DataFrame, share: float = 0.01) -> DataFrame:
 
 
 def approx_distinct_hours(
-    records: DataFrame, default_site: str | None, rsd: float = 0.01
+    records: DataFrame, default_site: str | Column | None, rsd: float = 0.01
 ) -> DataFrame:
     """Per site: records with a reading time and a HyperLogLog++ estimate of
     the distinct UTC hours they cover."""

@@ -177,3 +177,25 @@ SELECT latitude, longitude, timezone('UTC', "timestamp") AS "timestamp",
        count(*) AS copies
 FROM lake_readings WHERE "timestamp" IS NOT NULL GROUP BY 1, 2, 3
 """
+
+
+def lake_row_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Every lake row counted, all-null rows included (one row)."""
+    return ops.row_count(lake(spark, folder))
+
+
+LAKE_PREVIEW_ORDER = ["timestamp", "source_file", "latitude", "longitude", "temperature", "humidity",
+                      "windSpeed", "cloudCover", "rainIntensity"]
+
+
+def lake_preview(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
+    """``n`` lake rows in a repeatable order (oldest readings first)."""
+    from pyspark.sql import functions as F
+
+    order = [F.asc_nulls_first(c) for c in LAKE_PREVIEW_ORDER]
+    return lake(spark, folder).orderBy(*order).limit(n)
+
+
+LAKE_ROW_COUNT_SQL = """
+SELECT count(*) AS rows FROM lake_readings
+"""

@@ -12,6 +12,7 @@ import logging
 import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 from wxlake.config import fresh_dir, use_utc
@@ -68,6 +69,18 @@ def ingest_topic_to_lake(
     return run_ingest(spark, _topic(folder), f"{work}/lake", f"{work}/checkpoint", topic=topic, duration=duration)
 
 
+def ingest_verification(spark: SparkSession, folder: str, topic: str = TOPIC) -> DataFrame:
+    """Ingest the topic, then compare the lake's row count with the records
+    the stream read and with the distinct records of the topic."""
+    work = fresh_dir(spark, "verify")
+    query = ingest.ingest_to_lake(
+        _stream(spark, _topic(folder), topic), f"{work}/lake", f"{work}/checkpoint"
+    )
+    distinct = weather_records(read_table(spark, folder, "topic_messages"), topic).count()
+    report = ingest.verify_ingest(spark, f"{work}/lake", distinct)
+    return report.withColumn("stream_input_rows", F.lit(input_rows(query)).cast("long"))
+
+
 def quarantine_malformed_messages(spark: SparkSession, folder: str, topic: str = TOPIC) -> DataFrame:
     """Ingest with a quarantine of unreadable records; returns the quarantine."""
     work = fresh_dir(spark, "quarantine")

@@ -22,12 +22,18 @@ def resolve_default_site(recs: DataFrame, default_site: str | None) -> str | Non
     return default_site if default_site is not None else ops.most_frequent_key(recs)
 
 
+def default_site_column(recs: DataFrame, default_site: str | None):
+    """Site of keyless records for a batch plan: as given, else the most
+    frequent key looked up inside the plan."""
+    return default_site if default_site is not None else ops.most_frequent_key_column(recs)
+
+
 def site_readings(
     spark: SparkSession, folder: str, default_site: str | None = None, topic: str = TOPIC
 ) -> DataFrame:
     """Keyed reading table: one reading per site and reading time, resends merged."""
     recs = records(spark, folder, topic)
-    return ops.site_readings(recs, resolve_default_site(recs, default_site))
+    return ops.site_readings(recs, default_site_column(recs, default_site))
 
 
 def site_activity_summary(spark: SparkSession, folder: str, topic: str = TOPIC) -> DataFrame:
@@ -75,7 +81,7 @@ def approx_distinct_hours_per_site(
 ) -> DataFrame:
     """Estimated distinct UTC hours with readings, per site."""
     recs = records(spark, folder)
-    return ops.approx_distinct_hours(recs, resolve_default_site(recs, default_site), rsd)
+    return ops.approx_distinct_hours(recs, default_site_column(recs, default_site), rsd)
 
 
 def approx_temperature_percentiles(
