@@ -129,3 +129,14 @@ def test_parse_is_stable_under_reencoding(spark):
         *observation_columns(parse_observation(F.col("v")))
     )
     assert sorted(map(str, once.collect())) == sorted(map(str, again.collect()))
+
+
+def test_lake_lineage_and_custom_seasons(spark, tmp_path):
+    root = str(tmp_path / uuid.uuid4().hex)
+    api.publish(_responses(spark), f"{root}/topic", f"{root}/failed")
+    ingest.ingest_to_lake(read_topic_stream(spark, f"{root}/topic", topic="weather_obs"), f"{root}/lake", f"{root}/ck")
+    files = {r.source_file for r in ingest.read_lake(spark, f"{root}/lake", with_source_file=True).collect()}
+    assert files and all(f.endswith(".parquet") and "/" not in f for f in files)
+    hours = spark.createDataFrame([(dt.datetime(2025, 1, 5, 3),)], "hour_start timestamp")
+    wet_dry = ["Sèche"] * 5 + ["Humide"] * 5 + ["Sèche"] * 2
+    assert wh.time_dimension(hours, seasons=wet_dry).first().season == "Sèche"

@@ -40,8 +40,14 @@ def _reasons(pairs: list[tuple[str, Column]]) -> Column:
 # ---------------------------------------------------------------- time
 
 
-def time_dimension(hours: DataFrame, hour_col: str = "hour_start") -> DataFrame:
-    """Calendar parts and French labels for each distinct UTC hour."""
+def time_dimension(
+    hours: DataFrame, hour_col: str = "hour_start", seasons: list[str] | None = None
+) -> DataFrame:
+    """Calendar parts and French labels for each distinct UTC hour.
+
+    ``seasons`` maps months 1-12 to season labels (default: meteorological
+    seasons, Hiver from December to February).
+    """
     h = F.col(hour_col)
     return (
         hours.select(F.date_trunc("hour", h).alias("hour_start"))
@@ -56,18 +62,18 @@ def time_dimension(hours: DataFrame, hour_col: str = "hour_start") -> DataFrame:
             cal.weekday(F.to_date("hour_start")).alias("weekday"),
             cal.day_name(F.to_date("hour_start")).alias("day_name"),
             cal.month_name(F.month("hour_start")).alias("month_name"),
-            cal.season(F.month("hour_start")).alias("season"),
+            cal.season(F.month("hour_start"), seasons).alias("season"),
             "hour_start",
         )
     )
 
 
-def build_time_dimension(lake: DataFrame) -> DataFrame:
+def build_time_dimension(lake: DataFrame, seasons: list[str] | None = None) -> DataFrame:
     """One dim_time row per UTC hour that holds a lake reading."""
     timed = lake.filter(F.col("timestamp").isNotNull()).select(
         F.date_trunc("hour", "timestamp").alias("hour_start")
     )
-    return time_dimension(timed)
+    return time_dimension(timed, seasons=seasons)
 
 
 # ------------------------------------------------------------ location

@@ -99,24 +99,36 @@ def distinct_records(records: DataFrame) -> DataFrame:
 
 def write_topic(
     messages: DataFrame,
-    location: str,
+    location: str | None,
     topic: str,
     *,
     partitions: int = 12,
     order_by: list[str] | None = None,
     published_at: Column | None = None,
     key: Column | None = None,
-) -> DataFrame:
-    """Append ``messages`` (a ``value`` column) to a file-backed topic.
-
-    Keyed records go to partition ``hash(key) mod partitions``, keyless ones
-    are spread by ``order_by`` columns.  Offsets continue each partition's
-    log, consecutively in ``order_by`` order.  Returns the topic as it
-    stands after the append.
+    servers: str | None = None,
+) -> DataFrame | None:
+    """Append ``messages`` (a ``value`` column) to the topic.
+
+    With ``servers`` the records go to Kafka, which assigns partitions and
+    offsets.  Otherwise they are appended to the file-backed topic at
+    ``location``: keyed records go to partition ``hash(key) mod
+    partitions``, keyless ones are spread by ``order_by`` columns, and
+    offsets continue each partition's log consecutively in ``order_by``
+    order; the topic as it stands after the append is returned.
     """
     spark = messages.sparkSession
     order_by = order_by or []
     key_col = key if key is not None else F.lit(None).cast("binary")
+    if servers:
+        (
+            messages.select(key_col.alias("key"), F.col("value").cast("binary").alias("value"))
+            .write.format("kafka")
+            .option("kafka.bootstrap.servers", servers)
+            .option("topic", topic)
+            .save()
+        )
+        return None
     spread = F.xxhash64(*[F.col(c) for c in order_by]) if order_by else F.rand(7)
     staged = messages.withColumn("key", key_col).withColumn(
         "partition",
