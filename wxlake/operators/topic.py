@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxlake.functions.jsonvalues import json_type, object_fields
@@ -252,14 +252,18 @@ def heavy_hitters(records: DataFrame, share: float = 0.01) -> DataFrame:
 
     Counts are combined map-side, one counter per key and task, so the
     shuffle carries one row per key per task whatever the skew; the counts
-    are exact and so within any error bound.
+    are exact and so within any error bound.  The total is summed from the
+    per-key counts (one row per key), so the records are read once.
     """
     counts = records.groupBy(F.col("key").cast("string").alias("site")).agg(
         F.count(F.lit(1)).alias("records_estimate")
     )
-    total = records.count()
-    return counts.filter(F.col("records_estimate") >= F.lit(share * total)).orderBy(
-        F.desc("records_estimate"), F.asc_nulls_first("site")
+    total = F.sum("records_estimate").over(Window.partitionBy())
+    return (
+        counts.withColumn("_total", total)
+        .filter(F.col("records_estimate") >= F.lit(share) * F.col("_total"))
+        .drop("_total")
+        .orderBy(F.desc("records_estimate"), F.asc_nulls_first("site"))
     )
 
 
