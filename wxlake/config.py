@@ -49,3 +49,21 @@ def work_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder path below the work root (not yet created)."""
     return f"{work_root(spark)}/wxlake/{label}-{uuid.uuid4().hex[:12]}"
+
+
+_SHUFFLE_KEY = "spark.sql.shuffle.partitions"
+
+
+def state_partitions(spark: SparkSession) -> int:
+    """Partitions for a new streaming checkpoint's state.
+
+    A stateful query keeps its partition count for the life of its
+    checkpoint.  The session's shuffle setting is used when it was set
+    explicitly; otherwise the cluster's default parallelism, so that each
+    core serves one state partition instead of Spark's generic 200.
+    """
+    conf = spark.conf.get(_SHUFFLE_KEY)
+    explicit = spark.sparkContext.getConf().contains(_SHUFFLE_KEY) or conf != "200"
+    if explicit:
+        return int(conf)
+    return max(1, int(spark.sparkContext.defaultParallelism))

@@ -69,7 +69,7 @@ def upsert_facts(
             resolved.unpersist()
 
     writer = lake_files.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
-    return run(writer, every, duration)
+    return run(writer, every, duration, spark)
 
 
 def read_fact(spark: SparkSession, root: str) -> DataFrame:

@@ -75,4 +75,4 @@ def fan_out(
         .writeStream.foreachBatch(deliver)
         .option("checkpointLocation", checkpoint)
     )
-    return run(writer, every, duration)
+    return run(writer, every, duration, spark)

@@ -5,25 +5,49 @@ from __future__ import annotations
 import logging
 import time
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wxlake.config import state_partitions
+
 log = logging.getLogger(__name__)
 
+_SHUFFLE_KEY = "spark.sql.shuffle.partitions"
+
+
+def _start(writer: DataStreamWriter, spark: SparkSession | None) -> StreamingQuery:
+    """Start ``writer`` with the state partition count of
+    :func:`wxlake.config.state_partitions`; the session setting is restored
+    once the query has taken its copy of the configuration."""
+    if spark is None:
+        return writer.start()
+    previous = spark.conf.get(_SHUFFLE_KEY)
+    spark.conf.set(_SHUFFLE_KEY, str(state_partitions(spark)))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(_SHUFFLE_KEY, previous)
+
 
 def run(
-    writer: DataStreamWriter, every: str = "5 seconds", duration: float | None = None
+    writer: DataStreamWriter,
+    every: str = "5 seconds",
+    duration: float | None = None,
+    spark: SparkSession | None = None,
 ) -> StreamingQuery:
     """Run a streaming query and stop it.
 
     ``duration`` None drains what is available (``availableNow``) and stops;
     otherwise micro-batches start every ``every`` for ``duration`` seconds.
-    A failed query raises instead of being reported as a success.
+    A failed query raises instead of being reported as a success.  Given
+    ``spark``, a new checkpoint gets the state partition count chosen by
+    :func:`wxlake.config.state_partitions`.
     """
     if duration is None:
-        query = writer.trigger(availableNow=True).start()
+        query = _start(writer.trigger(availableNow=True), spark)
         query.awaitTermination()
     else:
-        query = writer.trigger(processingTime=every).start()
+        query = _start(writer.trigger(processingTime=every), spark)
         query.awaitTermination(duration)
         query.stop()
     error = query.exception()
