@@ -303,7 +303,8 @@ def located_facts(fact: DataFrame, dim_location: DataFrame) -> DataFrame:
     return fact.join(loc, "location_id", "inner")
 
 
-def _date(df: DataFrame) -> Column:
+def _date() -> Column:
+    """Calendar date of the fact's time_id."""
     return cal.time_id_date(F.col("time_id"))
 
 
@@ -329,7 +330,7 @@ def hottest_per_country(fact: DataFrame, dim_location: DataFrame, k: int = 10) -
 
 def daily_location_summary(fact: DataFrame, dim_location: DataFrame) -> DataFrame:
     f = located_facts(fact, dim_location)
-    return f.groupBy("location_id", _date(f).alias("date")).agg(
+    return f.groupBy("location_id", _date().alias("date")).agg(
         F.first("city").alias("city"),
         F.first("country").alias("country"),
         F.count(F.lit(1)).alias("readings"),
@@ -349,7 +350,7 @@ def monthly_location_climate(fact: DataFrame, dim_location: DataFrame) -> DataFr
     """
     f = located_facts(fact, dim_location)
     t = F.col("temperature").cast("double")
-    daily = f.groupBy("location_id", _date(f).alias("date")).agg(
+    daily = f.groupBy("location_id", _date().alias("date")).agg(
         F.count(F.lit(1)).alias("n"),
         F.count(t).alias("n_t"),
         F.sum(t).alias("sum_t"),
@@ -401,7 +402,7 @@ def star_query(
         loc = loc.filter(
             F.col("latitude").between(box[0], box[1]) & F.col("longitude").between(box[2], box[3])
         )
-    f = located_facts(fact, loc).withColumn("date", _date(fact))
+    f = located_facts(fact, loc).withColumn("date", _date())
     if dates is not None:
         f = f.filter(F.col("date").between(F.lit(dates[0]).cast("date"), F.lit(dates[1]).cast("date")))
     return f.groupBy(*by).agg(
@@ -417,7 +418,7 @@ def star_query(
 def monthly_rollup(fact: DataFrame, dim_location: DataFrame) -> DataFrame:
     """Readings rolled up city -> region -> country -> all, per month."""
     f = located_facts(fact, dim_location).withColumn(
-        "month", F.trunc(_date(fact), "month")
+        "month", F.trunc(_date(), "month")
     )
     sets = [
         ["country", "region", "city", "month"],
