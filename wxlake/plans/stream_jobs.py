@@ -198,14 +198,14 @@ def stream_latest_per_site(spark: SparkSession, folder: str, default_site: str |
     site = resolve_default_site(records(spark, folder), default_site)
     work = fresh_dir(spark, "latest")
     views.latest_per_site(_stream(spark, _topic(folder)), site, f"{work}/table", f"{work}/checkpoint")
-    return state.read_current(spark, f"{work}/table")
+    return state.read_current(spark, f"{work}/table", ["site"])
 
 
 def stream_site_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Records, bytes and malformed values per topic, key and record hour."""
     work = fresh_dir(spark, "hourly-counts")
     views.site_hourly_counts(_stream(spark, _topic(folder), None), f"{work}/table", f"{work}/checkpoint")
-    return state.read_current(spark, f"{work}/table")
+    return state.read_current(spark, f"{work}/table", ["topic", "site", "hour_start"])
 
 
 def backfill_offset_range(

@@ -1,71 +1,27 @@
-"""Keyed tables maintained by micro-batches.
-
-A table is a folder of versions, ``v=<batch id>``, plus a log of committed
-versions.  Each micro-batch writes a whole new version (the previous one
-with the batch's keys replaced) and then logs it; readers take the newest
-logged version.  A replayed batch rewrites its own version, so replays
-change nothing, and a crash mid-write leaves the previous version current.
+"""Keyed tables maintained by micro-batches, as changelogs.
+
+A stateful query in update mode emits, per micro-batch, the keys whose
+value changed, with their new value (the running state lives in the
+query's checkpoint).  Each batch appends those rows under its batch id,
+``<root>/batch=<id>``, overwriting that folder if the batch is replayed, so
+a batch writes only what changed and a replay changes nothing.  The table
+is the newest row of every key.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _log(root: str) -> str:
-    return f"{root}/_versions"
-
-
-def current_version(spark: SparkSession, root: str) -> int | None:
-    try:
-        row = spark.read.parquet(_log(root)).agg(F.max("version").alias("v")).first()
-    except Exception:
-        return None
-    return None if row is None or row["v"] is None else int(row["v"])
-
-
-def read_current(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame | None:
-    v = current_version(spark, root)
-    if v is None:
-        return spark.createDataFrame([], schema) if schema else None
-    return spark.read.parquet(f"{root}/v={v}")
-
-
-def merge_batch(
-    updates: DataFrame,
-    root: str,
-    keys: list[str],
-    batch_id: int,
-    combine=None,
-) -> None:
-    """Write version ``batch_id``: the previous version with rows of the
-    batch's keys replaced by ``updates`` (or by ``combine(old, new)``)."""
-    spark = updates.sparkSession
-    previous = _version_before(spark, root, batch_id)
-    updates = updates.persist()
-    try:
-        if previous is None:
-            merged = updates
-        else:
-            old = spark.read.parquet(f"{root}/v={previous}")
-            if combine is not None:
-                merged = combine(old, updates)
-            else:
-                on = reduce(lambda a, b: a & b, [old[k].eqNullSafe(updates[k]) for k in keys])
-                merged = old.join(updates, on, "left_anti").unionByName(updates)
-        merged.write.mode("overwrite").parquet(f"{root}/v={batch_id}")
-        spark.createDataFrame([(int(batch_id),)], "version bigint").write.mode("append").parquet(_log(root))
-    finally:
-        updates.unpersist()
+def append_changes(updates: DataFrame, root: str, batch_id: int) -> None:
+    """Record the rows a micro-batch changed."""
+    updates.write.mode("overwrite").parquet(f"{root}/batch={int(batch_id)}")
 
 
-def _version_before(spark: SparkSession, root: str, batch_id: int) -> int | None:
-    try:
-        log = spark.read.parquet(_log(root))
-    except Exception:
-        return None
-    row = log.filter(F.col("version") < batch_id).agg(F.max("version").alias("v")).first()
-    return None if row is None or row["v"] is None else int(row["v"])
+def read_current(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
+    """The newest row of every key (from the latest batch that changed it)."""
+    log = spark.read.parquet(root)
+    rest = [c for c in log.columns if c not in keys and c != "batch"]
+    newest = log.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.col("batch")).alias("_row"))
+    return newest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest])
