@@ -140,3 +140,32 @@ def test_lake_lineage_and_custom_seasons(spark, tmp_path):
     hours = spark.createDataFrame([(dt.datetime(2025, 1, 5, 3),)], "hour_start timestamp")
     wet_dry = ["Sèche"] * 5 + ["Humide"] * 5 + ["Sèche"] * 2
     assert wh.time_dimension(hours, seasons=wet_dry).first().season == "Sèche"
+
+
+def _fake_transport(batches):
+    """A stand-in for the weather service, made up for the test: site ST-2
+    is rate limited, every other site gets a fixed reading."""
+    import pandas as pd
+
+    for pdf in batches:
+        ok = pdf["site_code"] != "ST-2"
+        yield pd.DataFrame(
+            {
+                "response_id": pd.Series([None] * len(pdf), dtype="Int64"),
+                "site_code": pdf["site_code"],
+                "latitude": pdf["latitude"],
+                "longitude": pdf["longitude"],
+                "requested_at": pd.Timestamp("2025-08-05T12:00:00Z"),
+                "attempt": 1,
+                "status_code": ok.map({True: 200, False: 429}).astype("Int64"),
+                "body": ok.map({True: '{"data":{"time":"2025-08-05T12:00:00Z","values":{"temperature":21.5}}}',
+                                False: '{"error":"rate limited"}'}),
+            }
+        )
+
+
+def test_polling_runs_in_tasks(spark):
+    got = {r.site_code: r for r in api.fetch_responses(_registry(spark), _fake_transport, partitions=2).collect()}
+    assert set(got) == {"ST-1", "ST-2"}
+    assert got["ST-1"].status_code == 200 and got["ST-2"].status_code == 429
+    assert got["ST-1"].response_id is not None and got["ST-1"].response_id != got["ST-2"].response_id

@@ -155,15 +155,28 @@ def poll_publish_ingest_cycle(spark: SparkSession, folder: str, topic: str = TOP
 
 
 def fetch_responses(
-    spark: SparkSession, folder: str, base_url: str | None = None, partitions: int = 8
+    spark: SparkSession,
+    folder: str,
+    base_url: str | None = None,
+    partitions: int = 8,
+    store: str | None = None,
 ) -> DataFrame:
-    """One response per registered site: from the weather service when
-    ``base_url`` is given, else answered from the stored responses."""
+    """Poll every registered site once and store each raw response.
+
+    Responses come from the weather service when ``base_url`` is given,
+    else from the stored responses.  They are appended to ``store`` before
+    anything reads them, so a task retry never repeats a stored request;
+    returns the responses as stored.
+    """
     use_utc(spark)
     sites = read_table(spark, folder, "poll_locations")
     if base_url:
-        return api_source.fetch_responses(sites, api_source.http_transport(base_url), partitions)
-    return api_source.replay_responses(sites, read_table(spark, folder, "api_responses"))
+        fetched = api_source.fetch_responses(sites, api_source.http_transport(base_url), partitions)
+    else:
+        fetched = api_source.replay_responses(sites, read_table(spark, folder, "api_responses"))
+    store = store or fresh_dir(spark, "responses")
+    fetched.write.mode("append").parquet(store)
+    return spark.read.schema(api_source.RESPONSE_DDL).parquet(store)
 
 
 def stream_hourly_site_means(
