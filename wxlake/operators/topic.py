@@ -104,39 +104,29 @@ def latest_per_site(readings: DataFrame) -> DataFrame:
 
 
 def site_activity(records: DataFrame, late_after_minutes: int = 10) -> DataFrame:
-    """Per key: records, resends, distinct readings, late records, time range."""
+    """Per key: records, resends, distinct readings, late records, time range.
+
+    One pass: records are first grouped by (key, value), which counts
+    resends (equal values of one key) and late records; equal values carry
+    the same reading time, so the per-key step takes distinct readings and
+    the time range from those groups.
+    """
     obs = parse_observation(value_text(F.col("value")))
-    base = records.select(
-        F.col("key").cast("string").alias("site"),
-        "value",
-        F.col("timestamp").alias("record_ts"),
-        obs["timestamp"].alias("reading_ts"),
-    )
-    late = F.col("record_ts") > F.col("reading_ts") + F.expr(
+    late = F.col("timestamp") > obs["timestamp"] + F.expr(
         f"INTERVAL {int(late_after_minutes)} MINUTES"
     )
-    main = base.groupBy("site").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.countDistinct("reading_ts").alias("readings"),
-        F.sum(F.when(late, 1).otherwise(0)).cast("long").alias("late"),
-        F.min("reading_ts").alias("first_reading"),
-        F.max("reading_ts").alias("last_reading"),
-    )
-    resent = (
-        base.groupBy("site", "value")
-        .count()
-        .groupBy(F.col("site").alias("_site"))
-        .agg(F.sum(F.col("count") - 1).cast("long").alias("resent"))
+    by_value = records.groupBy(F.col("key").cast("string").alias("site"), "value").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum(F.when(late, 1).otherwise(0)).alias("_late"),
+        F.first(obs["timestamp"]).alias("_reading"),
     )
-    joined = main.join(resent, main["site"].eqNullSafe(resent["_site"]), "left")
-    return joined.select(
-        "site",
-        "records",
-        F.coalesce("resent", F.lit(0)).cast("long").alias("resent"),
-        "readings",
-        "late",
-        "first_reading",
-        "last_reading",
+    return by_value.groupBy("site").agg(
+        F.sum("_n").cast("long").alias("records"),
+        F.sum(F.col("_n") - 1).cast("long").alias("resent"),
+        F.countDistinct("_reading").alias("readings"),
+        F.sum("_late").cast("long").alias("late"),
+        F.min("_reading").alias("first_reading"),
+        F.max("_reading").alias("last_reading"),
     )
 
 
