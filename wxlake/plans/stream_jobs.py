@@ -87,7 +87,8 @@ def quarantine_malformed_messages(spark: SparkSession, folder: str, topic: str =
     ingest.ingest_with_quarantine(
         _stream(spark, _topic(folder), topic), f"{work}/lake", f"{work}/quarantine", f"{work}/checkpoint"
     )
-    return spark.read.parquet(f"{work}/quarantine").select("topic", "partition", "offset", "value", "reason")
+    quarantine = ingest.read_committed(spark, f"{work}/quarantine", f"{work}/lake")
+    return quarantine.select("topic", "partition", "offset", "value", "reason")
 
 
 def run_fan_out(spark: SparkSession, topic_location: str, root: str, topic: str = TOPIC) -> None:

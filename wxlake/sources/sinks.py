@@ -1,11 +1,13 @@
 """Downstream sinks of the fan-out: a search index, a list store, the console.
 
-Without live services the index and the list are folders below a sink root:
-``index/<name>/batch=<id>`` and ``list/<key>/batch=<id>``.  Every write
-overwrites its own batch folder, so a replayed micro-batch leaves a sink as
-it was.  A small registry table (``_sinks``) records each named sink, which
-is what an arrival check lists.  Live services plug in as callables that
-receive a partition's rows, one bulk request per partition.
+Without live services the index and the list are folders below a sink root,
+``index/<name>`` and ``list/<key>``, written one attempt per micro-batch
+(:mod:`wxlake.streaming.batches`) and committed in ``<root>/_commits``; a
+replayed micro-batch is skipped and leaves every sink as it was.  A small
+registry table (``_sinks``) records each named sink, which is what an
+arrival check lists.  Live services plug in as callables that receive a
+partition's rows, one bulk request per partition; documents carry ids
+derived from their record, so a re-sent batch overwrites itself there.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wxlake.streaming import batches
+
 log = logging.getLogger(__name__)
 
 DOC_KEY = ["topic", "partition", "offset", "element"]
@@ -37,43 +41,46 @@ def register_sink(spark: SparkSession, root: str, kind: str, name: str, path: st
     ).parquet(f"{root}/_sinks")
 
 
-def write_index(docs: DataFrame, root: str, name: str, batch_id: int, client=None) -> None:
+def commit_log(root: str) -> str:
+    return f"{root}/_commits"
+
+
+def write_index(docs: DataFrame, root: str, name: str, batch_id: int, attempt: str, client=None) -> None:
     """Index documents under ``name``; ``client(rows)`` sends them to a live index."""
     if client is not None:
         docs.withColumn("_id", document_id()).foreachPartition(client)
         return
-    docs.withColumn("_id", document_id()).write.mode("overwrite").parquet(
-        f"{root}/index/{name}/batch={batch_id}"
-    )
+    batches.write(docs.withColumn("_id", document_id()), f"{root}/index/{name}", batch_id, attempt)
 
 
-def write_list(docs: DataFrame, root: str, key: str, batch_id: int, client=None) -> None:
+def write_list(docs: DataFrame, root: str, key: str, batch_id: int, attempt: str, client=None) -> None:
     """Push entries onto the list ``key`` in offset order within each partition."""
     ordered = docs.repartition("topic", "partition").sortWithinPartitions("offset", "element")
     if client is not None:
         ordered.foreachPartition(client)
         return
-    ordered.write.mode("overwrite").parquet(f"{root}/list/{key}/batch={batch_id}")
+    batches.write(ordered, f"{root}/list/{key}", batch_id, attempt)
 
 
-def write_console(docs: DataFrame, root: str, batch_id: int, rows: int = 20) -> None:
+def write_console(docs: DataFrame, root: str, batch_id: int, attempt: str, rows: int = 20) -> None:
     """Print the batch's documents and keep a log of everything printed."""
-    docs.show(rows, truncate=False)
-    docs.write.mode("overwrite").parquet(f"{root}/console/batch={batch_id}")
+    if rows > 0:
+        docs.show(rows, truncate=False)
+    batches.write(docs, f"{root}/console", batch_id, attempt)
 
 
-def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Documents of a sink folder, one per document id (last batch wins)."""
-    df = spark.read.parquet(path)
-    return df.dropDuplicates(DOC_KEY).select(*DOCUMENT_COLUMNS)
+def read_documents(spark: SparkSession, path: str, log: str) -> DataFrame:
+    """Committed documents of a sink folder, one per document id."""
+    return batches.read(spark, path, log).dropDuplicates(DOC_KEY).select(*DOCUMENT_COLUMNS)
 
 
 def read_sinks(spark: SparkSession, root: str, index: str, list_key: str) -> DataFrame:
     """Every document of the three sinks, labelled by sink."""
+    log = commit_log(root)
     parts = [
-        read_documents(spark, f"{root}/index/{index}").withColumn("sink", F.lit("index")),
-        read_documents(spark, f"{root}/list/{list_key}").withColumn("sink", F.lit("list")),
-        read_documents(spark, f"{root}/console").withColumn("sink", F.lit("console")),
+        read_documents(spark, f"{root}/index/{index}", log).withColumn("sink", F.lit("index")),
+        read_documents(spark, f"{root}/list/{list_key}", log).withColumn("sink", F.lit("list")),
+        read_documents(spark, f"{root}/console", log).withColumn("sink", F.lit("console")),
     ]
     return reduce(lambda a, b: a.unionByName(b), parts).select("sink", *DOCUMENT_COLUMNS)
 
@@ -92,7 +99,7 @@ def sink_inventory(spark: SparkSession, root: str, pattern: str = "weather*") ->
     parts = []
     for kind, name, path in matched:
         try:
-            docs = read_documents(spark, path)
+            docs = read_documents(spark, path, commit_log(root))
         except Exception:
             log.warning("sink %s/%s is registered but holds nothing yet", kind, name)
             continue

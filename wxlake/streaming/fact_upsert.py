@@ -4,8 +4,8 @@ Each micro-batch applies the batch load's rules to its files and records
 its candidates under its batch id; the fact is the winner per measure_id
 over all recorded candidates (smallest source_file, then smallest
 measures), so it equals one batch load over the same files whatever the
-file order or batch size.  Committed batch ids are logged, and a replayed
-batch is skipped.
+file order or batch size.  Each batch's outputs are one committed attempt
+(:mod:`wxlake.streaming.batches`), and a replayed batch is skipped.
 """
 
 from __future__ import annotations
@@ -16,19 +16,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wxlake.operators import warehouse as wh
 from wxlake.schemas import FACT_COLUMNS, FACT_MEASUREMENT, LAKE
+from wxlake.streaming import batches
 from wxlake.streaming.runner import run
 
 _MEASURE_COLS = [c for _, c, _, _ in wh.FACT_MEASURES]
 
 
-def _committed(spark: SparkSession, root: str, batch_id: int) -> bool:
-    try:
-        log = spark.read.parquet(f"{root}/_commits")
-    except Exception:
-        return False
-    return log.filter(F.col("batch_id") == batch_id).limit(1).count() > 0
-
-
 def upsert_facts(
     lake_files: DataFrame,
     registry: DataFrame,
@@ -45,12 +38,17 @@ def upsert_facts(
     """Stream lake files into the fact below ``root``."""
     spark = lake_files.sparkSession
     locations = wh.build_location_dimension(registry, dim_location).checkpoint()
-    locations.filter("is_new").drop("is_new").write.mode("overwrite").parquet(f"{root}/dim_location_new")
+    locations.filter("is_new").drop("is_new").write.mode("append").parquet(
+        f"{root}/dim_location_new/run={batches.new_attempt()}"
+    )
     loaded = fact.select("source_file").filter(F.col("source_file").isNotNull()).distinct().checkpoint()
 
+    log = f"{root}/_commits"
+
     def load(batch: DataFrame, batch_id: int) -> None:
-        if _committed(spark, root, batch_id):
+        if batches.is_committed(spark, log, batch_id):
             return
+        attempt = batches.new_attempt()
         fresh = batch.join(loaded, "source_file", "left_anti").select(*[f.name for f in LAKE.fields])
         resolved = wh.resolve_lake(fresh, locations, default_pair).persist()
         try:
@@ -58,12 +56,10 @@ def upsert_facts(
             hours = wh.time_dimension(
                 facts.select(F.to_timestamp(F.col("time_id").cast("string"), "yyyyMMddHH").alias("hour_start"))
             )
-            hours.write.mode("overwrite").parquet(f"{root}/dim_time/batch={batch_id}")
-            wh.warehouse_rejects(resolved).write.mode("overwrite").parquet(f"{root}/rejects/batch={batch_id}")
-            facts.write.mode("overwrite").parquet(f"{root}/candidates/batch={batch_id}")
-            spark.createDataFrame([(int(batch_id),)], "batch_id bigint").write.mode("append").parquet(
-                f"{root}/_commits"
-            )
+            batches.write(hours, f"{root}/dim_time", batch_id, attempt)
+            batches.write(wh.warehouse_rejects(resolved), f"{root}/rejects", batch_id, attempt)
+            batches.write(facts, f"{root}/candidates", batch_id, attempt)
+            batches.commit(spark, log, batch_id, attempt)
             facts.unpersist()
         finally:
             resolved.unpersist()
@@ -74,10 +70,7 @@ def upsert_facts(
 
 def read_fact(spark: SparkSession, root: str) -> DataFrame:
     """The fact as merged so far: one winner per measure_id."""
-    try:
-        cands = spark.read.schema(FACT_MEASUREMENT).parquet(f"{root}/candidates")
-    except Exception:
-        return spark.createDataFrame([], FACT_MEASUREMENT)
+    cands = batches.read(spark, f"{root}/candidates", f"{root}/_commits", FACT_MEASUREMENT)
     rest = [c for c in FACT_COLUMNS if c not in ("measure_id", "source_file", *_MEASURE_COLS)]
     g = cands.groupBy("measure_id").agg(
         F.min(F.struct("source_file", *_MEASURE_COLS, *rest)).alias("w")
@@ -89,4 +82,4 @@ def read_fact(spark: SparkSession, root: str) -> DataFrame:
 
 def read_dim_time(spark: SparkSession, root: str) -> DataFrame:
     """Hours added by the stream, one row per time_id."""
-    return spark.read.parquet(f"{root}/dim_time").drop("batch").dropDuplicates(["time_id"])
+    return batches.read(spark, f"{root}/dim_time", f"{root}/_commits").drop("batch").dropDuplicates(["time_id"])

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wxlake.functions.observation import value_text
 from wxlake.sources import sinks
+from wxlake.streaming import batches
 from wxlake.sources.topic import RECORD_KEY
 from wxlake.streaming.ingest import distinct_stream_records
 from wxlake.streaming.runner import run
@@ -61,12 +62,18 @@ def fan_out(
     sinks.register_sink(spark, root, "index", index, f"{root}/index/{index}")
     sinks.register_sink(spark, root, "list", list_key, f"{root}/list/{list_key}")
 
+    log = sinks.commit_log(root)
+
     def deliver(batch: DataFrame, batch_id: int) -> None:
+        if batches.is_committed(spark, log, batch_id):
+            return
+        attempt = batches.new_attempt()
         docs = documents(batch).persist()
         try:
-            sinks.write_index(docs, root, index, batch_id, index_client)
-            sinks.write_list(docs, root, list_key, batch_id, list_client)
-            sinks.write_console(docs, root, batch_id, console_rows)
+            sinks.write_index(docs, root, index, batch_id, attempt, index_client)
+            sinks.write_list(docs, root, list_key, batch_id, attempt, list_client)
+            sinks.write_console(docs, root, batch_id, attempt, console_rows)
+            batches.commit(spark, log, batch_id, attempt)
         finally:
             docs.unpersist()
 
