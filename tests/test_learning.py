@@ -11,6 +11,7 @@ from wxlake.operators import learning
 
 
 def test_kmeans_is_a_fixed_point(spark):
+    # Monthly profiles made up for the test: four noisy groups.
     rng = np.random.default_rng(5)
     centers = rng.normal(0, 10, size=(4, 12))
     rows = []

@@ -26,6 +26,8 @@ def reading(temp, when="2025-03-01T12:00:00Z"):
 
 @pytest.fixture(scope="module")
 def records(spark):
+    # Topic records made up for the test, including a copy, a resend, a keyless
+    # record and malformed values (a quoted word, an array, empty and null).
     rows = [
         rec("ST-1", reading(10), 0, 5, T0),
         rec("ST-1", reading(10), 0, 5, T0),  # a whole-row copy of the record above

@@ -14,6 +14,7 @@ REGISTRY = "site_code string, city string, region string, country string, latitu
 
 @pytest.fixture(scope="module")
 def registry(spark):
+    # Registry rows made up for the test, each breaking one constraint.
     d = Decimal
     rows = [
         ("ST-1", "Alpha", "R1", "C1", d("10.00000000"), d("20.00000000"), "urbain"),
