@@ -169,3 +169,9 @@ def test_polling_runs_in_tasks(spark):
     assert set(got) == {"ST-1", "ST-2"}
     assert got["ST-1"].status_code == 200 and got["ST-2"].status_code == 429
     assert got["ST-1"].response_id is not None and got["ST-1"].response_id != got["ST-2"].response_id
+
+
+def test_retry_polls_only_failed_sites(spark):
+    first = api.fetch_responses(_registry(spark), _fake_transport, partitions=2)
+    again = api.retry_failed(first, _registry(spark), _fake_transport, partitions=2).collect()
+    assert [(r.site_code, r.attempt, r.status_code) for r in again] == [("ST-2", 2, 429)]

@@ -75,6 +75,22 @@ def fetch_responses(
     return out.withColumn("response_id", F.xxhash64("site_code", "requested_at"))
 
 
+def retry_failed(
+    responses: DataFrame,
+    locations: DataFrame,
+    transport: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]],
+    partitions: int = 8,
+) -> DataFrame:
+    """Poll again, as attempt 2, every site whose attempt-1 response failed.
+
+    Meant to run a few minutes after the first pass (the schedule waits,
+    not the tasks), so no executor sleeps between attempts.
+    """
+    failed = responses.filter((F.col("attempt") == 1) & ~F.coalesce(F.col("status_code") == 200, F.lit(False)))
+    sites = locations.join(failed.select("site_code").distinct(), "site_code", "left_semi")
+    return fetch_responses(sites, transport, partitions).withColumn("attempt", F.lit(2))
+
+
 def replay_responses(locations: DataFrame, stored: DataFrame) -> DataFrame:
     """Responses answered from stored ones: each site's latest stored response
     (no response for a site that was never polled)."""
