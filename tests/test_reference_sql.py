@@ -9,6 +9,7 @@ CASES = [
     (api_jobs.api_status_daily, api_jobs.API_STATUS_DAILY_SQL),
     (api_jobs.daily_poll_completeness, api_jobs.DAILY_POLL_COMPLETENESS_SQL),
     (api_jobs.retry_outcomes, api_jobs.RETRY_OUTCOMES_SQL),
+    (api_jobs.site_coverage, api_jobs.SITE_COVERAGE_SQL),
     (lake_jobs.hourly_location_means, lake_jobs.HOURLY_LOCATION_MEANS_SQL),
     (lake_jobs.measure_null_profile, lake_jobs.MEASURE_NULL_PROFILE_SQL),
     (lake_jobs.lake_file_inventory, lake_jobs.LAKE_FILE_INVENTORY_SQL),

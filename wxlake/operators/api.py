@@ -98,3 +98,28 @@ def poll_completeness(responses: DataFrame, expected: int = 12) -> DataFrame:
         F.lit(int(expected)).alias("expected"),
         (F.least(F.col("ok"), F.lit(expected)) / F.lit(float(expected))).alias("completeness"),
     )
+
+
+def site_coverage(registry: DataFrame, responses: DataFrame, records: DataFrame) -> DataFrame:
+    """Per site code seen in the registry, the API responses or the topic
+    keys: whether it is registered, its requests and successes, and its
+    topic records.  Sites polled but never published, or publishing without
+    being registered, stand out."""
+    reg = registry.select("site_code").distinct().withColumn("registered", F.lit(True))
+    api = responses.groupBy("site_code").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.sum(F.when(is_success(F.col("status_code")), 1).otherwise(0)).cast("long").alias("ok_responses"),
+    )
+    topic = (
+        records.filter(F.col("key").isNotNull())
+        .groupBy(F.col("key").cast("string").alias("site_code"))
+        .agg(F.count(F.lit(1)).alias("topic_records"))
+    )
+    j = reg.join(api, "site_code", "full_outer").join(topic, "site_code", "full_outer")
+    return j.select(
+        "site_code",
+        F.coalesce("registered", F.lit(False)).alias("registered"),
+        F.coalesce("requests", F.lit(0)).cast("long").alias("requests"),
+        F.coalesce("ok_responses", F.lit(0)).cast("long").alias("ok_responses"),
+        F.coalesce("topic_records", F.lit(0)).cast("long").alias("topic_records"),
+    )

@@ -29,6 +29,14 @@ def daily_poll_completeness(spark: SparkSession, folder: str, expected: int = 12
     return ops.poll_completeness(responses(spark, folder), expected)
 
 
+def site_coverage(spark: SparkSession, folder: str, topic: str = "weather_obs") -> DataFrame:
+    """Per site: registered or not, API requests and successes, topic records."""
+    from wxlake.operators.topic import weather_records
+
+    recs = weather_records(read_table(spark, folder, "topic_messages"), topic)
+    return ops.site_coverage(read_table(spark, folder, "poll_locations"), responses(spark, folder), recs)
+
+
 # Reference SQL (DuckDB) for the jobs above, over tables registered under
 # their names; timestamps are read in UTC.
 API_STATUS_DAILY_SQL = """
@@ -67,3 +75,15 @@ SELECT CASE WHEN n = 0 THEN 'unmatched' ELSE coalesce(CAST(o_status AS VARCHAR),
        count(*) AS retries
 FROM m GROUP BY 1, 2
 """
+
+SITE_COVERAGE_SQL = """
+WITH reg AS (SELECT DISTINCT site_code FROM poll_locations),
+api AS (SELECT site_code, count(*) AS requests, count(*) FILTER (WHERE status_code = 200) AS ok
+        FROM api_responses GROUP BY 1),
+rec AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_messages WHERE topic = 'weather_obs'),
+top AS (SELECT decode(key) AS site_code, count(*) AS n FROM rec WHERE key IS NOT NULL GROUP BY 1),
+codes AS (SELECT site_code FROM reg UNION SELECT site_code FROM api UNION SELECT site_code FROM top)
+SELECT c.site_code, reg.site_code IS NOT NULL AS registered, coalesce(api.requests, 0) AS requests,
+       coalesce(api.ok, 0) AS ok_responses, coalesce(top.n, 0) AS topic_records
+FROM codes c LEFT JOIN reg USING (site_code) LEFT JOIN api USING (site_code) LEFT JOIN top USING (site_code)
+"""

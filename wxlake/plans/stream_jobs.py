@@ -14,7 +14,6 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
 from wxlake.config import fresh_dir, use_utc
 from wxlake.operators.topic import weather_records
 from wxlake.plans.topic_jobs import TOPIC, records, resolve_default_site
