@@ -106,3 +106,22 @@ def test_time_dimension_labels(spark):
     assert (got[2024123123].month_name, got[2024123123].weekday) == ("Décembre", 2)
     assert (got[2025030100].season, got[2025030100].day_name) == ("Printemps", "Samedi")
     assert (got[2025060200].season, got[2025060200].weekday, got[2025060200].month_name) == ("Été", 1, "Juin")
+
+
+def test_generic_helpers(spark):
+    from wxlake.operators.keys import assign_keys
+
+    existing = spark.createDataFrame([(5, "b")], "id int, k string")
+    new = spark.createDataFrame([("c",), ("a",), ("b",)], "k string")
+    assert sorted((r.k, r.id) for r in assign_keys(new, existing, ["k"], "id").collect()) == [("a", 6), ("c", 7)]
+    rows = spark.createDataFrame(
+        [("x" * 12, 999.99), (None, 1000.0), ("ok", float("nan"))], "city string, t float"
+    )
+    valid, rejected = wh.check_columns(rows, {"city": {"required": True, "max_length": 10}, "t": {"decimal": (5, 2)}})
+    assert valid.count() == 0
+    got = sorted(tuple(r.reasons) for r in rejected.collect())
+    assert got == [("city_length",), ("city_null", "t_overflow"), ("t_invalid",)]
+    conformed = wh.conform_measures(spark.createDataFrame([(1.005, 2.0, 3.0, 4.0, 0.0005)], "temperature float, humidity float, windSpeed float, cloudCover float, rainIntensity float"))
+    assert conformed.first().temperature == Decimal("1.01") and conformed.first().rain_intensity == Decimal("0.001")
+    lined = wh.add_lineage(spark.createDataFrame([("f.parquet",)], "source_file string"), F.lit(dt.datetime(2025, 1, 1)))
+    assert lined.first().api_source == "weather_api" and lined.first().loaded_at == dt.datetime(2025, 1, 1)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wxlake.functions import calendar as cal
 from wxlake.functions.fixed_point import is_invalid, is_overflow, to_coordinate, to_fixed
-from wxlake.operators.keys import consecutive_ids
+from wxlake.operators.keys import assign_keys
 from wxlake.schemas import DIM_LOCATION, FACT_COLUMNS, FACT_MEASURES, LAKE_COLUMNS
 
 PAIR = ["latitude", "longitude"]
@@ -132,15 +132,8 @@ def registry_rejects(registry: DataFrame) -> DataFrame:
     return r.select("site_code", reasons.alias("reasons")).filter(F.size("reasons") > 0)
 
 
-def _max_id(existing: DataFrame) -> int:
-    row = existing.agg(F.max("location_id").alias("m")).first()
-    return int(row["m"]) if row and row["m"] is not None else 0
-
-
-def _new_pairs(chosen: DataFrame, existing: DataFrame, start: int) -> DataFrame:
-    known = existing.select(*PAIR)
-    new = chosen.filter("passes").join(known, PAIR, "left_anti")
-    new = consecutive_ids(new, PAIR, start=start, name="location_id")
+def _new_pairs(chosen: DataFrame, existing: DataFrame) -> DataFrame:
+    new = assign_keys(chosen.filter("passes"), existing, PAIR, "location_id")
     return new.select(F.col("location_id").cast("int").alias("location_id"), *LOCATION_COLUMNS[1:])
 
 
@@ -150,7 +143,7 @@ def build_location_dimension(registry: DataFrame, existing: DataFrame) -> DataFr
     New pairs are numbered above the current greatest id, consecutively in
     ascending (latitude, longitude).
     """
-    new = _new_pairs(chosen_locations(registry), existing, _max_id(existing) + 1)
+    new = _new_pairs(chosen_locations(registry), existing)
     return existing.select(*LOCATION_COLUMNS, F.lit(False).alias("is_new")).unionByName(
         new.withColumn("is_new", F.lit(True))
     )
@@ -172,7 +165,7 @@ def upsert_location_dimension(registry: DataFrame, existing: DataFrame) -> DataF
         F.when(has_new, F.col("_new_zone_type")).otherwise(F.col("zone_type")).alias("zone_type"),
         F.when(has_new & differs, F.lit("updated")).otherwise(F.lit("unchanged")).alias("action"),
     )
-    new = _new_pairs(chosen, existing, _max_id(existing) + 1).withColumn("action", F.lit("inserted"))
+    new = _new_pairs(chosen, existing).withColumn("action", F.lit("inserted"))
     return kept.select(*LOCATION_COLUMNS, "action").unionByName(new)
 
 
@@ -209,6 +202,52 @@ def resolve_lake(
     return resolved.select(*LAKE_COLUMNS, "location_id", *fixed, _reasons(checks).alias("reasons"))
 
 
+def conform_measures(readings: DataFrame) -> DataFrame:
+    """Snake-case fixed-point measures of lake readings (null when a value
+    is NaN, infinite or does not fit its decimal)."""
+    return readings.select(
+        *[c for c in readings.columns if c not in [w for w, _, _, _ in FACT_MEASURES]],
+        *[to_fixed(F.col(w), p, s).alias(c) for w, c, p, s in FACT_MEASURES],
+    )
+
+
+def add_lineage(
+    df: DataFrame, loaded_at: Column | None = None, api_source: str = "weather_api"
+) -> DataFrame:
+    """Load time (default: now), source file (kept, or the file the row was
+    read from) and API name of each row."""
+    source = F.col("source_file") if "source_file" in df.columns else F.col("_metadata.file_name")
+    api = F.lit(api_source)
+    if "api_source" in df.columns:
+        api = F.coalesce(F.col("api_source"), api)
+    when = loaded_at if loaded_at is not None else F.current_timestamp()
+    return df.withColumn("source_file", source).withColumn("loaded_at", when).withColumn("api_source", api)
+
+
+def check_columns(df: DataFrame, spec: dict[str, dict]) -> tuple[DataFrame, DataFrame]:
+    """Split ``df`` into (valid, rejected with ``reasons``) by a column spec.
+
+    ``spec`` maps a column to constraints: ``required`` (not null),
+    ``max_length`` (code points) and ``decimal`` ((precision, scale) the
+    value must fit once rounded).  Reason codes are ``<col>_null``,
+    ``<col>_length``, ``<col>_invalid`` (NaN or infinite) and
+    ``<col>_overflow``.
+    """
+    checks = []
+    for col, rules in spec.items():
+        c = F.col(col)
+        if rules.get("required"):
+            checks.append((f"{col}_null", c.isNull()))
+        if "max_length" in rules:
+            checks.append((f"{col}_length", F.char_length(c) > rules["max_length"]))
+        if "decimal" in rules:
+            p, s = rules["decimal"]
+            checks.append((f"{col}_invalid", is_invalid(c)))
+            checks.append((f"{col}_overflow", is_overflow(c, p, s)))
+    tagged = df.withColumn("reasons", _reasons(checks))
+    return tagged.filter(F.size("reasons") == 0).drop("reasons"), tagged.filter(F.size("reasons") > 0)
+
+
 def warehouse_rejects(resolved: DataFrame) -> DataFrame:
     """Lake rows the load refuses, with the sorted codes they break."""
     return resolved.filter(F.size("reasons") > 0).select(*LAKE_COLUMNS, "reasons")
@@ -446,10 +485,12 @@ def monthly_rollup(fact: DataFrame, dim_location: DataFrame) -> DataFrame:
     )
 
 
-def load_audit(fact: DataFrame, since: str | None = None) -> DataFrame:
+def load_audit(fact: DataFrame, since: str | None = None, source_file: str | None = None) -> DataFrame:
     """Per source file: facts, loads, load times, sources, reload flag."""
     if since is not None:
         fact = fact.filter(F.col("loaded_at") >= F.lit(since).cast("timestamp"))
+    if source_file is not None:
+        fact = fact.filter(F.col("source_file") == source_file)
     g = fact.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("facts"),
         F.countDistinct("loaded_at").alias("loads"),
