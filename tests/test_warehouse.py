@@ -125,3 +125,22 @@ def test_generic_helpers(spark):
     assert conformed.first().temperature == Decimal("1.01") and conformed.first().rain_intensity == Decimal("0.001")
     lined = wh.add_lineage(spark.createDataFrame([("f.parquet",)], "source_file string"), F.lit(dt.datetime(2025, 1, 1)))
     assert lined.first().api_source == "weather_api" and lined.first().loaded_at == dt.datetime(2025, 1, 1)
+
+
+def test_upsert_swaps_table_and_settles(spark, sf001, tmp_path):
+    import uuid
+
+    from wxlake.plans import warehouse_jobs
+    from wxlake.sources import warehouse as catalog
+
+    schema = f"wx_up_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {schema} LOCATION '{tmp_path}/{schema}'")
+    catalog.adopt_table(spark, schema, "dim_location", spark.read.parquet(f"{sf001}/dw_location.parquet"))
+    before = spark.table(f"{schema}.dim_location").count()
+    first = warehouse_jobs.upsert_location_dimension(spark, sf001, schema=schema)
+    actions = {r.action for r in first.collect()}
+    assert "inserted" in actions and first.count() == spark.table(f"{schema}.dim_location").count() > before
+    second = warehouse_jobs.upsert_location_dimension(spark, sf001, schema=schema)
+    assert {r.action for r in second.collect()} == {"unchanged"}
+    ids = [r.location_id for r in spark.table(f"{schema}.dim_location").collect()]
+    assert len(ids) == len(set(ids))
