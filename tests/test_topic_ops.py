@@ -113,3 +113,28 @@ def test_distinct_hours_estimate(spark):
     r = ops.weather_records(spark.createDataFrame(rows, TOPIC_RECORD))
     row = ops.approx_distinct_hours(r, None).first()
     assert row.records == 6000 and abs(row.hours_estimate - 2000) <= 0.05 * 2000 + 1
+
+
+def test_misra_gries_heavy_hitters_bounds(spark):
+    import random
+
+    from wxlake.operators.sketches import heavy_hitters
+
+    rnd = random.Random(9)
+    # Made-up keys for the test: one key with a third of the rows, a few
+    # medium keys, a long tail and nulls.
+    keys = ["hot"] * 30000 + [f"m{i}" for i in range(5) for _ in range(1500)]
+    keys += [f"t{rnd.randrange(20000)}" for _ in range(60000)] + [None] * 1200
+    rnd.shuffle(keys)
+    df = spark.createDataFrame([(k,) for k in keys], "site string").repartition(7)
+    n = len(keys)
+    exact = {}
+    for k in keys:
+        exact[k] = exact.get(k, 0) + 1
+    got = {r.site: r.records_estimate for r in heavy_hitters(df, "site", 0.01, 0.001).collect()}
+    for k, c in exact.items():
+        if c >= 0.01 * n:
+            assert k in got
+        if k in got:
+            assert c >= (0.01 - 0.001) * n
+            assert c - 0.001 * n <= got[k] <= c

@@ -70,10 +70,16 @@ def quarantine_report(spark: SparkSession, folder: str, topic: str = TOPIC) -> D
 
 
 def heavy_hitter_sites(
-    spark: SparkSession, folder: str, share: float = 0.01, topic: str = TOPIC
+    spark: SparkSession, folder: str, share: float = 0.01, error: float = 0.001, topic: str = TOPIC
 ) -> DataFrame:
-    """Keys that send at least ``share`` of all records."""
-    return ops.heavy_hitters(records(spark, folder, topic), share)
+    """Keys that send at least ``share`` of all records, counted by a
+    Misra-Gries summary of 1/``error`` counters per task."""
+    from pyspark.sql import functions as F
+
+    from wxlake.operators.sketches import heavy_hitters
+
+    sites = records(spark, folder, topic).select(F.col("key").cast("string").alias("site"))
+    return heavy_hitters(sites, "site", share, error)
 
 
 def approx_distinct_hours_per_site(
