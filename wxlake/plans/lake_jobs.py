@@ -199,3 +199,23 @@ def lake_preview(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
 LAKE_ROW_COUNT_SQL = """
 SELECT count(*) AS rows FROM lake_readings
 """
+
+DUPLICATE_READING_REPORT_SQL = """
+WITH t AS (SELECT * FROM lake_readings WHERE "timestamp" IS NOT NULL),
+k AS (
+  SELECT latitude, longitude, "timestamp", count(*) AS rows, count(DISTINCT source_file) AS files
+  FROM t GROUP BY 1, 2, 3 HAVING count(*) >= 2),
+v AS (
+  SELECT latitude, longitude, "timestamp", count(*) AS versions FROM (
+    SELECT DISTINCT latitude, longitude, "timestamp", temperature, humidity, windSpeed, cloudCover,
+           rainIntensity FROM t) GROUP BY 1, 2, 3)
+SELECT k.latitude, k.longitude, timezone('UTC', k."timestamp") AS "timestamp", k.rows, v.versions,
+       k.files, v.versions > 1 AS conflicting
+FROM k JOIN v ON k.latitude IS NOT DISTINCT FROM v.latitude
+  AND k.longitude IS NOT DISTINCT FROM v.longitude AND k."timestamp" = v."timestamp"
+"""
+
+DASHBOARD_TEMPERATURE_HUMIDITY_SQL = """
+SELECT timezone('UTC', "timestamp") AS "timestamp", temperature, humidity
+FROM lake_readings WHERE "timestamp" IS NOT NULL
+"""

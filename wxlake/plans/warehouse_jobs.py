@@ -449,3 +449,33 @@ SELECT CAST(CASE grouping(country, region, city, month)
 FROM f
 GROUP BY GROUPING SETS ((country, region, city, month), (country, region, month), (country, month), (month), ())
 """
+
+CHECK_FACT_REFERENCES_SQL = """
+WITH f AS (
+  SELECT f.measure_id, f.location_id, f.time_id, l.location_id IS NULL AS missing,
+         coalesce(strftime(try_strptime(CAST(f.time_id AS VARCHAR), '%Y%m%d%H'), '%Y%m%d%H')
+                  <> CAST(f.time_id AS VARCHAR), true) AS bad_time
+  FROM dw_measurement f LEFT JOIN (SELECT DISTINCT location_id FROM dw_location) l USING (location_id))
+SELECT measure_id, location_id, time_id,
+       list_sort(list_filter([CASE WHEN missing THEN 'missing_location' END,
+                              CASE WHEN bad_time THEN 'invalid_time' END], lambda x: x IS NOT NULL))
+         AS problems
+FROM f WHERE missing OR bad_time
+"""
+
+BUILD_LOCATION_DIMENSION_SQL = """
+WITH cand AS (
+  SELECT * FROM poll_locations
+  WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180),
+chosen AS (SELECT DISTINCT ON (latitude, longitude) * FROM cand ORDER BY latitude, longitude, site_code),
+ok AS (
+  SELECT * FROM chosen
+  WHERE city IS NOT NULL AND length(city) <= 100 AND country IS NOT NULL AND length(country) <= 100
+    AND (region IS NULL OR length(region) <= 100) AND (zone_type IS NULL OR length(zone_type) <= 20)),
+new AS (SELECT ok.* FROM ok ANTI JOIN dw_location d USING (latitude, longitude))
+SELECT location_id, city, region, country, latitude, longitude, zone_type, false AS is_new FROM dw_location
+UNION ALL
+SELECT CAST((SELECT max(location_id) FROM dw_location) + row_number() OVER (ORDER BY latitude, longitude)
+            AS INTEGER), city, region, country, latitude, longitude, zone_type, true
+FROM new
+"""
