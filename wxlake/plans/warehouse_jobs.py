@@ -479,3 +479,31 @@ SELECT CAST((SELECT max(location_id) FROM dw_location) + row_number() OVER (ORDE
             AS INTEGER), city, region, country, latitude, longitude, zone_type, true
 FROM new
 """
+
+UPSERT_LOCATION_DIMENSION_SQL = """
+WITH cand AS (
+  SELECT * FROM poll_locations
+  WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180),
+chosen AS (SELECT DISTINCT ON (latitude, longitude) * FROM cand ORDER BY latitude, longitude, site_code),
+ok AS (
+  SELECT * FROM chosen
+  WHERE city IS NOT NULL AND length(city) <= 100 AND country IS NOT NULL AND length(country) <= 100
+    AND (region IS NULL OR length(region) <= 100) AND (zone_type IS NULL OR length(zone_type) <= 20)),
+merged AS (
+  SELECT d.location_id,
+         CASE WHEN ok.site_code IS NULL THEN d.city ELSE ok.city END AS city,
+         CASE WHEN ok.site_code IS NULL THEN d.region ELSE ok.region END AS region,
+         CASE WHEN ok.site_code IS NULL THEN d.country ELSE ok.country END AS country,
+         d.latitude, d.longitude,
+         CASE WHEN ok.site_code IS NULL THEN d.zone_type ELSE ok.zone_type END AS zone_type,
+         CASE WHEN ok.site_code IS NOT NULL AND (ok.city IS DISTINCT FROM d.city
+                   OR ok.region IS DISTINCT FROM d.region OR ok.country IS DISTINCT FROM d.country
+                   OR ok.zone_type IS DISTINCT FROM d.zone_type) THEN 'updated' ELSE 'unchanged' END AS action
+  FROM dw_location d LEFT JOIN ok USING (latitude, longitude)),
+new AS (SELECT ok.* FROM ok ANTI JOIN dw_location d USING (latitude, longitude))
+SELECT * FROM merged
+UNION ALL
+SELECT CAST((SELECT max(location_id) FROM dw_location) + row_number() OVER (ORDER BY latitude, longitude)
+            AS INTEGER), city, region, country, latitude, longitude, zone_type, 'inserted'
+FROM new
+"""
