@@ -21,6 +21,7 @@ CASES = [
     (warehouse_jobs.check_fact_references, warehouse_jobs.CHECK_FACT_REFERENCES_SQL),
     (warehouse_jobs.build_location_dimension, warehouse_jobs.BUILD_LOCATION_DIMENSION_SQL),
     (warehouse_jobs.upsert_location_dimension, warehouse_jobs.UPSERT_LOCATION_DIMENSION_SQL),
+    (warehouse_jobs.warehouse_rejects, warehouse_jobs.WAREHOUSE_REJECTS_SQL),
     (topic_jobs.partition_offset_summary, topic_jobs.PARTITION_OFFSET_SUMMARY_SQL),
     (warehouse_jobs.hottest_readings_per_country, warehouse_jobs.HOTTEST_READINGS_PER_COUNTRY_SQL),
     (warehouse_jobs.daily_location_summary, warehouse_jobs.DAILY_LOCATION_SUMMARY_SQL),

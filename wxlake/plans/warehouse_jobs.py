@@ -507,3 +507,54 @@ SELECT CAST((SELECT max(location_id) FROM dw_location) + row_number() OVER (ORDE
             AS INTEGER), city, region, country, latitude, longitude, zone_type, 'inserted'
 FROM new
 """
+
+WAREHOUSE_REJECTS_SQL = """
+WITH loaded AS (SELECT DISTINCT source_file FROM dw_measurement WHERE source_file IS NOT NULL),
+lake AS (SELECT * FROM lake_readings WHERE source_file NOT IN (SELECT source_file FROM loaded)),
+rec AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM topic_messages WHERE topic = 'weather_obs'),
+site AS (SELECT decode(key) AS s FROM rec WHERE key IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, s LIMIT 1),
+dflt AS (SELECT latitude, longitude FROM poll_locations WHERE site_code = (SELECT s FROM site)),
+cand AS (
+  SELECT * FROM poll_locations
+  WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180),
+chosen AS (SELECT DISTINCT ON (latitude, longitude) * FROM cand ORDER BY latitude, longitude, site_code),
+ok AS (
+  SELECT * FROM chosen
+  WHERE city IS NOT NULL AND length(city) <= 100 AND country IS NOT NULL AND length(country) <= 100
+    AND (region IS NULL OR length(region) <= 100) AND (zone_type IS NULL OR length(zone_type) <= 20)),
+dim AS (SELECT latitude, longitude FROM dw_location UNION SELECT latitude, longitude FROM ok),
+r AS (
+  SELECT l.*,
+         CASE WHEN l.latitude IS NULL AND l.longitude IS NULL THEN (SELECT latitude FROM dflt)
+              ELSE try_cast(CAST(l.latitude AS VARCHAR) AS DECIMAL(10,8)) END AS lat,
+         CASE WHEN l.latitude IS NULL AND l.longitude IS NULL THEN (SELECT longitude FROM dflt)
+              ELSE try_cast(CAST(l.longitude AS VARCHAR) AS DECIMAL(11,8)) END AS lon
+  FROM lake l),
+j AS (
+  SELECT r.*, d.latitude IS NOT NULL AS known
+  FROM r LEFT JOIN dim d ON r.lat = d.latitude AND r.lon = d.longitude),
+c AS (
+  SELECT temperature, humidity, windSpeed, cloudCover, rainIntensity,
+         timezone('UTC', "timestamp") AS "timestamp", latitude, longitude, source_file,
+         list_sort(list_filter([
+    CASE WHEN "timestamp" IS NULL THEN 'null_time' END,
+    CASE WHEN NOT known THEN 'unknown_location' END,
+    CASE WHEN isnan(temperature) OR isinf(temperature) THEN 'temperature_invalid' END,
+    CASE WHEN temperature IS NOT NULL AND NOT isnan(temperature) AND NOT isinf(temperature)
+              AND try_cast(CAST(temperature AS VARCHAR) AS DECIMAL(5,2)) IS NULL THEN 'temperature_overflow' END,
+    CASE WHEN isnan(humidity) OR isinf(humidity) THEN 'humidity_invalid' END,
+    CASE WHEN humidity IS NOT NULL AND NOT isnan(humidity) AND NOT isinf(humidity)
+              AND try_cast(CAST(humidity AS VARCHAR) AS DECIMAL(5,2)) IS NULL THEN 'humidity_overflow' END,
+    CASE WHEN isnan(windSpeed) OR isinf(windSpeed) THEN 'wind_speed_invalid' END,
+    CASE WHEN windSpeed IS NOT NULL AND NOT isnan(windSpeed) AND NOT isinf(windSpeed)
+              AND try_cast(CAST(windSpeed AS VARCHAR) AS DECIMAL(6,2)) IS NULL THEN 'wind_speed_overflow' END,
+    CASE WHEN isnan(cloudCover) OR isinf(cloudCover) THEN 'cloud_cover_invalid' END,
+    CASE WHEN cloudCover IS NOT NULL AND NOT isnan(cloudCover) AND NOT isinf(cloudCover)
+              AND try_cast(CAST(cloudCover AS VARCHAR) AS DECIMAL(5,2)) IS NULL THEN 'cloud_cover_overflow' END,
+    CASE WHEN isnan(rainIntensity) OR isinf(rainIntensity) THEN 'rain_intensity_invalid' END,
+    CASE WHEN rainIntensity IS NOT NULL AND NOT isnan(rainIntensity) AND NOT isinf(rainIntensity)
+              AND try_cast(CAST(rainIntensity AS VARCHAR) AS DECIMAL(8,3)) IS NULL THEN 'rain_intensity_overflow' END
+         ], lambda x: x IS NOT NULL)) AS reasons
+  FROM j)
+SELECT * FROM c WHERE len(reasons) > 0
+"""
