@@ -48,8 +48,19 @@ def test_profile_lake_matches_reference_sql(spark, sf001):
     assert_same(lake_jobs.profile_lake(spark, sf001, show_preview=False), sf001, lake_jobs.PROFILE_LAKE_SQL, 6)
 
 
+def test_create_warehouse_schema_lists_adopted_tables(spark, sf001):
+    import uuid
+
+    schema = f"wx_new_{uuid.uuid4().hex[:8]}"
+    sql = warehouse_jobs.CREATE_WAREHOUSE_SCHEMA_SQL.replace("weather_dw", schema)
+    assert_same(warehouse_jobs.create_warehouse_schema(spark, sf001, schema=schema), sf001, sql)
+    again = warehouse_jobs.create_warehouse_schema(spark, sf001, schema=schema)
+    assert_same(again, sf001, sql)
+
+
 def test_lake_row_count_and_preview(spark, sf001):
     assert_same(lake_jobs.lake_row_count(spark, sf001), sf001, lake_jobs.LAKE_ROW_COUNT_SQL)
+    assert_same(lake_jobs.lake_preview(spark, sf001), sf001, lake_jobs.LAKE_PREVIEW_SQL)
     rows = lake_jobs.lake_preview(spark, sf001).collect()
     assert len(rows) == 20
     times = [r.timestamp for r in rows]

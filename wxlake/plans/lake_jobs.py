@@ -219,3 +219,13 @@ DASHBOARD_TEMPERATURE_HUMIDITY_SQL = """
 SELECT timezone('UTC', "timestamp") AS "timestamp", temperature, humidity
 FROM lake_readings WHERE "timestamp" IS NOT NULL
 """
+
+LAKE_PREVIEW_SQL = """
+SELECT temperature, humidity, windSpeed, cloudCover, rainIntensity, timezone('UTC', "timestamp") AS "timestamp",
+       latitude, longitude, source_file
+FROM lake_readings
+ORDER BY "timestamp" NULLS FIRST, source_file NULLS FIRST, latitude NULLS FIRST, longitude NULLS FIRST,
+         temperature NULLS FIRST, humidity NULLS FIRST, windSpeed NULLS FIRST, cloudCover NULLS FIRST,
+         rainIntensity NULLS FIRST
+LIMIT 20
+"""

@@ -558,3 +558,9 @@ c AS (
   FROM j)
 SELECT * FROM c WHERE len(reasons) > 0
 """
+
+CREATE_WAREHOUSE_SCHEMA_SQL = """
+SELECT 'weather_dw' AS schema_name, 'dim_location' AS table_name, count(*) AS rows FROM dw_location
+UNION ALL SELECT 'weather_dw', 'dim_time', 0
+UNION ALL SELECT 'weather_dw', 'fact_measurement', count(*) FROM dw_measurement
+"""
