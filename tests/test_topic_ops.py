@@ -138,3 +138,19 @@ def test_misra_gries_heavy_hitters_bounds(spark):
         if k in got:
             assert c >= (0.01 - 0.001) * n
             assert c - 0.001 * n <= got[k] <= c
+
+
+def test_heavy_hitter_methods_agree_on_stored_topic(spark, data_dir):
+    import os
+
+    from wxlake.plans import topic_jobs
+
+    folder = os.path.join(data_dir, "sf0.01")
+    exact = {r.site: r.records_estimate for r in topic_jobs.heavy_hitter_sites(spark, folder).collect()}
+    sketch = {r.site: r.records_estimate for r in topic_jobs.heavy_hitter_sites(spark, folder, method="sketch").collect()}
+    n = topic_jobs.records(spark, folder).count()
+    assert set(exact) <= set(sketch)
+    for site, est in sketch.items():
+        assert est >= (0.01 - 0.001) * n
+        if site in exact:
+            assert exact[site] - 0.001 * n <= est <= exact[site]

@@ -70,15 +70,29 @@ def quarantine_report(spark: SparkSession, folder: str, topic: str = TOPIC) -> D
 
 
 def heavy_hitter_sites(
-    spark: SparkSession, folder: str, share: float = 0.01, error: float = 0.001, topic: str = TOPIC
+    spark: SparkSession,
+    folder: str,
+    share: float = 0.01,
+    error: float = 0.001,
+    topic: str = TOPIC,
+    method: str = "exact",
 ) -> DataFrame:
-    """Keys that send at least ``share`` of all records, counted by a
-    Misra-Gries summary of 1/``error`` counters per task."""
+    """Keys that send at least ``share`` of all records.
+
+    ``exact`` counts in Spark's hash aggregate, combined in every task
+    before the shuffle: memory per task grows with the distinct keys it
+    sees (registered sites) and spills beyond that.  ``sketch`` folds each
+    task into a Misra-Gries summary of 1/``error`` counters, for key spaces
+    too large to count; its estimates stay within ``error`` of the share.
+    """
     from pyspark.sql import functions as F
 
     from wxlake.operators.sketches import heavy_hitters
 
-    sites = records(spark, folder, topic).select(F.col("key").cast("string").alias("site"))
+    recs = records(spark, folder, topic)
+    if method == "exact":
+        return ops.heavy_hitters(recs, share)
+    sites = recs.select(F.col("key").cast("string").alias("site"))
     return heavy_hitters(sites, "site", share, error)
 
 
