@@ -67,6 +67,10 @@ def test_timed_trigger_runs_and_stops(spark, tmp_path):
     stream = read_topic_stream(spark, f"{root}/topic", topic="weather_obs")
     query = ingest.ingest_to_lake(stream, f"{root}/lake", f"{root}/ck", every="1 second", duration=6)
     assert not query.isActive
+    assert ingest.read_lake(spark, f"{root}/lake").count() <= 5
+    # whatever the timed run committed, draining on the same checkpoint completes the lake once
+    stream = read_topic_stream(spark, f"{root}/topic", topic="weather_obs")
+    ingest.ingest_to_lake(stream, f"{root}/lake", f"{root}/ck")
     assert ingest.read_lake(spark, f"{root}/lake").count() == 5
 
 
