@@ -144,3 +144,12 @@ def test_upsert_swaps_table_and_settles(spark, sf001, tmp_path):
     assert {r.action for r in second.collect()} == {"unchanged"}
     ids = [r.location_id for r in spark.table(f"{schema}.dim_location").collect()]
     assert len(ids) == len(set(ids))
+
+
+def test_wind_factor_converts_before_fixed_point(spark, registry, existing):
+    t = dt.datetime(2024, 3, 1, 12, 0)
+    lake = spark.createDataFrame([(10.0, 50.0, 5.0, 1.0, 0.0, t, 11.5, 21.25, "a.parquet")], LAKE)
+    dims = wh.build_location_dimension(registry, existing)
+    kmh = wh.load_facts(wh.resolve_lake(lake, dims, None, wind_factor=3.6)).first()
+    same = wh.load_facts(wh.resolve_lake(lake, dims, None)).first()
+    assert kmh.wind_speed == Decimal("18.00") and same.wind_speed == Decimal("5.00")

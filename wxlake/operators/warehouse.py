@@ -173,10 +173,14 @@ def upsert_location_dimension(registry: DataFrame, existing: DataFrame) -> DataF
 
 
 def resolve_lake(
-    lake: DataFrame, dim_location: DataFrame, default_pair: tuple | None
+    lake: DataFrame, dim_location: DataFrame, default_pair: tuple | None, wind_factor: float = 1.0
 ) -> DataFrame:
     """Lake rows with their location_id, fixed-point measures (``fx_<col>``)
-    and ``reasons``: every constraint the row breaks, sorted."""
+    and ``reasons``: every constraint the row breaks, sorted.
+
+    Wind is stored in km/h; ``wind_factor`` converts a source that reports
+    another unit (1.0 passes the value through).
+    """
     no_pair = F.col("latitude").isNull() & F.col("longitude").isNull()
     if default_pair is not None:
         lat = F.when(no_pair, F.lit(default_pair[0]).cast("decimal(10,8)")).otherwise(
@@ -196,6 +200,8 @@ def resolve_lake(
     fixed = []
     for wire, col, p, s in FACT_MEASURES:
         v = F.col(wire)
+        if wire == "windSpeed" and wind_factor != 1.0:
+            v = (v * F.lit(float(wind_factor))).cast("float")
         checks.append((f"{col}_invalid", is_invalid(v)))
         checks.append((f"{col}_overflow", is_overflow(v, p, s)))
         fixed.append(to_fixed(v, p, s).alias(f"fx_{col}"))
