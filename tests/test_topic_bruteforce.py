@@ -174,3 +174,9 @@ def test_quarantine_matches(spark, folder):
             expect[(r["partition"], r["offset"])] = "bad_field"
     got = {(x.partition, x.offset): x.reason for x in topic_jobs.quarantine_report(spark, folder).collect()}
     assert got == expect
+
+
+def test_one_shuffle_plan_gives_the_same_readings(spark, folder):
+    a = topic_jobs.site_readings(spark, folder)
+    b = topic_jobs.site_readings(spark, folder, one_shuffle=True)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

@@ -96,6 +96,43 @@ def site_readings(records: DataFrame, default_site: str | Column | None) -> Data
     )
 
 
+def site_readings_one_shuffle(topic_rows: DataFrame, default_site: str | Column | None) -> DataFrame:
+    """:func:`site_readings` over rows that may hold copies, with one shuffle.
+
+    Values are parsed in the scan tasks and rows are shuffled once, by (site,
+    reading time): copies of a record meet in the same task and are dropped
+    there, so the shuffle carries parsed fields instead of raw values.  This
+    suits topics stored in many files; with very few input files the scan
+    tasks, and so the parsing, are few.
+    """
+    obs = parse_observation(value_text(F.col("value")))
+    p = topic_rows.select(
+        site_of_key(F.col("key"), default_site).alias("site"),
+        obs["timestamp"].alias("timestamp"),
+        "topic",
+        "partition",
+        "offset",
+        *[obs[m].alias(m) for m in MEASURES],
+    ).filter(F.col("timestamp").isNotNull())
+    distinct = (
+        p.repartition("site", "timestamp")
+        .groupBy("site", "timestamp", "topic", "partition", "offset")
+        .agg(*[F.first(m).alias(m) for m in MEASURES])
+    )
+    g = distinct.groupBy("site", "timestamp").agg(
+        F.min(F.struct("partition", "offset", *MEASURES)).alias("first"),
+        F.count(F.lit(1)).alias("copies"),
+    )
+    return g.select(
+        "site",
+        "timestamp",
+        *[F.col(f"first.{m}").alias(m) for m in MEASURES],
+        F.col("first.partition").alias("partition"),
+        F.col("first.offset").alias("offset"),
+        "copies",
+    )
+
+
 def latest_per_site(readings: DataFrame) -> DataFrame:
     """The reading with the greatest time of every site."""
     rest = [c for c in readings.columns if c not in ("site", "timestamp")]

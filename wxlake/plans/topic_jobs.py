@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wxlake.config import use_utc
 from wxlake.operators import topic as ops
@@ -29,11 +30,23 @@ def default_site_column(recs: DataFrame, default_site: str | None):
 
 
 def site_readings(
-    spark: SparkSession, folder: str, default_site: str | None = None, topic: str = TOPIC
+    spark: SparkSession,
+    folder: str,
+    default_site: str | None = None,
+    topic: str = TOPIC,
+    one_shuffle: bool = False,
 ) -> DataFrame:
-    """Keyed reading table: one reading per site and reading time, resends merged."""
+    """Keyed reading table: one reading per site and reading time, resends merged.
+
+    ``one_shuffle`` parses values in the scan and shuffles once by (site,
+    reading time), the better plan for a topic stored in many files.
+    """
     recs = records(spark, folder, topic)
-    return ops.site_readings(recs, default_site_column(recs, default_site))
+    site = default_site_column(recs, default_site)
+    if one_shuffle:
+        rows = read_table(spark, folder, "topic_messages").filter(F.col("topic") == topic)
+        return ops.site_readings_one_shuffle(rows, site)
+    return ops.site_readings(recs, site)
 
 
 def site_activity_summary(spark: SparkSession, folder: str, topic: str = TOPIC) -> DataFrame:
@@ -85,8 +98,6 @@ def heavy_hitter_sites(
     task into a Misra-Gries summary of 1/``error`` counters, for key spaces
     too large to count; its estimates stay within ``error`` of the share.
     """
-    from pyspark.sql import functions as F
-
     from wxlake.operators.sketches import heavy_hitters
 
     recs = records(spark, folder, topic)
@@ -112,8 +123,6 @@ def approx_temperature_percentiles(
     rank_error: float = 0.01,
 ) -> DataFrame:
     """Approximate temperature percentiles per site over finite readings."""
-    from pyspark.sql import functions as F
-
     from wxlake.functions.fixed_point import is_finite
 
     readings = site_readings(spark, folder, default_site)
