@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxlake.llm import decontaminate, ngram_join, substring_dedup
+from wxlake.llm import quality_rules as rules
+from wxlake.llm import token_files as tokens
 from wxlake.sources.tables import read_table
 
 
@@ -40,3 +44,16 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.size("spans") > 0).alias("contaminated"),
     )
+
+
+def token_files(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Each document's place in the token files, and a checksum of its ids read back from them."""
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    documents = read_table(spark, folder, "documents")
+    target = tokens.token_folder(documents)
+    return tokens.read_tokens(tokens.write_tokens(documents, target, tokenizer), target)
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's measures and whether the quality and boilerplate rules keep it."""
+    return rules.apply_rules(read_table(spark, folder, "documents"))
