@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxlake.llm import decontaminate, ngram_join, substring_dedup
+from wxlake.llm import decontaminate, ngram_join, quality_classifier, substring_dedup
 from wxlake.llm import quality_rules as rules
 from wxlake.llm import token_files as tokens
 from wxlake.sources.tables import read_table
@@ -57,3 +57,10 @@ def token_files(spark: SparkSession, folder: str, tokenizer: str | None = None)
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's measures and whether the quality and boilerplate rules keep it."""
     return rules.apply_rules(read_table(spark, folder, "documents"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality score, learnt from four fifths of the labelled ones."""
+    return quality_classifier.score_quality(
+        read_table(spark, folder, "documents"), read_table(spark, folder, "labels"), least_score=0.3
+    )
