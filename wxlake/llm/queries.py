@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxlake.llm import decontaminate, ngram_join, quality_classifier, substring_dedup
+from wxlake.llm import decontaminate, html_text, ngram_join, quality_classifier, substring_dedup
 from wxlake.llm import quality_rules as rules
 from wxlake.llm import token_files as tokens
 from wxlake.sources.tables import read_table
@@ -64,3 +64,9 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return quality_classifier.score_quality(
         read_table(spark, folder, "documents"), read_table(spark, folder, "labels"), least_score=0.3
     )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page."""
+    texts = html_text.extract_text(read_table(spark, folder, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
