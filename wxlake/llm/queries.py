@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxlake.llm import decontaminate, html_text, ngram_join, quality_classifier, substring_dedup
+from wxlake.llm import decontaminate, html_text, ngram_join, quality_classifier, substring_dedup, warc
 from wxlake.llm import quality_rules as rules
 from wxlake.llm import token_files as tokens
 from wxlake.sources.tables import read_table
@@ -70,3 +70,10 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article of every web page."""
     texts = html_text.extract_text(read_table(spark, folder, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """What each page's record in newly written web archives says."""
+    pages = read_table(spark, folder, "pages")
+    target = warc.archive_folder(pages)
+    return warc.read_archives(warc.write_archives(pages, target, least_bytes=0), target)
