@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxlake.llm import decontaminate, html_text, ngram_join, quality_classifier, substring_dedup, warc
+from wxlake.llm import decontaminate, html_text, mixing, ngram_join, quality_classifier, substring_dedup, warc
 from wxlake.llm import quality_rules as rules
 from wxlake.llm import token_files as tokens
 from wxlake.sources.tables import read_table
@@ -77,3 +77,10 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     pages = read_table(spark, folder, "pages")
     target = warc.archive_folder(pages)
     return warc.read_archives(warc.write_archives(pages, target, least_bytes=0), target)
+
+
+def mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's sampling weight for a more even mix of sources, languages and topics."""
+    documents = read_table(spark, folder, "documents")
+    weighted = mixing.mix_weights(documents)
+    return weighted.select("doc_id", "source", "lang", "topic", "tokens", "weight", "kept")
