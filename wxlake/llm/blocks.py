@@ -3,7 +3,8 @@
 The incidence of documents and word windows has one entry per word.  As
 rows these entries would cost far more than the text.  Each task packs the
 entries of a few megabytes of text into one record per column block instead:
-the owners, how many hashes each has there, and the hashes.
+the owners, how many entries each has there, and the entries' values.  What a
+block finds goes back packed alike, to groups of owners with negative numbers.
 """
 
 from __future__ import annotations
@@ -12,33 +13,65 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
-SCHEMA = "block int, owners binary, counts binary, hashes binary"
+SCHEMA = "block int, owners binary, counts binary, hashes binary, extra binary"
+ARROW = pa.schema([("block", pa.int32()), *((n, pa.binary()) for n in ("owners", "counts", "hashes", "extra"))])
 
 
-def deal(hashes: np.ndarray, owners: np.ndarray, blocks: int, width: type) -> Iterator[tuple[int, bytes, bytes, bytes]]:
-    """Packed records of (hash, owner) entries that come owner after owner.
+def _pack(block: np.ndarray, owners: np.ndarray, *values: np.ndarray) -> Iterator[tuple]:
+    """One record per block, of entries that come owner after owner."""
+    if not len(block):
+        return
+    order = np.argsort(block, kind="stable")
+    block, owners, values = block[order], owners[order], [v[order] for v in values]
+    change = np.flatnonzero((block[1:] != block[:-1]) | (owners[1:] != owners[:-1])) + 1
+    run = np.concatenate([[0], change, [len(block)]])
+    counts = np.diff(run).astype(np.uint32)
+    edges = np.append(np.flatnonzero(np.diff(block[run[:-1]].astype(np.int64), prepend=np.iinfo(np.int64).min)), len(counts))
+    for a, b in zip(edges[:-1], edges[1:]):
+        own = [v[run[a] : run[b]].tobytes() for v in values]
+        yield int(block[run[a]]), owners[run[a:b]].tobytes(), counts[a:b].tobytes(), *own, *[None] * (2 - len(own))
+
+
+def deal(hashes: np.ndarray, owners: np.ndarray, blocks: int, width: type) -> Iterator[tuple]:
+    """Records of (hash, owner) entries for the block of each hash.
 
     A block is chosen by the upper half of a hash; ``width`` (``np.uint32``
     or ``np.uint64``) says how much of the hash is kept.
     """
-    if not len(hashes):
-        return
     block = ((hashes >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)
-    order = np.argsort(block.astype(np.uint16 if blocks <= 1 << 16 else np.uint32), kind="stable")
-    block, hashes, owners = block[order], hashes[order].astype(width), owners[order]
-    change = np.flatnonzero((block[1:] != block[:-1]) | (owners[1:] != owners[:-1])) + 1
-    run = np.concatenate([[0], change])
-    counts = np.diff(np.append(run, len(hashes))).astype(np.uint32)
-    edges = np.flatnonzero(np.diff(block[run].astype(np.int64), prepend=-1))
-    for a, b in zip(edges, [*edges[1:], len(run)]):
-        start, end = run[a], run[b] if b < len(run) else len(hashes)
-        yield int(block[start]), owners[run[a:b]].tobytes(), counts[a:b].tobytes(), hashes[start:end].tobytes()
+    return _pack(block.astype(np.uint16 if blocks <= 1 << 16 else np.int32), owners, hashes.astype(width))
+
+
+def answer(owners: np.ndarray, hashes: np.ndarray, extra: np.ndarray, groups: int) -> Iterator[tuple]:
+    """Records of what was found about each owner, for one of ``groups`` groups of owners."""
+    order = np.argsort(owners, kind="stable")
+    return _pack((-1 - owners[order] % groups).astype(np.int32), owners[order], hashes[order], extra[order])
 
 
-def gather(records: pa.Table, width: type) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes and owners of one block's records."""
+def to_arrow(records: Iterator[tuple]) -> pa.Table:
+    columns = list(zip(*records)) or [[]] * len(ARROW)
+    return pa.table([pa.array(c, f.type) for c, f in zip(columns, ARROW)], ARROW)
+
+
+def gather(records: pa.Table, width: type, extra: type | None = None) -> list[np.ndarray]:
+    """The hashes, the owners and, if asked for, the extra values of one block's records."""
+
     def joined(name: str, kind: type) -> np.ndarray:
         return np.frombuffer(b"".join(x.as_py() for x in records.column(name)), kind)
 
-    return joined("hashes", width), np.repeat(joined("owners", np.int64), joined("counts", np.uint32))
+    found = [joined("hashes", width), np.repeat(joined("owners", np.int64), joined("counts", np.uint32))]
+    return [*found, joined("extra", extra)] if extra else found
+
+
+def exchange(dealt: DataFrame, find, collect, schema: str) -> DataFrame:
+    """``find`` in every column block, then ``collect`` the answers of every group of owners."""
+
+    def blockwise(key: tuple[pa.Scalar, ...], records: pa.Table) -> pa.Table:
+        return records if key[0].as_py() < 0 else to_arrow(find(records))
+
+    def by_owner(key: tuple[pa.Scalar, ...], records: pa.Table) -> pa.Table:
+        return collect(records)
+
+    return dealt.groupBy("block").applyInArrow(blockwise, SCHEMA).groupBy("block").applyInArrow(by_owner, schema)
