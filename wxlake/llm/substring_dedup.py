@@ -22,7 +22,7 @@ from wxlake.llm.store import shares
 from wxlake.llm.words import pieces, split, windows
 
 #: Megabytes of text whose edges one block holds.
-BLOCK_MB = 24
+BLOCK_MB = 12
 #: Stands for a null doc_id: greater than all others.
 _LAST = np.iinfo(np.int64).max
 
@@ -36,25 +36,12 @@ def _edges(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return grams[inside], rows, np.searchsorted(rows, np.arange(len(texts) + 1))
 
 
-def _records(hits: np.ndarray, owners: np.ndarray, sources: np.ndarray) -> dict[str, list]:
-    """One record per owner with the edges that it repeats and their sources."""
-    order = np.argsort(owners, kind="stable")
-    hits, owners, sources = hits[order], owners[order], sources[order]
-    first = np.flatnonzero(np.concatenate([[True], owners[1:] != owners[:-1]])) if len(owners) else []
-    cuts = [*first, len(owners)]
-    return {
-        "id": owners[first].tolist() if len(owners) else [],
-        "edges": [hits[a:b].tobytes() for a, b in zip(cuts, cuts[1:])],
-        "sources": [sources[a:b].tobytes() for a, b in zip(cuts, cuts[1:])],
-    }
-
-
 def _deal(size: int, count: int):
     """Per column block each edge once, with its least document here; the other documents repeat it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch, "text"):
+            for piece in pieces(batch, "text", 4 << 20):
                 ids = piece.column("id").to_numpy()
                 order = np.argsort(ids, kind="stable")
                 grams, rows, _ = _edges(piece.column("text").take(pa.array(order)), size)
@@ -64,37 +51,45 @@ def _deal(size: int, count: int):
                 new = np.concatenate([[True], grams[1:] != grams[:-1]]) if len(grams) else np.empty(0, bool)
                 source = owners[new][np.cumsum(new) - 1]
                 again = owners > source
-                here = _records(grams[again], owners[again], source[again])
                 back = np.argsort(owners[new], kind="stable")
-                packed = list(blocks.deal(grams[new][back], owners[new][back], count, np.uint64))
-                columns = list(zip(*packed)) if packed else [[]] * 4
-                n, m = len(here["id"]), len(packed)
-                yield pa.RecordBatch.from_arrays(
+                yield from blocks.to_arrow(
                     [
-                        pa.array([*[None] * n, *columns[0]], pa.int32()),
-                        *[pa.array([*[None] * n, *c], pa.binary()) for c in columns[1:]],
-                        pa.array([*here["id"], *[None] * m], pa.int64()),
-                        pa.array([*here["edges"], *[None] * m], pa.binary()),
-                        pa.array([*here["sources"], *[None] * m], pa.binary()),
-                    ],
-                    ["block", "owners", "counts", "hashes", "id", "edges", "sources"],
-                )
+                        *blocks.deal(grams[new][back], owners[new][back], count, np.uint64),
+                        *blocks.answer(owners[again], grams[again], source[again], count),
+                    ]
+                ).to_batches()
 
     return run
 
 
-def _repeats(key: tuple[pa.Scalar, ...], records: pa.Table) -> pa.Table:
-    """Of one block's edges, those that a lesser document has too; what a task found itself passes through."""
-    if key[0].as_py() is None or key[0].as_py() < 0:
-        return records.select(["id", "edges", "sources"])
-    grams, owners = blocks.gather(records, np.uint64)
-    order = np.argsort(grams)
-    grams, owners = grams[order], owners[order]
-    first = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]]))
-    source = np.repeat(np.minimum.reduceat(owners, first), np.diff(np.append(first, len(grams))))
-    again = owners > source
-    found = _records(grams[again], owners[again], source[again])
-    return pa.table(found, pa.schema([("id", pa.int64()), ("edges", pa.binary()), ("sources", pa.binary())]))
+def _repeats(count: int):
+    """Of one block's edges, those that a lesser document has too, with their source."""
+
+    def find(records: pa.Table) -> Iterator[tuple]:
+        grams, owners = blocks.gather(records, np.uint64)
+        order = np.argsort(grams)
+        grams, owners = grams[order], owners[order]
+        first = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]]))
+        source = np.repeat(np.minimum.reduceat(owners, first), np.diff(np.append(first, len(grams))))
+        again = owners > source
+        return blocks.answer(owners[again], grams[again], source[again], count)
+
+    return find
+
+
+def _by_document(records: pa.Table) -> pa.Table:
+    edges, owners, sources = blocks.gather(records, np.uint64, np.int64)
+    order = np.argsort(owners, kind="stable")
+    edges, owners, sources = edges[order], owners[order], sources[order]
+    first = np.flatnonzero(np.concatenate([[True], owners[1:] != owners[:-1]]))
+    cuts = [*first.tolist(), len(owners)]
+    return pa.table(
+        {
+            "id": pa.array(owners[first], pa.int64()),
+            "edges": pa.array([edges[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
+            "sources": pa.array([sources[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
+        }
+    )
 
 
 def _spans(edges: np.ndarray, hits: np.ndarray, sources: np.ndarray, size: int) -> list[tuple[int, int, int]]:
@@ -123,8 +118,8 @@ def _cut(size: int):
                     if before[k] < before[k + 1]:
                         spans[i] = _spans(
                             grams[before[k] : before[k + 1]],
-                            np.frombuffer(b"".join(hits[i]), np.uint64),
-                            np.frombuffer(b"".join(sources[i]), np.int64),
+                            np.frombuffer(hits[i], np.uint64),
+                            np.frombuffer(sources[i], np.int64),
                             size,
                         )
                 total, kept = [], []
@@ -171,18 +166,8 @@ def without_repeats(documents: DataFrame, *, size: int = 13) -> DataFrame:
         "text",
     )
     count = shares(docs, "text", BLOCK_MB)
-    dealt = docs.select("id", "text").mapInArrow(
-        _deal(size, count), f"{blocks.SCHEMA}, id long, edges binary, sources binary"
-    )
-    # Repeats that a task found itself are spread over groups of their own.
-    spread = F.coalesce("block", -1 - F.pmod(F.col("id"), F.lit(4 * count)).cast("int")).alias("group")
-    repeats = (
-        dealt.select(spread, "*")
-        .groupBy("group")
-        .applyInArrow(_repeats, "id long, edges binary, sources binary")
-        .groupBy("id")
-        .agg(F.collect_list("edges").alias("edges"), F.collect_list("sources").alias("sources"))
-    )
+    dealt = docs.select("id", "text").mapInArrow(_deal(size, count), blocks.SCHEMA)
+    repeats = blocks.exchange(dealt, _repeats(count), _by_document, "id long, edges binary, sources binary")
     return (
         docs.join(repeats, "id", "left")
         .select("doc_id", "text", "edges", "sources")
