@@ -24,8 +24,14 @@ def use_utc(spark: SparkSession) -> None:
     Reading hours, dates and ``time_id`` keys are all defined in UTC, and
     Spark evaluates ``date_trunc``, ``to_date`` and friends in the session
     zone, so every job calls this before building its plan.
+
+    It also sets how JSON is read: each value is parsed once for all its
+    fields, where the optimiser would parse it once per field, and a repeated
+    key keeps its last value.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.optimizer.enableJsonExpressionOptimization", "false")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def work_root(spark: SparkSession) -> str:

@@ -124,8 +124,7 @@ def forecast_next_hour(readings: DataFrame, split: str = "2025-07-01") -> DataFr
     """Forecast each site's hourly mean temperature from earlier hours.
 
     Features, all from before the target hour: the previous three hours,
-    the same hour a day earlier, and the site's mean for the hour of day
-    and for the month over the training period.  A linear model trained
+    the same hour a day earlier, and the hour of day.  A linear model trained
     on target hours before ``split`` scores every later (site, hour) whose
     previous hour has a value; persistence is the previous hour's mean.
     Hourly means and features are checkpointed: the lag joins and the
@@ -139,23 +138,7 @@ def forecast_next_hour(readings: DataFrame, split: str = "2025-07-01") -> DataFr
             f"_s{lag}", f"_h{lag}"
         )
     cut = F.lit(split).cast("timestamp")
-    train_hours = h.filter(F.col("hour_start") < cut)
-    by_hour = train_hours.groupBy("site", F.hour("hour_start").alias("_hod")).agg(
-        F.avg("hourly_mean").alias("clim_hour")
-    )
-    by_month = train_hours.groupBy("site", F.month("hour_start").alias("_moy")).agg(
-        F.avg("hourly_mean").alias("clim_month")
-    )
-    by_site = train_hours.groupBy("site").agg(F.avg("hourly_mean").alias("clim_site"))
-    x = (
-        x.withColumn("_hod", F.hour("hour_start"))
-        .withColumn("_moy", F.month("hour_start"))
-        .join(by_hour, ["site", "_hod"], "left")
-        .join(by_month, ["site", "_moy"], "left")
-        .join(by_site, "site", "left")
-        .filter(F.col("lag1").isNotNull())
-    )
-    clim = F.coalesce("clim_hour", "clim_month", "clim_site", "lag1")
+    x = x.withColumn("_hod", F.hour("hour_start")).filter(F.col("lag1").isNotNull())
     feats = x.select(
         "site",
         "hour_start",
@@ -164,14 +147,12 @@ def forecast_next_hour(readings: DataFrame, split: str = "2025-07-01") -> DataFr
         F.col("lag1"),
         F.coalesce("lag2", "lag1").alias("f_lag2"),
         F.coalesce("lag3", "lag2", "lag1").alias("f_lag3"),
-        F.coalesce("lag24", clim).alias("f_lag24"),
-        clim.alias("f_clim_hour"),
-        F.coalesce("clim_month", "clim_site", "lag1").alias("f_clim_month"),
+        F.coalesce("lag24", "lag1").alias("f_lag24"),
         F.sin(F.col("_hod") * F.lit(2 * math.pi / 24)).alias("f_sin"),
         F.cos(F.col("_hod") * F.lit(2 * math.pi / 24)).alias("f_cos"),
     )
     feats = feats.checkpoint()
-    inputs = ["lag1", "f_lag2", "f_lag3", "f_lag24", "f_clim_hour", "f_clim_month", "f_sin", "f_cos"]
+    inputs = ["lag1", "f_lag2", "f_lag3", "f_lag24", "f_sin", "f_cos"]
     pipe = Pipeline(
         stages=[
             VectorAssembler(inputCols=inputs, outputCol="features"),

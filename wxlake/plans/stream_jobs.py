@@ -134,26 +134,45 @@ def publish_readings(spark: SparkSession, folder: str, topic: str = TOPIC) -> Da
 
 
 def poll_publish_ingest_cycle(spark: SparkSession, folder: str, topic: str = TOPIC, retries: int = 1) -> DataFrame:
-    """Publish stored responses, check sink arrival, then ingest the topic.
+    """Publish stored responses, deliver them to the sinks, then ingest the topic.
 
-    Each step is retried once after a failure; the arrival check never
-    fails the cycle, a failed ingest does.
+    Each step is retried after a failure.  Every attempt to publish writes a
+    topic folder of its own, so a failed one leaves no records behind.  The
+    sinks' arrival is checked whatever came of publishing and never fails the
+    cycle; publishing and the ingest do.
     """
     use_utc(spark)
     work = fresh_dir(spark, "cycle")
     responses = read_table(spark, folder, "api_responses")
-    with_retry(
-        lambda: api_source.publish(responses, f"{work}/topic", f"{work}/failed", topic=topic).count(),
-        retries=retries, name="publish",
-    )
-    arrived = with_retry(lambda: sink_arrival(spark, f"{work}/sinks").collect(), retries=retries, name="check")
-    log.info("sinks after publish: %s", arrived)
+
+    def publish() -> str:
+        target = fresh_dir(spark, "cycle-topic")
+        api_source.publish(responses, target, f"{target}-failed", topic=topic)
+        return target
+
+    try:
+        published = with_retry(publish, retries=retries, name="publish")
+        try:
+            run_fan_out(spark, published, f"{work}/sinks")
+        except Exception:
+            log.warning("delivery to the sinks failed", exc_info=True)
+    finally:
+        log.info("sinks after publish: %s", arrived_sinks(spark, f"{work}/sinks"))
     return with_retry(
-        lambda: run_ingest(spark, f"{work}/topic", f"{work}/lake", f"{work}/checkpoint", topic=topic),
+        lambda: run_ingest(spark, published, f"{work}/lake", f"{work}/checkpoint", topic=topic),
         retries=retries, name="ingest",
     )
 
 
+def arrived_sinks(spark: SparkSession, root: str) -> list:
+    """The sinks with their counts, or nothing if they can't be read."""
+    try:
+        return sink_arrival(spark, root).collect()
+    except Exception:
+        log.warning("sink arrival check failed", exc_info=True)
+        return []
+
+
 def fetch_responses(
     spark: SparkSession,
     folder: str,

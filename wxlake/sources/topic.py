@@ -9,6 +9,7 @@ the same jobs run on it in batch and as a file stream, and a producer
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -139,7 +140,9 @@ def write_topic(
     try:
         existing = read_topic(spark, location, topic=topic)
         base = existing.groupBy("partition").agg((F.max("offset") + 1).alias("_base"))
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         base = spark.createDataFrame([], "partition int, _base bigint")
     ordered = consecutive_ids(staged, order_by or ["partition"], group_cols=["partition"], name="_seq")
     records = (

@@ -55,7 +55,7 @@ def fan_out(
     list_client=None,
     every: str = "5 seconds",
     duration: float | None = None,
-    dedupe_delay: str | None = "3 days",
+    has_copies: bool = True,
 ) -> StreamingQuery:
     """Deliver every record to the three sinks, one micro-batch at a time."""
     spark = records.sparkSession
@@ -78,7 +78,7 @@ def fan_out(
             docs.unpersist()
 
     writer = (
-        distinct_stream_records(records, dedupe_delay)
+        distinct_stream_records(records, has_copies)
         .writeStream.foreachBatch(deliver)
         .option("checkpointLocation", checkpoint)
     )
