@@ -15,6 +15,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from wxlake.llm.words import give_back
+
 SCHEMA = "block int, owners binary, counts binary, hashes binary, extra binary"
 ARROW = pa.schema([("block", pa.int32()), *((n, pa.binary()) for n in ("owners", "counts", "hashes", "extra"))])
 
@@ -69,7 +71,11 @@ def exchange(dealt: DataFrame, find, collect, schema: str) -> DataFrame:
     """``find`` in every column block, then ``collect`` the answers of every group of owners."""
 
     def blockwise(key: tuple[pa.Scalar, ...], records: pa.Table) -> pa.Table:
-        return records if key[0].as_py() < 0 else to_arrow(find(records))
+        if key[0].as_py() < 0:
+            return records
+        found = to_arrow(find(records))
+        give_back()
+        return found
 
     def by_owner(key: tuple[pa.Scalar, ...], records: pa.Table) -> pa.Table:
         return collect(records)

@@ -36,12 +36,13 @@ def components(links: DataFrame) -> DataFrame:
     first, second = links.columns
     links = links.select(F.greatest(first, second).alias("a"), F.least(first, second).alias("b"))
     links = links.where("a <> b").distinct()
-    before = None
     while True:
         links = _towards_least(_towards_least(links, both_ways=True), both_ways=False)
         links = keep(links, "links")
-        now = tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-        if now == before or not now[0]:
+        # Done when every node has one link at most, and only roots are linked to.
+        ends = links.select(F.col("a").alias("node"), F.lit(1).alias("own"), F.lit(0).alias("others"))
+        ends = ends.union(links.select("b", F.lit(0), F.lit(1))).groupBy("node")
+        open_nodes = ends.agg(F.sum("own").alias("own"), F.max("others").alias("others")).where("own + others > 1")
+        if open_nodes.isEmpty():
             break
-        before = now
     return links.select(F.col("a").alias("node"), F.col("b").alias("root"))

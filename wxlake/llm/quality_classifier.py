@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wxlake.llm.store import keep
-from wxlake.llm.words import ALPHANUMERIC, mix, pieces, split
+from wxlake.llm.words import ALPHANUMERIC, give_back, mix, pieces, split
 
 #: Word buckets, the vectors' length, and neighbours on each side.
 BUCKETS, SIZE, REACH = 1 << 14, 64, 2
@@ -93,7 +93,7 @@ def _pool(vectors):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = vectors.value
         for batch in batches:
-            for piece in pieces(batch, "text", 1 << 20):
+            for piece in pieces(batch, "text", 1 << 19):
                 bucket, _, first = _buckets(piece.column("text"))
                 count = np.diff(first)
                 pooled = np.zeros((piece.num_rows, SIZE + 2), np.float32)
@@ -212,6 +212,8 @@ def score_quality(documents: DataFrame, labels: DataFrame, *, least_score: float
         network = Network.fit(x, y)
     else:
         network = float(y.mean()) if len(y) else 1.0
+    del rows
+    give_back()
     scored = pooled.mapInArrow(_score(context.broadcast(network)), f"doc_id {kind}, score double")
     return scored.select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= least_score).cast("int").alias("predicted")
