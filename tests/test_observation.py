@@ -7,8 +7,11 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from wxlake.config import use_utc
 from wxlake.functions.fixed_point import is_invalid, is_overflow, to_fixed
 from wxlake.functions.observation import body_observation, observation_columns, parse_observation
+from wxlake.operators.topic import classify_faults
+from wxlake.streaming.fan_out import documents
 
 # Values as a producer might send them; the odd ones are made up for the test.
 VALUES = {
@@ -30,6 +33,12 @@ VALUES = {
     "case": '{"Temperature": 4}',
     "pretty": '{\n  "temperature": 7,\n  "humidity": 9\n}\n',
     "null": None,
+    "trailing": '{"temperature": 1} trailing',
+    "two": '{"temperature": 1}{"temperature": 2}',
+    "single_quotes": "{'temperature': 1}",
+    "bare_nan": '{"temperature": NaN, "humidity": 5}',
+    "time_of_day": '{"temperature": 1, "timestamp": "12:30"}',
+    "nested": '{"temperature": 1, "place": {"name": "}"}}',
 }
 
 
@@ -58,6 +67,27 @@ def test_bad_field_is_null_and_others_kept(parsed):
     assert parsed["soon"]["timestamp"] is None and parsed["soon"]["temperature"] == 3.0
 
 
+def test_text_that_is_not_one_strict_object_gives_nulls(parsed):
+    for k in ("trailing", "two", "single_quotes", "bare_nan"):
+        assert list(parsed[k])[1:] == [None] * 6, k
+    assert parsed["time_of_day"]["timestamp"] is None and parsed["time_of_day"]["temperature"] == 1.0
+    assert parsed["nested"]["temperature"] == 1.0
+
+
+def test_every_reader_judges_values_alike(spark):
+    use_utc(spark)
+    records = spark.createDataFrame(
+        [("weather_obs", 0, i, k, v) for i, (k, v) in enumerate(VALUES.items())],
+        "topic string, partition int, offset long, k string, v string",
+    ).withColumn("value", F.col("v").cast("binary"))
+    reasons = {r.k: r.reason for r in classify_faults(records).collect()}
+    failed = {r.offset for r in documents(records).where("payload LIKE '%_jsonparsefailure%'").collect()}
+    malformed = {"truncated", "bom", "trailing", "two", "single_quotes", "bare_nan"}
+    assert {k for k, r in reasons.items() if r == "malformed_json"} == malformed | {"array"}
+    assert {k for k, r in reasons.items() if r == "bad_field"} == {"text", "quoted", "soon", "time_of_day"}
+    assert {list(VALUES)[i] for i in failed} == malformed | {"empty", "null"}
+
+
 def test_special_numbers(parsed):
     assert math.isnan(parsed["nan"]["temperature"]) and parsed["nan"]["humidity"] == math.inf
     assert parsed["huge"]["temperature"] == math.inf

@@ -3,6 +3,7 @@
 import datetime as dt
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from wxlake.functions.observation import observation_columns, parse_observation, value_text
@@ -110,6 +111,27 @@ def test_accepted_plus_rejected_is_the_input(spark):
     assert accepted + rejected == lake.count() and rejected == 4
 
 
+@pytest.mark.parametrize("order", [("a", "b"), ("b", "a")])
+def test_loading_in_two_steps_equals_one_load(spark, tmp_path, order):
+    """Files a and b report the same place and second with different values."""
+    base = _lake(spark).where("timestamp IS NOT NULL").limit(0)
+    when = dt.datetime(2024, 5, 1, 10)
+    rows = [
+        {"temperature": t, "timestamp": when + dt.timedelta(hours=h), "source_file": f}
+        for f, t, h in [("a", 1.0, 0), ("b", 2.0, 0), ("a", 3.0, 1), ("b", 4.0, 2)]
+    ]
+    lake = base.unionByName(spark.createDataFrame(rows, LAKE).select(*base.columns))
+    found = []
+    for steps in ([("a", "b")], [(f,) for f in order]):
+        schema = f"wx_test_{uuid.uuid4().hex[:8]}"
+        spark.sql(f"CREATE DATABASE {schema} LOCATION '{tmp_path}/{schema}'")
+        for files in steps:
+            load_into(spark, schema, lake.where(F.col("source_file").isin(*files)), _registry(spark), "ST-2")
+        facts = spark.table(f"{schema}.fact_measurement").select("measure_id", "temperature", "source_file")
+        found.append(sorted(map(tuple, facts.collect())))
+    assert found[0] == found[1] and len(found[0]) == 3
+
+
 def test_second_load_adds_nothing(spark, tmp_path):
     schema = f"wx_test_{uuid.uuid4().hex[:8]}"
     spark.sql(f"CREATE DATABASE {schema} LOCATION '{tmp_path}/{schema}'")

@@ -44,6 +44,13 @@ def test_matches_reference_sql(spark, request, which, job, sql):
     assert_same(job(spark, folder), folder, sql)
 
 
+def test_star_query_over_dates_that_hold_facts(spark, sf001):
+    sql = warehouse_jobs.STAR_QUERY_SQL.replace("2024-03-01", "2020-01-01").replace("2024-05-31", "2030-12-31")
+    rows = warehouse_jobs.star_query(spark, sf001, dates=("2020-01-01", "2030-12-31"))
+    assert rows.count() > 0
+    assert_same(rows, sf001, sql)
+
+
 def test_profile_lake_matches_reference_sql(spark, sf001):
     assert_same(lake_jobs.profile_lake(spark, sf001, show_preview=False), sf001, lake_jobs.PROFILE_LAKE_SQL, 6)
 

@@ -64,12 +64,7 @@ def state_partitions(spark: SparkSession) -> int:
     """Partitions for a new streaming checkpoint's state.
 
     A stateful query keeps its partition count for the life of its
-    checkpoint.  The session's shuffle setting is used when it was set
-    explicitly; otherwise the cluster's default parallelism, so that each
-    core serves one state partition instead of Spark's generic 200.
+    checkpoint, so the session's shuffle setting decides it, not the number
+    of executors that happen to run at the first start.
     """
-    conf = spark.conf.get(_SHUFFLE_KEY)
-    explicit = spark.sparkContext.getConf().contains(_SHUFFLE_KEY) or conf != "200"
-    if explicit:
-        return int(conf)
-    return max(1, int(spark.sparkContext.defaultParallelism))
+    return int(spark.conf.get(_SHUFFLE_KEY))

@@ -6,6 +6,25 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def whole_json(text: Column) -> Column:
+    """``text`` when it may be one JSON value, else null.
+
+    Spark's readers stop after the first value and accept unquoted NaN.  An
+    object without inner braces that fills the text can hide neither; any
+    other text must stay valid inside an array and inside an object, which
+    text after the value breaks in at least one of them.
+    """
+    flat = text.rlike(r"^\s*\{[^{}]*\}\s*$") & ~text.rlike(r":\s*[-+]?[NI]")
+    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    return F.when(flat | (in_array & in_object), text)
+
+
+def parse_json_value(text: Column) -> Column:
+    """The one JSON value that ``text`` holds, as a variant, else null."""
+    return F.try_parse_json(whole_json(text))
+
+
 def json_type(variant: Column) -> Column:
     """JSON type name of a variant: string, number, boolean, null, object or array."""
     kind = F.schema_of_variant(variant)

@@ -3,11 +3,12 @@
 Topic values are parsed with Spark's JSON reader against the fixed
 six-field schema in permissive mode: a field that cannot become its type is
 null while the rest of the row is kept; a value that is not one JSON object
-(empty, truncated, an array, a leading byte-order mark) gives six nulls.
+(empty, truncated, an array, a leading byte-order mark, text after the
+object, single quotes, an unquoted NaN) gives six nulls.
 Numbers widen to float (``1e50`` becomes Infinity), quoted ``"NaN"`` and
 ``"Infinity"`` become those values, ISO-8601 times are shifted to UTC by
 their offset (zone-less times are read as UTC), and a JSON integer time is
-epoch seconds.
+epoch seconds.  A time of day without a date gives null.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wxlake.functions.jsonvalues import whole_json
 from wxlake.schemas import MEASURES, OBSERVATION
 
 CORRUPT = "_corrupt_record"
@@ -30,15 +32,22 @@ def value_text(value: Column) -> Column:
     return value.cast("string")
 
 
+def _readable(text: Column) -> Column:
+    """Text for the JSON reader, which would give a time of day today's date;
+    a mark before it makes that field unreadable instead."""
+    return F.regexp_replace(whole_json(text), r'("timestamp"\s*:\s*"\s*)(T?\d{1,2}:)', "$1?$2")
+
+
 def parse_observation(text: Column) -> Column:
     """Struct of the six observation fields parsed from JSON text."""
-    return F.from_json(text, OBSERVATION)
+    return F.from_json(_readable(text), OBSERVATION, {"allowSingleQuotes": "false"})
 
 
 def parse_observation_checked(text: Column) -> Column:
-    """Like :func:`parse_observation`, plus ``_corrupt_record`` holding the
-    raw text whenever some part of the value could not be read."""
-    return F.from_json(text, _OBSERVATION_WITH_CORRUPT, {"columnNameOfCorruptRecord": CORRUPT})
+    """Like :func:`parse_observation`, plus ``_corrupt_record``, which is not
+    null whenever some part of an object could not be read."""
+    options = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": CORRUPT}
+    return F.from_json(_readable(text), _OBSERVATION_WITH_CORRUPT, options)
 
 
 def observation_columns(parsed: Column) -> list[Column]:

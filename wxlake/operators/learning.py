@@ -54,55 +54,57 @@ def _assign(centroids: list[list[float]]) -> Column:
     return (F.array_position(dists, F.array_min(dists)) - 1).cast("int")
 
 
+def _own_distance(centroids: list[list[float]]) -> Column:
+    """Distance to the centroid of the row's own cluster."""
+    return F.element_at(F.array(*[_distance(c) for c in centroids]), F.col("cluster") + 1)
+
+
 def _means(assigned: DataFrame, k: int) -> dict[int, list[float]]:
     rows = assigned.groupBy("cluster").agg(*[F.avg(f"m{m}").alias(f"m{m}") for m in MONTHS]).collect()
     return {int(r["cluster"]): [float(r[f"m{m}"]) for m in MONTHS] for r in rows}
 
 
-def kmeans_clusters(profiles: DataFrame, k: int = 6, seed: int = 7, max_iter: int = 200) -> DataFrame:
+def kmeans_clusters(profiles: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
     """k-means on the monthly profiles, iterated to a fixed point.
 
     Spark ML's k-means|| seeds the centroids; Lloyd steps then repeat until
     no location changes cluster, so every centroid is the mean of its
     members and every location sits with its nearest centroid (ties to
-    the lower cluster number).  An emptied cluster is re-seeded with the
-    location farthest from its centroid.
+    the lower cluster number).  Emptied clusters are re-seeded with the
+    locations farthest from their own centroids, each with a different
+    profile; ``k`` is lowered to the number of different profiles.
     """
     feats = profiles.checkpoint()
     n = feats.count()
     out = "location_id int, cluster int, distance double, total_wcss double"
     if n == 0:
         return feats.sparkSession.createDataFrame([], out)
-    k = max(1, min(k, n))
+    names = [f"m{m}" for m in MONTHS]
+    k = max(1, min(k, feats.select(*names).distinct().count()))
     if k == 1:
         centroids = [list(_means(feats.withColumn("cluster", F.lit(0)), 1)[0])]
     else:
         vec = VectorAssembler(inputCols=[f"m{m}" for m in MONTHS], outputCol="features").transform(feats)
         model = KMeans(k=k, seed=seed, maxIter=50).fit(vec)
         centroids = [list(map(float, c)) for c in model.clusterCenters()]
-    for _ in range(max_iter):
+    centroids += [centroids[0]] * (k - len(centroids))
+    changed = 1
+    while changed:
         assigned = feats.withColumn("cluster", _assign(centroids))
         means = _means(assigned, k)
-        for i in range(k):
-            if i not in means:
-                far = (
-                    assigned.withColumn("_d", _distance(centroids[0]))
-                    .orderBy(F.desc("_d"), "location_id")
-                    .first()
-                )
-                means[i] = [float(far[f"m{m}"]) for m in MONTHS]
+        empty = [i for i in range(k) if i not in means]
+        if empty:
+            far = assigned.withColumn("_d", _own_distance(centroids)).groupBy(*names).agg(F.max("_d").alias("_d"))
+            for i, row in zip(empty, far.orderBy(F.desc("_d"), *names).limit(len(empty)).collect()):
+                means[i] = [float(row[m]) for m in names]
         updated = [means[i] for i in range(k)]
         changed = (
             feats.select((_assign(centroids) != _assign(updated)).alias("c")).filter("c").count()
         )
+        changed += len(empty)
         centroids = updated
-        if changed == 0:
-            break
     final = feats.withColumn("cluster", _assign(centroids))
-    dist = F.lit(None).cast("double")
-    for i, c in enumerate(centroids):
-        dist = F.when(F.col("cluster") == i, _distance(c)).otherwise(dist)
-    scored = final.withColumn("distance", dist)
+    scored = final.withColumn("distance", _own_distance(centroids))
     wcss = scored.agg(F.sum(F.col("distance") ** 2).alias("w")).first()["w"]
     return scored.select(
         "location_id", F.col("cluster").cast("int"), "distance", F.lit(float(wcss)).alias("total_wcss")

@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wxlake.functions.jsonvalues import json_type, object_fields
+from wxlake.functions.jsonvalues import json_type, object_fields, parse_json_value
 from wxlake.functions.observation import (
     CORRUPT,
     parse_observation,
@@ -229,7 +229,7 @@ def field_inventory(records: DataFrame) -> DataFrame:
     Values that are not one JSON object form one row per topic with field
     null and type ``invalid``.
     """
-    fields = object_fields(F.try_parse_json(value_text(F.col("value"))))
+    fields = object_fields(parse_json_value(value_text(F.col("value"))))
     base = records.select("topic", F.col("timestamp").alias("ts"), fields.alias("fields"))
     valid = base.filter(F.col("fields").isNotNull()).select(
         "topic", "ts", F.explode("fields").alias("field", "v")
@@ -258,7 +258,7 @@ def classify_faults(records: DataFrame) -> DataFrame:
     """
     text = value_text(F.col("value"))
     checked = parse_observation_checked(text)
-    is_obj = object_fields(F.try_parse_json(text)).isNotNull()
+    is_obj = object_fields(parse_json_value(text)).isNotNull()
     reason = F.when(
         text.isNotNull() & (F.length(text) > 0) & ~is_obj, F.lit("malformed_json")
     ).when(is_obj & checked[CORRUPT].isNotNull(), F.lit("bad_field"))
@@ -279,17 +279,15 @@ def heavy_hitters(records: DataFrame, share: float = 0.01) -> DataFrame:
 
     Counts are combined map-side, one counter per key and task, so the
     shuffle carries one row per key per task whatever the skew; the counts
-    are exact and so within any error bound.  The total is summed from the
-    per-key counts (one row per key), so the records are read once.
+    are exact and so within any error bound.  The total is a scalar subquery,
+    so no task ever holds every key's count.
     """
     counts = records.groupBy(F.col("key").cast("string").alias("site")).agg(
         F.count(F.lit(1)).alias("records_estimate")
     )
-    total = F.sum("records_estimate").over(Window.partitionBy())
+    total = records.agg(F.count(F.lit(1))).scalar()
     return (
-        counts.withColumn("_total", total)
-        .filter(F.col("records_estimate") >= F.lit(share) * F.col("_total"))
-        .drop("_total")
+        counts.filter(F.col("records_estimate") >= F.lit(share) * total)
         .orderBy(F.desc("records_estimate"), F.asc_nulls_first("site"))
     )
 

@@ -289,6 +289,18 @@ def load_facts(
     ).select(*FACT_COLUMNS)
 
 
+def winning_facts(new: DataFrame, fact: DataFrame) -> DataFrame:
+    """Rows of ``new`` that ``fact`` lacks, or holds from a later source file
+    (a null file comes first)."""
+    held = (
+        fact.join(new.select("measure_id"), "measure_id", "left_semi")
+        .groupBy("measure_id")
+        .agg(F.min(F.struct("source_file")).alias("_held"))
+    )
+    wins = F.col("_held").isNull() | (F.struct("source_file") < F.col("_held"))
+    return new.join(held, "measure_id", "left").where(wins).select(*FACT_COLUMNS)
+
+
 def unloaded_lake(lake: DataFrame, fact: DataFrame) -> DataFrame:
     """Lake rows of files that no fact names yet."""
     loaded = fact.select("source_file").filter(F.col("source_file").isNotNull()).distinct()

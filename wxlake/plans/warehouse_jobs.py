@@ -122,9 +122,14 @@ def load_into(
     registry: DataFrame,
     default_site: str | None,
     loaded_at: Column | None = None,
+    stored: DataFrame | None = None,
 ) -> DataFrame:
-    """Load new lake files into ``schema``; returns the facts appended.
+    """Load new lake files into ``schema``; returns the facts written.
 
+    A fact whose measure_id an earlier load wrote is written only if its
+    source file sorts first, and then takes the older row's place, so files
+    may arrive in any order.  ``stored`` holds facts kept outside the schema:
+    they count as loaded and are read where they lie, never copied or changed.
     Everything the load derives from the warehouse is checkpointed before
     the first write, since the writes change what those tables hold.
     Order: dim_time, dim_location, rejects, fact, then the load log.
@@ -135,12 +140,13 @@ def load_into(
     dim_time = spark.table(f"{schema}.dim_time")
     dim_location = spark.table(f"{schema}.dim_location")
     fact = spark.table(f"{schema}.fact_measurement")
+    known = fact if stored is None else fact.unionByName(stored.select(*FACT_COLUMNS))
     done = spark.table(f"{schema}.load_log").select("source_file")
-    fresh = ops.unloaded_lake(lake, fact).join(done, "source_file", "left_anti").checkpoint()
+    fresh = ops.unloaded_lake(lake, known).join(done, "source_file", "left_anti").checkpoint()
     locations = ops.build_location_dimension(registry, dim_location).checkpoint()
     pair = ops.default_coordinates(registry, default_site)
     resolved = ops.resolve_lake(fresh, locations, pair).checkpoint()
-    facts = ops.load_facts(resolved, loaded_at).checkpoint()
+    facts = ops.winning_facts(ops.load_facts(resolved, loaded_at).checkpoint(), known).checkpoint()
     hours = ops.time_dimension(
         facts.select(F.to_timestamp(F.col("time_id").cast("string"), "yyyyMMddHH").alias("hour_start"))
     ).join(dim_time.select("time_id"), "time_id", "left_anti").checkpoint()
@@ -149,11 +155,25 @@ def load_into(
     hours.write.insertInto(f"{schema}.dim_time")
     locations.filter("is_new").drop("is_new").write.insertInto(f"{schema}.dim_location")
     ops.warehouse_rejects(resolved).write.insertInto(f"{schema}.load_rejects")
-    facts.select(*FACT_COLUMNS).write.insertInto(f"{schema}.fact_measurement")
+    _write_facts(spark, schema, fact, facts)
     log.write.insertInto(f"{schema}.load_log")
     return facts
 
 
+def _write_facts(spark: SparkSession, schema: str, fact: DataFrame, new: DataFrame) -> None:
+    """Append ``new`` in files that each cover a range of hours and places, so
+    that filters on them skip files.  The table is written anew only when a
+    new fact replaces one that it holds."""
+    ordered = new.select(*FACT_COLUMNS).orderBy("time_id", "location_id")
+    ids = new.select("measure_id")
+    if fact.join(ids, "measure_id", "left_semi").isEmpty():
+        ordered.write.insertInto(f"{schema}.fact_measurement")
+        return
+    rest = fact.join(ids, "measure_id", "left_anti").select(*FACT_COLUMNS)
+    rows = rest.unionByName(ordered).orderBy("time_id", "location_id")
+    replace_table(spark, schema, "fact_measurement", rows, fresh_dir(spark, "fact-tables"))
+
+
 def _seeded_warehouse(spark: SparkSession, folder: str, label: str, schema: str | None = None) -> str:
     """A warehouse schema holding the stored warehouse's dimension and fact."""
     if schema is None:
@@ -170,13 +190,19 @@ def load_warehouse(
     spark: SparkSession, folder: str, default_site: str | None = None, schema: str | None = None
 ) -> DataFrame:
     """Load the lake files not yet in the warehouse; returns the new facts."""
-    schema = _seeded_warehouse(spark, folder, "load", schema)
+    if schema is None:
+        schema, location = _private_schema(spark, "load")
+    else:
+        location = fresh_dir(spark, "load-warehouse")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{schema}` LOCATION '{location}'")
+    wh.adopt_table(spark, schema, "dim_location", _t(spark, folder, "dw_location"))
     return load_into(
         spark,
         schema,
         _t(spark, folder, "lake_readings"),
         _t(spark, folder, "poll_locations"),
         _default_site(spark, folder, default_site),
+        stored=_t(spark, folder, "dw_measurement"),
     )
 
 

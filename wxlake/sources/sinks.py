@@ -54,11 +54,15 @@ def write_index(docs: DataFrame, root: str, name: str, batch_id: int, attempt: s
 
 
 def write_list(docs: DataFrame, root: str, key: str, batch_id: int, attempt: str, client=None) -> None:
-    """Push entries onto the list ``key`` in offset order within each partition."""
-    ordered = docs.repartition("topic", "partition").sortWithinPartitions("offset", "element")
+    """Push entries onto the list ``key`` in offset order within each partition.
+
+    A live list needs one sender per topic partition to keep that order; files
+    keep it by name, so a large partition is split over tasks by offset.
+    """
     if client is not None:
-        ordered.foreachPartition(client)
+        docs.repartition("topic", "partition").sortWithinPartitions("offset", "element").foreachPartition(client)
         return
+    ordered = docs.orderBy("topic", "partition", "offset", "element")
     batches.write(ordered, f"{root}/list/{key}", batch_id, attempt)
 
 

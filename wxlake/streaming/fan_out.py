@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wxlake.functions.jsonvalues import parse_json_value
 from wxlake.functions.observation import value_text
 from wxlake.sources import sinks
 from wxlake.streaming import batches
@@ -24,7 +25,7 @@ from wxlake.streaming.runner import run
 def documents(records: DataFrame) -> DataFrame:
     """(topic, partition, offset, element, payload) for each record."""
     text = value_text(F.col("value"))
-    v = F.try_parse_json(text)
+    v = parse_json_value(text)
     kind = F.schema_of_variant(v)
     base = records.select(*RECORD_KEY, text.alias("_text"), v.alias("_v"), kind.alias("_kind"))
     arrays = base.filter(F.col("_kind").startswith("ARRAY")).select(
