@@ -55,16 +55,3 @@ def work_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder path below the work root (not yet created)."""
     return f"{work_root(spark)}/wxlake/{label}-{uuid.uuid4().hex[:12]}"
-
-
-_SHUFFLE_KEY = "spark.sql.shuffle.partitions"
-
-
-def state_partitions(spark: SparkSession) -> int:
-    """Partitions for a new streaming checkpoint's state.
-
-    A stateful query keeps its partition count for the life of its
-    checkpoint, so the session's shuffle setting decides it, not the number
-    of executors that happen to run at the first start.
-    """
-    return int(spark.conf.get(_SHUFFLE_KEY))

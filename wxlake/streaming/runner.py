@@ -3,53 +3,41 @@
 from __future__ import annotations
 
 import logging
+import math
 import time
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from wxlake.config import state_partitions
-
 log = logging.getLogger(__name__)
 
-_SHUFFLE_KEY = "spark.sql.shuffle.partitions"
+# Rows read by each micro-batch of the queries run here.
+_rows_read: WeakKeyDictionary[StreamingQuery, dict[int, int]] = WeakKeyDictionary()
 
 
-def _start(writer: DataStreamWriter, spark: SparkSession | None) -> StreamingQuery:
-    """Start ``writer`` with the state partition count of
-    :func:`wxlake.config.state_partitions`; the session setting is restored
-    once the query has taken its copy of the configuration."""
-    if spark is None:
-        return writer.start()
-    previous = spark.conf.get(_SHUFFLE_KEY)
-    spark.conf.set(_SHUFFLE_KEY, str(state_partitions(spark)))
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set(_SHUFFLE_KEY, previous)
+def _note_progress(query: StreamingQuery) -> None:
+    """Take over the batch figures, of which Spark keeps only the latest."""
+    seen = _rows_read.setdefault(query, {})
+    for p in query.recentProgress:
+        seen[p["batchId"]] = max(seen.get(p["batchId"], 0), p["numInputRows"])
 
 
-def run(
-    writer: DataStreamWriter,
-    every: str = "5 seconds",
-    duration: float | None = None,
-    spark: SparkSession | None = None,
-) -> StreamingQuery:
+def run(writer: DataStreamWriter, every: str = "5 seconds", duration: float | None = None) -> StreamingQuery:
     """Run a streaming query and stop it.
 
     ``duration`` None drains what is available (``availableNow``) and stops;
-    otherwise micro-batches start every ``every`` for ``duration`` seconds.
-    A failed query raises instead of being reported as a success.  Given
-    ``spark``, a new checkpoint gets the state partition count chosen by
-    :func:`wxlake.config.state_partitions`.
+    otherwise micro-batches start every ``every`` for ``duration`` seconds,
+    or until the query is stopped if that is infinite.  A failed query raises
+    instead of being reported as a success.
     """
     if duration is None:
-        query = _start(writer.trigger(availableNow=True), spark)
-        query.awaitTermination()
+        query, end = writer.trigger(availableNow=True).start(), math.inf
     else:
-        query = _start(writer.trigger(processingTime=every), spark)
-        query.awaitTermination(duration)
-        query.stop()
+        query, end = writer.trigger(processingTime=every).start(), time.monotonic() + duration
+    while (left := end - time.monotonic()) > 0 and not query.awaitTermination(min(left, 1.0)):
+        _note_progress(query)
+    query.stop()
+    _note_progress(query)
     error = query.exception()
     if error is not None:
         raise RuntimeError(f"streaming query failed: {error}")
@@ -57,8 +45,8 @@ def run(
 
 
 def input_rows(query: StreamingQuery) -> int:
-    """Rows read by the query over its recent micro-batches."""
-    return int(sum(p.get("numInputRows", 0) for p in query.recentProgress))
+    """Rows read over all micro-batches of a query run by :func:`run`."""
+    return sum(_rows_read.get(query, {}).values())
 
 
 def with_retry(step, *, retries: int = 1, wait_seconds: float = 0.0, name: str = "step"):
