@@ -1,14 +1,15 @@
 """Web archives: WARC files with an index, packed in ZIP archives.
 
 Each task writes an archive with two stored members, the WARC file and an
-index of its records.  Readers find the members through the archive's central
-directory, ZIP64 included, and read single records by their byte range;
-nothing is unpacked.
+index of its records.  Every record is a gzip member of its own.  Readers find
+the archive's members through its central directory, ZIP64 included, and read
+single records by their byte range; nothing else is unpacked.
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import json
 import struct
@@ -25,7 +26,7 @@ from wxlake.llm.files import new_file, store
 from wxlake.llm.store import keep
 from wxlake.llm.words import pieces
 
-RECORDS, INDEX = "archive/data.warc", "indexes/index.cdxj"
+RECORDS, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 #: An archive is closed when its records have so many bytes.
 ARCHIVE_BYTES = 1 << 29
 
@@ -69,7 +70,7 @@ def _write(folder: str, date: str):
                     while row is not None and at < ARCHIVE_BYTES:
                         payload, original = (row["html"] or "").encode(), row["original"]
                         revisit = original is not None and original != row["page_id"]
-                        record = _record(row["page_id"], row["url"], date, payload, original, revisit)
+                        record = gzip.compress(_record(row["page_id"], row["url"], date, payload, original, revisit), 6, mtime=0)
                         records.write(record)
                         index.append(json.dumps({"page": row["page_id"], "offset": at, "length": len(record)}))
                         at += len(record)
@@ -200,7 +201,7 @@ def _read(folder: str, payloads: bool):
                     first, _ = members[RECORDS]
                     for line in _lines(file, *members[INDEX]):
                         entry = json.loads(line)
-                        record = file.read_at(entry["length"], first + entry["offset"])
+                        record = gzip.decompress(file.read_at(entry["length"], first + entry["offset"]))
                         rows.append(parse_record(record))
                         size += len(record)
                         if size > 4 << 20:
