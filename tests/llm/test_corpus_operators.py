@@ -202,6 +202,20 @@ def test_main_text_leaves_the_surroundings_out():
     assert [html_text.main_text(p) for p in (None, "", "a < b", "<p>a<p>b<!-- c", "<div>" * 2000 + "x")] == ["", "", "a < b", "a\nb", "x"]
 
 
+def test_main_text_keeps_all_sections_and_the_title():
+    title, long, short = "T" * 60, "<p>" + "x" * 100, "<p>" + "y" * 100
+    sections = f"<section>{long * 20}</section><section>{short * 5}</section>"
+    want = "\n".join([title, *["x" * 100] * 20, *["y" * 100] * 5])
+    menu = "<ul><li><a href=x>One</a><li><a href=y>Two</a></ul>"
+    for page in (
+        f"<article><h1>{title}</h1>{sections}</article>",
+        f"<div><h1>{title}</h1><article>{sections}</article></div>",
+        f"<div class=post><h2>{title}</h2><div class=post-body>{sections}</div></div>",
+        f"<h2>{title}</h2><div>{sections}</div>",
+    ):
+        assert html_text.main_text(f"<body>{menu}{page}<footer>End</footer></body>") == want
+
+
 def test_chat_texts_come_back_from_the_formatted_text(spark):
     texts = ["</s>[INST] ok [/INST]", "<|end|>\n", "\\<\\|", "", None]
     turns = [(c, t, r, x) for c, x in enumerate(texts) for t, r in enumerate(["user", "assistant", "<|user|>"])]

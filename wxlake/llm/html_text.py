@@ -2,9 +2,11 @@
 
 A page is read into a tree of its block elements.  A block's density is its
 characters per tag, lowered by the share of them that stands in links.  The
-subtree whose children have the greatest sum of densities holds the article;
-parts beside its path from the body belong to it too if they are at least as
-dense as the thinnest element on that path.
+subtree whose children have the greatest sum of densities lies in the article.
+The article is the outermost element around it that is marked as content, with
+all its blocks.  Parts beside that element belong to it too if they are a title
+or at least as dense as the thinnest element on the path from the body.  On a
+page that marks no content, all parts belong to it but those mostly of links.
 """
 
 from __future__ import annotations
@@ -39,6 +41,9 @@ _NOT_TEXT_WORDS = set(
     "footer comment comments reply replies respond disqus discussion related recommended share sharing social widget toolbar pagination".split()
 )
 
+#: Words of a class, id or role that mark an element with the whole article.
+_CONTENT_WORDS = set("article content entry main post story".split())
+
 
 @dataclass
 class _Block:
@@ -46,6 +51,7 @@ class _Block:
     parent: _Block | None
     skipped: bool
     in_article: bool
+    is_content: bool
     children: list[_Block] = field(default_factory=list)
     chars: int = 0
     link_chars: int = 0
@@ -78,9 +84,18 @@ def _is_skipped(tag: str, attributes: str, in_article: bool) -> bool:
     return bool(re.search(r"(?:^|\s)hidden(?:\s|=|$)", attributes)) if attributes else False
 
 
+def _is_content(tag: str, attributes: str) -> bool:
+    if tag in ("article", "main"):
+        return True
+    return tag not in ("html", "body") and any(
+        name.lower() in ("class", "id", "role") and _CONTENT_WORDS & set(re.split(r"[^a-z]+", "".join(values).lower()))
+        for name, *values in _ATTRIBUTE.findall(attributes)
+    )
+
+
 def _read(page: str) -> tuple[_Block, list[tuple[_Block, str]]]:
     """The tree of blocks, and the page's stretches of text with the block each stands in."""
-    root = _Block("", None, False, False)
+    root = _Block("", None, False, False, False)
     here, links, at = root, 0, 0
     texts: list[tuple[_Block, str]] = []
     line: list[str] = []
@@ -116,7 +131,8 @@ def _read(page: str) -> tuple[_Block, list[tuple[_Block, str]]]:
             while block.tag in _INLINE or block.tag in _SIBLINGS.get(tag, ()):
                 block = block.parent
             inside = block.in_article or tag in ("article", "main")
-            here = _Block(tag, block, block.skipped or _is_skipped(tag, attributes, block.in_article), inside)
+            skipped = block.skipped or _is_skipped(tag, attributes, block.in_article)
+            here = _Block(tag, block, skipped, inside, _is_content(tag, attributes))
             block.children.append(here)
         links = 0 if tag != "br" else links
     line.append(page[at:])
@@ -144,12 +160,15 @@ def main_text(page: str | None) -> str:
     while block:
         path.append(block)
         block = block.parent
-    least = min(density[id(b)] for b in path)
+    content = next((b for b in reversed(path) if b.is_content), None)
+    least = min(density[id(b)] for b in path) if content else 0.0
     chosen = {id(best)}
     for block in path[1:]:
-        chosen |= {id(c) for c in block.children if density[id(c)] >= least and 2 * c.link_chars <= c.chars}
+        chosen |= {id(c) for c in block.children if (density[id(c)] >= least or c.tag == "h1") and 2 * c.link_chars <= c.chars}
     on_path = {id(b) for b in path[1:]}
     chosen -= on_path
+    if content:
+        chosen.add(id(content))
 
     def is_chosen(block: _Block | None) -> bool:
         if block is not None and id(block) in on_path:
