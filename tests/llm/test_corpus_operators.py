@@ -277,6 +277,19 @@ def test_raking_meets_all_marginals():
         assert np.allclose(np.bincount(group, weights * tokens) / 100, target, atol=1e-6)
 
 
+def test_mixing_reaches_targets_that_need_strong_weights(spark):
+    rows = [(i, f"word{i} and more", "de" if i % 10 == 0 else "en", "s") for i in range(2000)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    wanted = {"lang": {"de": 0.5, "en": 0.5}}
+    found = mixing.mix_weights(frame, topics=1, targets=wanted).collect()
+    for column, error in (("weight", 1e-6), ("copies", 0.05), ("kept", 0.1)):
+        share = sum(r[column] for r in found if r.lang == "de") / sum(r[column] for r in found)
+        assert abs(share - 0.5) < error
+    assert abs(sum(r.copies for r in found) - 2000) < 100
+    bounded = mixing.mix_weights(frame, topics=1, targets=wanted, least=0.5, most=2).collect()
+    assert sum(r.weight for r in bounded if r.lang == "de") < 0.3 * sum(r.weight for r in bounded)
+
+
 def test_empty_tables_give_empty_results(spark, nothing):
     benchmark = spark.createDataFrame([], "item_id string, text string")
     labels = spark.createDataFrame([], "doc_id long, quality int")

@@ -3,7 +3,8 @@
 The corpus is summed up by cell: a source, language and topic with its
 tokens.  Iterative proportional fitting scales the cells' weights to each of
 the three target distributions in turn until all hold at once.  A document is
-then kept with a probability in proportion to its cell's weight.
+then taken as often as its cell's weight says, more than once in strong cells,
+or, for a sample without repeats, kept with a probability in proportion to it.
 
 Topics are clusters of the words that documents use.  Their centres are
 fitted on a bounded sample; every document is then assigned to one.
@@ -11,6 +12,7 @@ fitted on a bounded sample; every document is then assigned to one.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +23,8 @@ from pyspark.sql import functions as F
 from wxlake.llm.store import keep
 from wxlake.llm.words import ALPHANUMERIC, mix, pieces, split
 
+_LOG = logging.getLogger(__name__)
+
 #: Documents that topics are fitted on at most, and the length of their word profiles.
 TOPIC_SAMPLE, PROFILE = 4_000, 64
 #: Cells (combinations of source, language and topic) that are fitted on the driver at most.
@@ -80,13 +84,14 @@ def _describe(centres):
 
 
 def rake(
-    tokens: np.ndarray, groups: list[np.ndarray], targets: list[np.ndarray], *, least: float = 0.5, most: float = 2.0
+    tokens: np.ndarray, groups: list[np.ndarray], targets: list[np.ndarray], *, least: float = 0.0, most: float = np.inf
 ) -> np.ndarray:
-    """Weights between ``least`` and ``most`` that bring the cells' ``tokens`` to the ``targets``.
+    """Weights that bring the cells' ``tokens`` to the ``targets``.
 
     ``groups`` has each cell's group number in every dimension and
     ``targets`` the groups' shares.  Where the targets contradict each other,
-    or need weights beyond the bounds, the shares come near them only.
+    or need weights beyond ``least`` and ``most``, the shares come near them
+    only.
     """
     weights = np.ones(len(tokens))
     total = tokens.sum()
@@ -107,23 +112,40 @@ def _tempered(group: np.ndarray, tokens: np.ndarray, power: float) -> np.ndarray
     return flat / flat.sum()
 
 
+def _report(name: str, values: list[str], wanted: np.ndarray, reached: np.ndarray) -> None:
+    """Log the value whose share is furthest from its target, as a warning from half a percent on."""
+    k = int(np.argmax(np.abs(reached - wanted)))
+    level = logging.WARNING if abs(reached[k] - wanted[k]) > 0.005 else logging.INFO
+    _LOG.log(level, "%s shares: furthest from its target is %s, wanted %.4f, reached %.4f", name, values[k], wanted[k], reached[k])
+
+
 def mix_weights(
-    documents: DataFrame, *, topics: int = 8, power: float = 0.8, targets: dict[str, dict[str, float]] | None = None
+    documents: DataFrame,
+    *,
+    topics: int = 8,
+    power: float = 0.8,
+    targets: dict[str, dict[str, float]] | None = None,
+    least: float = 0.0,
+    most: float = np.inf,
 ) -> DataFrame:
     """A weight and a decision for every document.
 
     ``documents`` needs ``text``, ``source`` and ``lang``.  ``targets`` may
     give shares for ``source``, ``lang`` or ``topic``, for every value that
     occurs; without them a value's target is its own share to the power
-    ``power``, which strengthens the rare ones.  ``rake`` says how near the
-    result comes to them.  A null source or language is
-    a value of its own.  Returns the columns of ``documents`` with ``topic``,
-    ``tokens``, ``weight`` (the probability to be kept, 1 for the strongest
-    cell) and ``kept``, which follows from a hash of the text, ``doc_id`` and
-    the weight alone.  Documents without words are kept.
+    ``power``, which strengthens the rare ones.  ``least`` and ``most`` may bound
+    how much weaker or stronger a cell gets; the log says how near the shares
+    come to the targets.  A null source or language is a value of its own.
+
+    Returns the columns of ``documents`` with ``topic``, ``tokens`` and two
+    samples that have the target shares.  ``copies`` says how often to take a
+    document for a sample as large as the corpus.  ``kept`` chooses a smaller
+    one without repeats, by ``weight``, the probability to be kept: 1 for the
+    strongest cell.  Both follow from a hash of the text, ``doc_id`` and the
+    weight alone.  Documents without words are kept, once.
     """
     context = documents.sparkSession.sparkContext
-    added = {"topic", "tokens", "weight", "kept", "row"}
+    added = {"topic", "tokens", "weight", "kept", "copies", "row"}
     columns = [c for c in documents.columns if c.lower() not in added]
     names = [F.col(f"`{c}`") for c in columns]
     row = F.xxhash64(*[F.col(c) for c in ("doc_id", "text") if c in columns])
@@ -141,17 +163,22 @@ def mix_weights(
     weighted = []
     if table:
         tokens = np.array([c["all_tokens"] for c in table], np.float64)
-        groups, shares = [], []
+        groups, shares, found = [], [], {}
         for name in ("source", "lang", "topic"):
             values = sorted({str(c[name]) for c in table})
             number = {value: k for k, value in enumerate(values)}
             group = np.array([number[str(c[name])] for c in table])
             wanted = (targets or {}).get(name)
+            found[name] = values
             groups.append(group)
             shares.append(_tempered(group, tokens, power) if wanted is None else np.array([wanted[v] for v in values], np.float64))
-        weights = rake(tokens, groups, shares)
-        weighted = [(c["source"], c["lang"], c["topic"], float(w)) for c, w in zip(table, weights / weights.max())]
-    by_cell = documents.sparkSession.createDataFrame(weighted, "s string, l string, t int, weight double")
+        weights = rake(tokens, groups, shares, least=least, most=most)
+        weights *= tokens.sum() / (weights * tokens).sum()
+        for (name, values), group, wanted in zip(found.items(), groups, shares):
+            _report(name, values, wanted, np.bincount(group, weights * tokens) / tokens.sum())
+        strongest = weights.max()
+        weighted = [(c["source"], c["lang"], c["topic"], float(w / strongest), float(w)) for c, w in zip(table, weights)]
+    by_cell = documents.sparkSession.createDataFrame(weighted, "s string, l string, t int, weight double, times double")
     decided = (
         described.join(
             by_cell,
@@ -159,8 +186,17 @@ def mix_weights(
             "left",
         )
         .withColumn("weight", F.when(F.col("tokens") > 0, F.col("weight")).otherwise(1.0))
-        .select("row", "topic", "tokens", "weight", (F.pmod("row", F.lit(1 << 40)) < F.col("weight") * (1 << 40)).alias("kept"))
+        .withColumn("times", F.when(F.col("tokens") > 0, F.col("times")).otherwise(1.0))
+        .withColumn("chance", F.pmod("row", F.lit(1 << 40)) / (1 << 40))
+        .select(
+            "row",
+            "topic",
+            "tokens",
+            "weight",
+            (F.col("chance") < F.col("weight")).alias("kept"),
+            F.ceil(F.col("times") - F.col("chance")).cast("long").alias("copies"),
+        )
     )
     # Equal rows of one source and language are decided alike; one decision each is enough.
-    decided = decided.groupBy("row").agg(*[F.max(c).alias(c) for c in ("topic", "tokens", "weight", "kept")])
+    decided = decided.groupBy("row").agg(*[F.max(c).alias(c) for c in ("topic", "tokens", "weight", "kept", "copies")])
     return documents.select(*names, row.alias("row")).join(decided, "row").drop("row")
