@@ -7,7 +7,7 @@ then taken as often as its cell's weight says, more than once in strong cells,
 or, for a sample without repeats, kept with a probability in proportion to it.
 
 Topics are clusters of the words that documents use.  Their centres are
-fitted on a bounded sample; every document is then assigned to one.
+fitted on all documents: tasks assign stored word profiles and add them up.
 """
 
 from __future__ import annotations
@@ -25,8 +25,12 @@ from wxlake.llm.words import ALPHANUMERIC, mix, pieces, split
 
 _LOG = logging.getLogger(__name__)
 
-#: Documents that topics are fitted on at most, and the length of their word profiles.
-TOPIC_SAMPLE, PROFILE = 4_000, 64
+#: The length of word profiles.
+PROFILE = 64
+#: Stored profiles and centres are whole numbers at these lengths: their sums and products are exact in any order.
+_PROFILE_LENGTH, _CENTRE_LENGTH = (1 << 15) - 1, 1 << 30
+#: Sums of profiles that tasks send to the driver at most in a round.
+MOST_SUMS = 100_000
 #: Cells (combinations of source, language and topic) that are fitted on the driver at most.
 MOST_CELLS = 2_000_000
 
@@ -40,45 +44,87 @@ def _profiles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.diff(words.first), scaled / np.maximum(np.linalg.norm(scaled, axis=1, keepdims=True), 1e-9)
 
 
-def _sample_profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for piece in pieces(batch, "text"):
-            _, profiles = _profiles(piece.column("text"))
-            yield pa.RecordBatch.from_pydict({"profile": [p.tobytes() for p in profiles]})
-
-
-def fit_topics(documents: DataFrame, topics: int) -> np.ndarray:
-    """Centres of ``topics`` clusters of word profiles, at most one for each sampled document."""
-    total = documents.count()
-    share = min(1.0, TOPIC_SAMPLE / max(1, total))
-    chosen = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30))
-    rows = documents.where(chosen & F.col("text").isNotNull()).select("text").mapInArrow(_sample_profiles, "profile binary")
-    # The share bounds the sample but for chance, and copies, which fall in together.
-    profiles = sorted({r["profile"] for r in rows.distinct().limit(2 * TOPIC_SAMPLE).collect()})
-    if not profiles:
+            tokens, profiles = _profiles(piece.column("text"))
+            stored = [p.tobytes() for p in np.rint(profiles * _PROFILE_LENGTH).astype(np.int16)]
+            yield pa.RecordBatch.from_arrays(
+                [piece.column("row"), piece.column("source"), piece.column("lang"), pa.array(tokens, pa.int64()), pa.array(stored, pa.binary())],
+                ["row", "source", "lang", "tokens", "profile"],
+            )
+
+
+def _numbers(profiles: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(profiles), np.int16).reshape(-1, PROFILE).astype(np.float64)
+
+
+def _least_alike(centres: np.ndarray):
+    """Finds each task's profile that is least like all ``centres``, the first in byte order of several."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = None
+        for batch in batches:
+            profiles = batch.column("profile").to_pylist()
+            if profiles:
+                alike = (_numbers(profiles) @ centres.T).max(1, initial=0)
+                least = alike.min()
+                found = least, min(profiles[k] for k in np.flatnonzero(alike == least))
+                best = min(best or found, found)
+        if best:
+            yield pa.RecordBatch.from_pydict({"alike": [float(best[0])], "profile": [best[1]]})
+
+    return run
+
+
+def _sums(centres: np.ndarray):
+    """Adds up each task's profiles by their nearest centre."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros_like(centres)
+        for batch in batches:
+            if batch.num_rows:
+                x = _numbers(batch.column("profile").to_pylist())
+                own = np.argmax(x @ centres.T, 1)
+                sums += (own == np.arange(len(centres))[:, None]).astype(np.float64) @ x
+        yield pa.RecordBatch.from_pydict({"sums": [sums.tobytes()]})
+
+    return run
+
+
+def fit_topics(described: DataFrame, topics: int) -> np.ndarray:
+    """Centres of ``topics`` clusters of all stored word profiles, at most one for each different profile.
+
+    k-means runs until the centres stand still.
+    """
+    profiles = described.where("tokens > 0").select("profile").coalesce(max(1, MOST_SUMS // topics))
+    chosen: list[bytes] = []
+    while len(chosen) < topics:  # each next centre is the profile least like the others
+        found = profiles.mapInArrow(_least_alike(_numbers(chosen)), "alike double, profile binary").collect()
+        least = min(((r["alike"], bytes(r["profile"])) for r in found), default=None)
+        if least is None or least[1] in chosen:
+            break
+        chosen.append(least[1])
+    if not chosen:
         return np.zeros((1, PROFILE))
-    x = np.stack([np.frombuffer(p, np.float64) for p in profiles])
-    centres = x[:1]
-    while len(centres) < min(topics, len(x)):  # each next centre is the profile least like the others
-        centres = np.concatenate([centres, x[[np.argmin((x @ centres.T).max(1))]]])
-    for _ in range(25):
-        own = np.argmax(x @ centres.T, 1)
-        sums = np.stack([x[own == k].sum(0) if (own == k).any() else centres[k] for k in range(len(centres))])
-        centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
-    return centres
-
-
-def _describe(centres):
+    centres, before = _numbers(chosen), -1.0
+    centres = np.rint(centres / np.linalg.norm(centres, axis=1, keepdims=True) * _CENTRE_LENGTH)
+    while True:
+        rows = profiles.mapInArrow(_sums(centres), "sums binary").collect()
+        sums = sum(np.frombuffer(r["sums"], np.float64).reshape(-1, PROFILE) for r in rows)
+        length = np.linalg.norm(sums, axis=1, keepdims=True)
+        # The summed lengths grow with every round that moves a centre.
+        if length.sum() <= before:
+            return centres
+        before = length.sum()
+        centres = np.where(length > 0, np.rint(sums / np.maximum(length, 1) * _CENTRE_LENGTH), centres)
+
+
+def _assign(centres: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = centres.value
         for batch in batches:
-            for piece in pieces(batch, "text"):
-                tokens, profiles = _profiles(piece.column("text"))
-                topic = pa.array(np.argmax(profiles @ own.T, 1), pa.int32())
-                yield pa.RecordBatch.from_arrays(
-                    [piece.column("row"), piece.column("source"), piece.column("lang"), topic, pa.array(tokens, pa.int64())],
-                    ["row", "source", "lang", "topic", "tokens"],
-                )
+            own = np.argmax(_numbers(batch.column("profile").to_pylist()) @ centres.T, 1)
+            yield batch.drop_columns(["profile"]).append_column("topic", pa.array(own, pa.int32()))
 
     return run
 
@@ -144,7 +190,6 @@ def mix_weights(
     strongest cell.  Both follow from a hash of the text, ``doc_id`` and the
     weight alone.  Documents without words are kept, once.
     """
-    context = documents.sparkSession.sparkContext
     added = {"topic", "tokens", "weight", "kept", "copies", "row"}
     columns = [c for c in documents.columns if c.lower() not in added]
     names = [F.col(f"`{c}`") for c in columns]
@@ -152,10 +197,9 @@ def mix_weights(
     rows = documents.select(
         row.alias("row"), F.col("source").cast("string"), F.col("lang").cast("string"), "text"
     )
-    centres = context.broadcast(fit_topics(documents, topics))
-    described = keep(
-        rows.mapInArrow(_describe(centres), "row long, source string, lang string, topic int, tokens long"), "topics"
-    )
+    kinds = "row long, source string, lang string, tokens long"
+    described = keep(rows.mapInArrow(_describe, f"{kinds}, profile binary"), "profiles")
+    described = keep(described.mapInArrow(_assign(fit_topics(described, topics)), f"{kinds}, topic int"), "topics")
     cells = keep(described.groupBy("source", "lang", "topic").agg(F.sum("tokens").alias("all_tokens")), "cells")
     if cells.count() > MOST_CELLS:
         raise ValueError(f"more than {MOST_CELLS} combinations of source, language and topic; group the sources")
