@@ -257,6 +257,15 @@ def test_lines_of_many_documents_count_against_a_host(spark):
     assert {r.doc_id for r in found.where("kept").collect()} == {i for i in range(40) if i % 2 == 0}
 
 
+def test_kept_texts_lose_their_hosts_common_lines(spark):
+    own = [" ".join(f"own{i}w{k}" for k in range(60)) for i in range(30)]
+    rows = [(i, f"\n \nAll rights reserved {i % 10}\n{text}\n\n{"end" * (i + 1)}", "h") for i, text in enumerate(own)]
+    frame = spark.createDataFrame([*rows, rows[0]], "doc_id long, text string, source string")
+    found = quality_rules.without_common_lines(frame, line_documents=20)
+    want = [(i, f"\n \n{text}\n\n{"end" * (i + 1)}", "h") for i, text in enumerate(own)]
+    assert Counter(map(tuple, found.collect())) == Counter([*want, want[0]])
+
+
 def test_quality_is_learnt_for_documents_held_out(spark):
     rng = random.Random(8)
     words = [f"{a}{b}" for a in "bdfgklmn" for b in ("a", "e", "ol", "un")]

@@ -3,7 +3,8 @@
 Menus, notices and other boilerplate stand in many documents of one host.
 Each document's lines are hashed in a normal form, the distinct texts of a
 host that have a line are counted, and lines above the limit don't count as
-the document's own.  A document that keeps too few of its words is rejected.
+the document's own.  A document that keeps too few of its words is rejected;
+the others can be had without those lines.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wxlake.llm.store import keep
@@ -80,6 +81,7 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [
                     piece.column("doc_id"),
                     piece.column("host"),
+                    piece.column("row_key"),
                     pa.array(np.diff(words.first), pa.int64()),
                     pa.array(_per_text(length, words.text, n)),
                     pa.array(_per_text(in_words, words.text, n)),
@@ -99,10 +101,14 @@ def _sum_per_text(values: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 _COLUMNS = [
-    "doc_id", "host", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "text_key", "lines", "line_words",
+    "doc_id", "host", "row_key", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "text_key", "lines", "line_words",
 ]
 
 
+def _row_key(host_col: str) -> Column:
+    return F.xxhash64("doc_id", F.col(host_col).cast("string"), "text")
+
+
 def apply_rules(
     documents: DataFrame,
     *,
@@ -125,13 +131,16 @@ def apply_rules(
     its host have it and these are more than ``line_share`` of the host's
     texts; exact copies count once.  Other documents are ``kept`` if at least
     ``least_kept_percent`` of their words stand in other lines; ``n_own_words``
-    has their number.
+    has their number.  ``common_lines`` numbers the boilerplate among the
+    text's lines that have words, from 0; ``row_key`` is a hash of the row.
     """
-    docs = documents.select("doc_id", F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"), "text")
+    docs = documents.select(
+        "doc_id", F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"), _row_key(host_col).alias("row_key"), "text"
+    )
     kind = docs.schema["doc_id"].dataType.simpleString()
     measured = docs.mapInArrow(
         _measure,
-        f"doc_id {kind}, host string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
+        f"doc_id {kind}, host string, row_key long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
         "n_repeat_words long, text_key long, lines array<long>, line_words array<long>",
     )
     measured = measured.withColumn("row", F.monotonically_increasing_id())
@@ -148,11 +157,11 @@ def apply_rules(
         .select("host", "line")
     )
     lost = (
-        measured.select("row", "host", F.explode(F.arrays_zip("lines", "line_words")).alias("l"))
-        .select("row", "host", F.col("l.lines").alias("line"), F.col("l.line_words").alias("words"))
+        measured.select("row", "host", F.posexplode(F.arrays_zip("lines", "line_words")).alias("number", "l"))
+        .select("row", "host", "number", F.col("l.lines").alias("line"), F.col("l.line_words").alias("words"))
         .join(common, ["host", "line"])
         .groupBy("row")
-        .agg(F.sum("words").alias("lost"))
+        .agg(F.sum("words").alias("lost"), F.sort_array(F.collect_list("number")).alias("numbers"))
     )
     failed = (F.col("n_words") < least_words) | (
         100 * F.col("n_repeat_words") > most_repeated_percent * F.col("n_words")
@@ -168,4 +177,30 @@ def apply_rules(
         failed.alias("base_failed"),
         (~failed & (100 * own >= least_kept_percent * F.col("n_words"))).alias("kept"),
         own.alias("n_own_words"),
+        F.coalesce("numbers", F.array().cast("array<int>")).alias("common_lines"),
+        "row_key",
     )
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for piece in pieces(batch, "text"):
+            texts = []
+            for text, common in zip(piece.column("text").to_pylist(), piece.column("common_lines_").to_pylist()):
+                if common:
+                    lines = text.split("\n")
+                    full = [k for k, line in enumerate(lines) if line.strip(" \t\v\f\r")]
+                    cut = {full[number] for number in common}
+                    text = "\n".join(line for k, line in enumerate(lines) if k not in cut)
+                texts.append(text)
+            at = piece.schema.get_field_index("text")
+            yield piece.set_column(at, piece.schema.field(at), pa.array(texts, piece.schema.field(at).type))
+
+
+def without_common_lines(documents: DataFrame, *, host_col: str = "source", **limits: float) -> DataFrame:
+    """The documents that ``apply_rules`` keeps, their texts without the host's boilerplate lines."""
+    found = apply_rules(documents, host_col=host_col, **limits).where("kept")
+    # Equal rows have equal verdicts; one of each is enough.
+    found = found.select(F.col("row_key").alias("row_key_"), F.col("common_lines").alias("common_lines_")).dropDuplicates(["row_key_"])
+    rows = documents.withColumn("row_key_", _row_key(host_col)).join(found, "row_key_")
+    return rows.mapInArrow(_cut, rows.schema).select(*[F.col(f"`{c}`") for c in documents.columns])

@@ -56,7 +56,7 @@ def token_files(spark: SparkSession, folder: str, tokenizer: str | None = None)
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's measures and whether the quality and boilerplate rules keep it."""
-    return rules.apply_rules(read_table(spark, folder, "documents"))
+    return rules.apply_rules(read_table(spark, folder, "documents")).drop("common_lines", "row_key")
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
