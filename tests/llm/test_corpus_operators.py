@@ -266,6 +266,12 @@ def test_kept_texts_lose_their_hosts_common_lines(spark):
     assert Counter(map(tuple, found.collect())) == Counter([*want, want[0]])
 
 
+def test_lines_are_common_on_a_host_of_any_size(spark):
+    rows = [(i, f"own{'x' * (i % 60)} {chr(97 + i // 60) * 3}" + "\nA notice in few texts" * (i < 25), "h") for i in range(1500)]
+    found = quality_rules.apply_rules(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {r.doc_id for r in found.where("n_own_words < n_words").collect()} == set(range(25))
+
+
 def test_quality_is_learnt_for_documents_held_out(spark):
     rng = random.Random(8)
     words = [f"{a}{b}" for a in "bdfgklmn" for b in ("a", "e", "ol", "un")]

@@ -116,7 +116,6 @@ def apply_rules(
     least_words: int = 50,
     most_repeated_percent: int = 50,
     line_documents: int = 20,
-    line_share: float = 0.02,
     least_kept_percent: int = 50,
 ) -> DataFrame:
     """Measure every document and say whether it is kept.
@@ -128,8 +127,7 @@ def apply_rules(
     three-word windows that occur twice or more.
 
     A line is boilerplate if more than ``line_documents`` different texts of
-    its host have it and these are more than ``line_share`` of the host's
-    texts; exact copies count once.  Other documents are ``kept`` if at least
+    its host have it, however many texts the host has; exact copies count once.  Other documents are ``kept`` if at least
     ``least_kept_percent`` of their words stand in other lines; ``n_own_words``
     has their number.  ``common_lines`` numbers the boilerplate among the
     text's lines that have words, from 0; ``row_key`` is a hash of the row.
@@ -146,14 +144,11 @@ def apply_rules(
     measured = measured.withColumn("row", F.monotonically_increasing_id())
     measured = keep(measured, "line-hashes")
     texts = measured.groupBy("host", "text_key").agg(F.first("lines").alias("lines"))
-    hosts = texts.groupBy("host").agg(F.count(F.lit(1)).alias("texts"))
     common = (
         texts.select("host", F.explode(F.array_distinct("lines")).alias("line"))
         .groupBy("host", "line")
         .agg(F.count(F.lit(1)).alias("documents"))
         .where(F.col("documents") > line_documents)
-        .join(hosts, "host")
-        .where(F.col("documents") > line_share * F.col("texts"))
         .select("host", "line")
     )
     lost = (
