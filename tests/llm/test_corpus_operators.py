@@ -292,9 +292,9 @@ def test_raking_meets_all_marginals():
         assert np.allclose(np.bincount(group, weights * tokens) / 100, target, atol=1e-6)
 
 
-def test_a_topic_of_few_documents_gets_its_own_centre(spark):
+def test_a_topic_of_one_document_gets_its_own_centre(spark):
     common, rare = [" ".join(f"{kind}{k}" for k in range(12)) for kind in ("sea", "rock")]
-    rows = [(i, f"{common} {i % 50}", "en", "s") for i in range(20_000)] + [(-i, f"{rare} {i}", "en", "s") for i in (1, 2)]
+    rows = [(i, f"{common} {i % 50}", "en", "s") for i in range(20_000)] + [(-1, f"{rare} 1", "en", "s")]
     found = mixing.mix_weights(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), topics=2)
     topics = {(r.doc_id < 0, r.topic) for r in found.select("doc_id", "topic").distinct().collect()}
     assert len(topics) == 2 and len({topic for _, topic in topics}) == 2
