@@ -7,9 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxlake.llm import decontaminate, html_text, mixing, ngram_join, quality_classifier, substring_dedup, warc
+from wxlake.llm import byte_bpe, decontaminate, html_text, mixing, ngram_join, quality_classifier, substring_dedup, warc
 from wxlake.llm import quality_rules as rules
 from wxlake.llm import token_files as tokens
+from wxlake.llm.store import keep
 from wxlake.sources.tables import read_table
 
 
@@ -84,3 +85,16 @@ def mixture(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents")
     weighted = mixing.mix_weights(documents)
     return weighted.select("doc_id", "source", "lang", "topic", "tokens", "weight", "kept")
+
+
+def byte_bpe_round_trip(spark: SparkSession, folder: str, ranks: str | None = None) -> DataFrame:
+    """Checksums of every document's token ids, and of the bytes that the stored ids decode to."""
+    ranks = ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    encoded = keep(byte_bpe.encode_texts(read_table(spark, folder, "documents"), ranks), "token-ids")
+    listed = F.replace(F.col("ids").cast("string"), F.lit(","))  # [1 2 3]
+    return byte_bpe.decode_ids(encoded, ranks).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.substring(listed, F.lit(2), F.length(listed) - 2), 256).alias("ids_sha256"),
+        F.sha2("data", 256).alias("decoded_sha256"),
+    )
