@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxlake.llm import byte_bpe, decontaminate, html_text, mixing, ngram_join, quality_classifier, substring_dedup, warc
+from wxlake.llm import byte_bpe, decontaminate, html_text, mixing, ngram_join, phrases
+from wxlake.llm import quality_classifier, substring_dedup, warc
 from wxlake.llm import quality_rules as rules
 from wxlake.llm import token_files as tokens
 from wxlake.llm.store import keep
@@ -98,3 +99,8 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str, ranks: str | None = No
         F.sha2(F.substring(listed, F.lit(2), F.length(listed) - 2), 256).alias("ids_sha256"),
         F.sha2("data", 256).alias("decoded_sha256"),
     )
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.mine_phrases(read_table(spark, folder, "documents"), longest=4, least=30, covered=80, top=2000)

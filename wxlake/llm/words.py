@@ -17,11 +17,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text hashed at once.
-SECTION = 1 << 21
+SECTION = 1 << 18
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
-_powers = np.ones(1, np.uint64), np.ones(1, np.uint64)
 
 
 def byte_table(separators: str | bytes) -> np.ndarray:
@@ -50,16 +49,13 @@ def mix(x: np.ndarray) -> np.ndarray:
 _BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_MULTIPLIER))
 
 
-def _power_tables(length: int) -> tuple[np.ndarray, np.ndarray]:
-    global _powers
-    if len(_powers[0]) < length:
-        tables = []
-        for base in (_MULTIPLIER, _INVERSE):
-            table = np.full(length, base, np.uint64)
-            table[0] = 1
-            tables.append(np.multiply.accumulate(table))
-        _powers = tables[0], tables[1]
-    return _powers
+def _powers(base: int) -> np.ndarray:
+    table = np.full(SECTION + 1, base, np.uint64)
+    table[0] = 1
+    return np.multiply.accumulate(table)
+
+
+_POWER, _INVERSE_POWER = _powers(_MULTIPLIER), _powers(_INVERSE)
 
 
 @dataclass
@@ -79,20 +75,22 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word's bytes."""
-        out = np.empty(len(self.start), np.uint64)
-        at = 0
+        out = np.zeros(len(self.start), np.uint64)
+        at, base = 0, int(self.start[0]) if len(out) else 0
         while at < len(out):
-            base = self.start[at]
-            to = max(at + 1, int(np.searchsorted(self.end, base + SECTION, "right")))
-            size = int(self.end[to - 1] - base)
-            power, inverse = _power_tables(max(size, SECTION) + 1)
-            sums = np.zeros(size + 1, np.uint64)
-            codes = _BYTE_CODES[self.data[base : base + size]]
-            codes *= power[:size]
+            to = int(np.searchsorted(self.start, base + SECTION))
+            codes = _BYTE_CODES[self.data[base : base + SECTION]]
+            codes *= _POWER[: len(codes)]
+            sums = np.zeros(len(codes) + 1, np.uint64)
             np.cumsum(codes, out=sums[1:])
-            start, end = self.start[at:to] - base, self.end[at:to] - base
-            out[at:to] = (sums[end] - sums[start]) * inverse[start]
-            at = to
+            start, end = np.maximum(self.start[at:to], base) - base, np.minimum(self.end[at:to] - base, SECTION)
+            part = (sums[end] - sums[start]) * _INVERSE_POWER[start]
+            if self.start[at] < base:  # this word began in an earlier section
+                part[:1] *= np.uint64(pow(_MULTIPLIER, int(base - self.start[at]), 1 << 64))
+            out[at:to] += part
+            runs_on = self.end[to - 1] > base + SECTION
+            at = to - int(runs_on)
+            base = base + SECTION if runs_on or at == len(out) else int(self.start[at])
         return mix(out)
 
 
