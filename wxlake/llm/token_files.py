@@ -31,13 +31,13 @@ from wxlake.config import fresh_dir
 from wxlake.llm.files import store, write_file
 from wxlake.llm.store import keep, shares
 from wxlake.llm.wavelet import WaveletMatrix
-from wxlake.llm.words import pieces, split
+from wxlake.llm.words import give_back, pieces, split
 
 MAGIC = b"TOKWAVE1"
 #: Megabytes of text per partition, and ids per file.
-PARTITION_MB, FILE_TOKENS = 64, 1 << 25
-#: Encoded stretches of text that a worker remembers.
-REMEMBERED = 3_000_000
+PARTITION_MB, FILE_TOKENS = 64, 1 << 23
+#: Encoded stretches of text, and ids of them, that a task remembers: about 30 MB.
+REMEMBERED, REMEMBERED_IDS = 1 << 19, 1 << 22
 
 #: Bytes after a space at which a text may be cut: no white space, and no first byte of any.
 _CUT_BEFORE = np.ones(256, bool)
@@ -58,7 +58,7 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self._forget()
+        self.forget()
 
     @classmethod
     def of(cls, path: str) -> Encoder:
@@ -68,7 +68,8 @@ class Encoder:
             cls._own[path] = cls(path)
         return cls._own[path]
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Drop everything remembered; a worker outlives its tasks."""
         self.known = np.empty(0, np.uint64)
         self.start = np.empty(0, np.int64)
         self.count = np.empty(0, np.int64)
@@ -99,8 +100,8 @@ class Encoder:
         new = np.append(self.known, np.uint64(0))[place] != different
         new |= place == len(self.known)
         if new.any():
-            if len(self.known) + int(new.sum()) > REMEMBERED:
-                self._forget()
+            if len(self.known) + int(new.sum()) > REMEMBERED or len(self.ids) > REMEMBERED_IDS:
+                self.forget()
                 new[:] = True
             at, raw = where[new], data.tobytes()
             self._learn(
@@ -172,6 +173,8 @@ def _write(folder: str, tokenizer: str, end: int):
                     yield flush()
         if docs:
             yield flush()
+        encoder.forget()
+        give_back()
 
     return run
 
@@ -212,6 +215,7 @@ def _read(folder: str):
                     ],
                     ["doc_id", "start", "n_tokens", "ids_crc32"],
                 )
+                give_back()
 
     return run
 
