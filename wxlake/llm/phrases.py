@@ -29,8 +29,8 @@ from wxlake.llm.words import byte_table, give_back, mix, pieces, split
 
 #: Suffixes whose subtree is built in one task.
 LEAVES = 1 << 22
-#: Bytes of text that are read at once, and words whose suffixes are packed together.
-PART, PACKED = 1 << 21, 1 << 18
+#: Bytes of text that are read at once, and suffixes that are packed together.
+PART, PACKED = 1 << 21, 1 << 21
 #: Groups that each task deals suffixes to; with more, suffixes are dealt in two steps.
 DEALT = 1024
 #: log2 of the bits that tell frequent words from rare ones.
@@ -142,127 +142,127 @@ def _count_prefixes(frequent: np.ndarray, heavy: np.ndarray, longest: int, least
     return run
 
 
-LEAF = "block int, groups binary, counts binary, words binary, suffixes binary, uses binary"
-LEAF_ARROW = pa.schema([("block", pa.int32()), *((n, pa.binary()) for n in ("groups", "counts", "words", "suffixes", "uses"))])
+RECORD = "block int, groups binary, counts binary, words binary, suffixes binary, uses binary"
+RECORD_ARROW = pa.schema([("block", pa.int32()), *((n, pa.binary()) for n in ("groups", "counts", "words", "suffixes", "uses"))])
+#: Suffixes with their groups and uses; a suffix is a row of four numbers into ``words``, 0 where it has ended.
+Leaves = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
-def _record(block: int, group: np.ndarray, suffixes: np.ndarray, uses: np.ndarray, words: np.ndarray) -> tuple:
-    """Suffixes, each a row of numbers into ``words``, as one record; number 0 stands for no word."""
-    used, local = np.unique(np.append(suffixes.ravel(), 0), return_inverse=True)
-    groups, counts = np.unique(group, return_counts=True)
-    packed = groups.astype(np.int32), counts.astype(np.uint32), words[used], local[:-1].astype(np.uint16), uses.astype(np.uint32)
-    return block, *(part.tobytes() for part in packed)
+def _merge(leaves: list[Leaves]) -> Leaves:
+    """Several sets of leaves with one table of words."""
+    groups, suffixes, uses, tables = zip(*leaves)
+    words = np.unique(np.concatenate(tables))
+    suffixes = [np.searchsorted(words, table).astype(np.uint32)[local] for table, local in zip(tables, suffixes)]
+    return np.concatenate(groups), np.concatenate(suffixes), np.concatenate(uses), words
+
+
+def _sort(leaves: Leaves, *before: np.ndarray) -> Leaves:
+    """Leaves in the order of ``before``, their groups and their words, equal ones added up."""
+    group, suffixes, uses, words = leaves
+    pairs = suffixes.astype(np.uint64)
+    pairs = pairs[:, ::2] << np.uint64(32) | pairs[:, 1::2]
+    order = np.lexsort((pairs[:, 1], pairs[:, 0], group, *before))
+    group, pairs = group[order], pairs[order]
+    at = np.flatnonzero(np.concatenate([[True], (group[1:] != group[:-1]) | (pairs[1:] != pairs[:-1]).any(1)]))
+    return group[at], suffixes[order[at]], np.add.reduceat(uses[order], at), words
+
+
+def _records(leaves: Leaves, blocks: int) -> pa.RecordBatch:
+    """Leaves packed for the shuffle: one record for every block of groups, or more if it has very many words."""
 
+    def record(a: int, b: int) -> Iterator[tuple]:
+        used, local = np.unique(np.append(suffixes[a:b].T.ravel(), 0), return_inverse=True)
+        if len(used) > 1 << 16:
+            yield from record(a, (a + b) // 2)
+            yield from record((a + b) // 2, b)
+            return
+        groups, counts = np.unique(group[a:b], return_counts=True)
+        columns = pa.compress(local[:-1].astype(np.uint16).tobytes(), "zstd", asbytes=True)
+        packed = groups.astype(np.int32), counts.astype(np.uint32), words[used]
+        yield int(group[a] % blocks), *(x.tobytes() for x in packed), columns, uses[a:b].astype(np.uint32).tobytes()
+
+    group, suffixes, uses, words = _sort(leaves, leaves[0] % blocks)
+    edges = np.flatnonzero(np.diff(group % blocks, prepend=-1, append=-1)).tolist()
+    columns = list(zip(*(r for a, b in zip(edges[:-1], edges[1:]) for r in record(a, b))))
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, RECORD_ARROW)], schema=RECORD_ARROW)
 
-def _pack(group: np.ndarray, suffixes: np.ndarray, uses: np.ndarray, words: np.ndarray, blocks: int) -> Iterator[tuple]:
-    """One record for every block of groups."""
-    order = np.lexsort((group, group % blocks))
-    group, suffixes, uses = group[order], suffixes[order], uses[order]
-    edges = np.flatnonzero(np.diff(group % blocks, prepend=-1, append=-1))
-    for a, b in zip(edges[:-1], edges[1:]):
-        yield _record(int(group[a] % blocks), group[a:b], suffixes[a:b], uses[a:b], words)
 
+def _unpack(record: dict) -> Leaves:
+    counts = np.frombuffer(record["counts"], np.uint32)
+    size = int(counts.sum())
+    columns = pa.decompress(record["suffixes"], 8 * size, "zstd", asbytes=True)
+    group = np.repeat(np.frombuffer(record["groups"], np.int32), counts)
+    suffixes = np.frombuffer(columns, np.uint16).reshape(4, size).T
+    return group, suffixes, np.frombuffer(record["uses"], np.uint32), np.frombuffer(record["words"], np.uint64)
 
-def _records(records: Iterator[tuple]) -> pa.RecordBatch:
-    columns = list(zip(*records)) or [[]] * len(LEAF_ARROW)
-    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, LEAF_ARROW)], schema=LEAF_ARROW)
+
+def _gather(leaves: Iterator[Leaves], blocks: int) -> Iterator[pa.RecordBatch]:
+    """Records of many leaves at a time, so that they share their words and repeats are added up."""
+    held, size = [], 0
+    for more in leaves:
+        held.append(more)
+        size += len(more[0])
+        if size >= PACKED:
+            yield _records(_merge(held), blocks)
+            held, size = [], 0
+    if size:
+        yield _records(_merge(held), blocks)
+    give_back()
 
 
 def _deal(frequent: np.ndarray, heavy: list[np.ndarray], groups: list[int], longest: int, blocks: int):
-    """Each part's different suffixes, dealt to the groups of their prefixes."""
-    first = np.cumsum([0, *groups])
-
-    def packed(part: _Part, reach: np.ndarray, prefixes: list[np.ndarray], a: int, b: int) -> Iterator[tuple]:
-        words, local = np.unique(part.hashes[a : b + longest - 1], return_inverse=True)
-        if len(words) >= 1 << 16:
-            middle = (a + b) // 2
-            yield from packed(part, reach, prefixes, a, middle)
-            yield from packed(part, reach, prefixes, middle, b)
-            return
-        at = np.flatnonzero(reach[a:b] > 1)
-        local = np.append(local + 1, np.zeros(longest, np.int64)).astype(np.uint16)
-        suffix = np.zeros((len(at), 4), np.uint16)
+    """The suffixes of all texts, dealt to the groups of their prefixes."""
+    first, groups = np.cumsum([0, *groups]), np.array(groups)
+
+    def suffixes(part: _Part) -> Leaves:
+        reach = part.reach(frequent, longest)
+        prefixes = _prefixes(part, reach, longest)
+        at = np.flatnonzero(reach > 1)
+        words, local = np.unique(np.append(part.hashes[reach > 0], np.uint64(0)), return_inverse=True)
+        numbers = np.zeros(len(reach) + longest, np.uint32)
+        numbers[: len(reach)][reach > 0] = local[:-1]
+        suffix = np.zeros((len(at), 4), np.uint32)
         for size in range(longest):
-            suffix[:, 3 - size] = local[at + size] * (reach[a + at] > size)
-        suffix, where, uses = np.unique(suffix.view(np.uint64)[:, 0], return_index=True, return_counts=True)
-        at = a + at[where]
-        size = np.ones(len(at), np.int64)
-        prefix = part.hashes[at]
+            suffix[:, size] = numbers[at + size] * (reach[at] > size)
+        size, prefix = np.ones(len(at), np.int64), part.hashes[at]
         for length in range(1, longest):
-            extend = (size == length) & (reach[at] > length) & _among(prefix, heavy[length - 1])
+            # All suffixes below a heavy prefix leave its group, also one that ends with it.
+            extend = (size == length) & (reach[at] >= length) & _among(prefix, heavy[length - 1])
             size += extend
-            prefix = np.where(extend, prefixes[length][at], prefix)
-        group = first[size - 1] + (prefix >> np.uint64(8)).astype(np.int64) % np.array(groups)[size - 1]
-        yield from _pack(group, suffix.view(np.uint16).reshape(-1, 4), uses, np.concatenate([[np.uint64(0)], words]), blocks)
+            prefix = np.where(extend & (reach[at] > length), prefixes[length][at], prefix)
+        group = first[size - 1] + (prefix >> np.uint64(8)).astype(np.int64) % groups[size - 1]
+        return group.astype(np.int32), suffix, np.ones(len(at), np.uint32), words
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, _ in _parts(batches):
-            reach = part.reach(frequent, longest)
-            prefixes = _prefixes(part, reach, longest)
-            for a in range(0, len(reach), PACKED):
-                yield _records(packed(part, reach, prefixes, a, min(a + PACKED, len(reach))))
+        yield from _gather((suffixes(part) for part, _ in _parts(batches)), blocks)
 
     return run
 
 
-def _unpack(records: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The groups, suffixes, uses and words of many records."""
-
-    def read(name: str, kind: type) -> list[np.ndarray]:
-        return [np.frombuffer(record[name], kind) for record in records]
-
-    tables = read("words", np.uint64)
-    words = np.unique(np.concatenate(tables))
-    suffixes = [np.searchsorted(words, table).astype(np.uint32)[local] for table, local in zip(tables, read("suffixes", np.uint16))]
-    group = np.repeat(np.concatenate(read("groups", np.int32)), np.concatenate(read("counts", np.uint32)))
-    return group, np.concatenate(suffixes).reshape(-1, 4), np.concatenate(read("uses", np.uint32)), words
-
-
 def _deal_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Records for a block of groups, gathered and packed anew for single groups."""
-
-    def packed(records: list[dict]) -> Iterator[tuple]:
-        group, suffixes, uses, words = _unpack(records)
-        order = np.argsort(group, kind="stable")
-        group, suffixes, uses = group[order], suffixes[order], uses[order]
-        edges = np.flatnonzero(np.diff(group, prepend=-1, append=-1))
-        for start, end in zip(edges[:-1], edges[1:]):
-            for a in range(start, end, 1 << 13):  # few enough for 16-bit numbers
-                b = min(a + (1 << 13), end)
-                yield _record(int(group[a]), group[a:b], suffixes[a:b], uses[a:b], words)
-
-    held, size = [], 0
-    for batch in batches:
-        for record in batch.to_pylist():
-            held.append(record)
-            size += len(record["uses"]) // 4
-            if size >= LEAVES // 4:
-                yield _records(packed(held))
-                held, size = [], 0
-    if held:
-        yield _records(packed(held))
+    """Records for blocks of groups, packed anew for single groups."""
+    yield from _gather((_unpack(record) for batch in batches for record in batch.to_pylist()), (1 << 31) - 1)
 
 
-def _subtree(longest: int, least: int, whole: int):
+def _subtree(groups: list[int], longest: int, least: int):
     """The nodes of one group's subtree, two words deep and more, with their leaf totals.
 
-    In groups from number ``whole`` on, a prefix of several words was extended, so the
-    nodes above it are in several groups; they are returned however few leaves they have.
+    Nodes above the group's prefixes have leaves in other groups too; they are
+    returned however few they have here.
     """
+    first = np.cumsum(groups)
 
     def run(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        _, leaves, uses, words = _unpack(table.to_pylist())
-        leaves, uses = leaves[:, ::-1], uses.astype(np.int64)
-        order = np.lexsort((leaves[:, 3], leaves[:, 2], leaves[:, 1], leaves[:, 0]))
-        leaves, uses = leaves[order], uses[order]
-        change = leaves[:, 0] != np.roll(leaves[:, 0], 1)
-        change[:1] = True
+        prefix = 1 + int(np.searchsorted(first, key[0].as_py(), "right"))
+        _, leaves, uses, words = _sort(_merge([_unpack(record) for record in table.to_pylist()]))
+        uses = uses.astype(np.int64)
+        change = np.concatenate([[True], leaves[1:, 0] != leaves[:-1, 0]])
         keys, totals = [], []
         for size in range(2, longest + 1):
             change[1:] |= leaves[1:, size - 1] != leaves[:-1, size - 1]
             at = np.flatnonzero(change)
             total = np.add.reduceat(uses, at)
-            kept = (leaves[at, size - 1] > 0) & ((total >= least) | (key[0].as_py() >= whole and size < longest))
+            kept = (leaves[at, size - 1] > 0) & ((total >= least) | (size < prefix))
             keys.append(_binary(words[leaves[at[kept], :size]]))
             totals.append(total[kept])
         give_back()
@@ -304,10 +304,10 @@ def count_phrases(texts: DataFrame, words: DataFrame, *, longest: int, least: in
 
     count = sum(groups)
     blocks = count if count <= DEALT else int(count**0.5) + 1
-    dealt = texts.mapInArrow(_deal(frequent, heavy, groups, longest, blocks), LEAF)
+    dealt = texts.mapInArrow(_deal(frequent, heavy, groups, longest, blocks), RECORD)
     if blocks < count:
-        dealt = dealt.repartition(blocks, "block").mapInArrow(_deal_again, LEAF)
-    nodes = dealt.groupBy("block").applyInArrow(_subtree(longest, least, groups[0]), "phrase binary, uses long")
+        dealt = dealt.repartition(blocks, "block").mapInArrow(_deal_again, RECORD)
+    nodes = dealt.groupBy("block").applyInArrow(_subtree(groups, longest, least), "phrase binary, uses long")
     return nodes.groupBy("phrase").agg(F.sum("uses").alias("uses")).where(F.col("uses") >= least)
 
 
