@@ -36,8 +36,8 @@ from wxlake.llm.words import give_back, pieces, split
 MAGIC = b"TOKWAVE1"
 #: Megabytes of text per partition, and ids per file.
 PARTITION_MB, FILE_TOKENS = 64, 1 << 23
-#: Encoded stretches of text, and ids of them, that a task remembers: about 30 MB.
-REMEMBERED, REMEMBERED_IDS = 1 << 19, 1 << 22
+#: Encoded stretches of text, and ids of them, that a task remembers: about 50 MB.
+REMEMBERED, REMEMBERED_IDS = 1 << 20, 1 << 22
 
 #: Bytes after a space at which a text may be cut: no white space, and no first byte of any.
 _CUT_BEFORE = np.ones(256, bool)
