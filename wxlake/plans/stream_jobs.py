@@ -23,7 +23,7 @@ from wxlake.sources.tables import read_table, table_path
 from wxlake.sources.topic import read_topic_stream
 from wxlake.streaming import backfill as bf
 from wxlake.streaming import fan_out as fo
-from wxlake.streaming import ingest, state, views
+from wxlake.streaming import ingest, live, state, views
 from wxlake.streaming.runner import input_rows, with_retry
 
 log = logging.getLogger(__name__)
@@ -173,6 +173,28 @@ def arrived_sinks(spark: SparkSession, root: str) -> list:
         return []
 
 
+def run_live_consumers(
+    spark: SparkSession, folder: str, topic: str = TOPIC, instalments: int = 2, patience: float = 600
+) -> DataFrame:
+    """Publish stored responses while the lake ingest and the sink delivery are running.
+
+    Both consumers start before anything is published and run until they are
+    stopped.  Responses are published in ``instalments``; each follows once
+    the one before has arrived everywhere.  Returns the readings that the lake, the
+    index and the list hold afterwards.
+    """
+    use_utc(spark)
+    work = fresh_dir(spark, "live")
+    responses = read_table(spark, folder, "api_responses")
+    share = F.pmod(F.xxhash64("response_id"), F.lit(instalments))
+    parts = [responses.where(share == number) for number in range(instalments)]
+    live.publish_to_consumers(
+        spark, parts, work, topic=topic, patience=patience,
+        after_publish=lambda: log.info("sinks after publish: %s", arrived_sinks(spark, f"{work}/sinks")),
+    )
+    return live.read_destinations(spark, work)
+
+
 def fetch_responses(
     spark: SparkSession,
     folder: str,

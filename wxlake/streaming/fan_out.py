@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wxlake.functions.jsonvalues import parse_json_value
 from wxlake.functions.observation import value_text
@@ -44,7 +44,7 @@ def documents(records: DataFrame) -> DataFrame:
     return arrays.unionByName(single).unionByName(failed)
 
 
-def fan_out(
+def delivery_writer(
     records: DataFrame,
     root: str,
     checkpoint: str,
@@ -54,11 +54,9 @@ def fan_out(
     console_rows: int = 20,
     index_client=None,
     list_client=None,
-    every: str = "5 seconds",
-    duration: float | None = None,
     has_copies: bool = True,
-) -> StreamingQuery:
-    """Deliver every record to the three sinks, one micro-batch at a time."""
+) -> DataStreamWriter:
+    """The stream that delivers every record to the three sinks, not yet started."""
     spark = records.sparkSession
     sinks.register_sink(spark, root, "index", index, f"{root}/index/{index}")
     sinks.register_sink(spark, root, "list", list_key, f"{root}/list/{list_key}")
@@ -78,9 +76,21 @@ def fan_out(
         finally:
             docs.unpersist()
 
-    writer = (
+    return (
         distinct_stream_records(records, has_copies)
         .writeStream.foreachBatch(deliver)
         .option("checkpointLocation", checkpoint)
     )
-    return run(writer, every, duration)
+
+
+def fan_out(
+    records: DataFrame,
+    root: str,
+    checkpoint: str,
+    *,
+    every: str = "5 seconds",
+    duration: float | None = None,
+    **sinks_and_clients,
+) -> StreamingQuery:
+    """Deliver every record to the three sinks, one micro-batch at a time (:func:`delivery_writer`)."""
+    return run(delivery_writer(records, root, checkpoint, **sinks_and_clients), every, duration)
