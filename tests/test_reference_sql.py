@@ -18,6 +18,7 @@ CASES = [
     (lake_jobs.dedupe_readings, lake_jobs.DEDUPE_READINGS_SQL),
     (lake_jobs.duplicate_reading_report, lake_jobs.DUPLICATE_READING_REPORT_SQL),
     (lake_jobs.dashboard_temperature_humidity, lake_jobs.DASHBOARD_TEMPERATURE_HUMIDITY_SQL),
+    (warehouse_jobs.reorganize_fact_table, warehouse_jobs.REORGANIZE_FACT_TABLE_SQL),
     (warehouse_jobs.check_fact_references, warehouse_jobs.CHECK_FACT_REFERENCES_SQL),
     (warehouse_jobs.build_location_dimension, warehouse_jobs.BUILD_LOCATION_DIMENSION_SQL),
     (warehouse_jobs.upsert_location_dimension, warehouse_jobs.UPSERT_LOCATION_DIMENSION_SQL),

@@ -336,19 +336,47 @@ def check_unique(tables: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def check_references(fact: DataFrame, dim_location: DataFrame) -> DataFrame:
-    """Facts whose location is missing or whose time_id is no real hour."""
+def with_problems(fact: DataFrame, dim_location: DataFrame) -> DataFrame:
+    """Facts with ``problems``: a missing location, a time_id that is no real hour, or none."""
     ids = dim_location.select(F.col("location_id").alias("_loc")).distinct()
-    j = fact.join(ids, fact["location_id"] == ids["_loc"], "left")
     problems = _reasons(
         [
             ("missing_location", F.col("_loc").isNull()),
             ("invalid_time", cal.time_id_hour(F.col("time_id")).isNull()),
         ]
     )
-    return j.select("measure_id", "location_id", "time_id", problems.alias("problems")).filter(
-        F.size("problems") > 0
-    )
+    return fact.join(ids, fact["location_id"] == ids["_loc"], "left").select(*fact.columns, problems.alias("problems"))
+
+
+def check_references(fact: DataFrame, dim_location: DataFrame) -> DataFrame:
+    """Facts whose location is missing or whose time_id is no real hour."""
+    found = with_problems(fact, dim_location).filter(F.size("problems") > 0)
+    return found.select("measure_id", "location_id", "time_id", "problems")
+
+
+def first_loads(fact: DataFrame) -> DataFrame:
+    """Facts without those that a later load of the same file brought again.
+
+    A file counts as loaded at the earliest ``loaded_at`` of its facts; facts
+    without a file name or load time are never repeats.
+    """
+    loads = fact.groupBy(F.col("source_file").alias("_file")).agg(F.min("loaded_at").alias("_first"))
+    loads = loads.where("_file is not null and _first is not null")
+    again = F.coalesce(F.col("loaded_at") > F.col("_first"), F.lit(False))
+    return fact.join(loads, fact["source_file"] == loads["_file"], "left").where(~again).select(*fact.columns)
+
+
+def tidy_facts(fact: DataFrame, dim_location: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Facts of first loads that resolve to an hour and a location, with their ``date``;
+    and all unresolved facts with their ``problems``.
+
+    Tidying the first result again changes nothing.
+    """
+    facts = fact.drop("date", "problems")
+    tagged = with_problems(facts, dim_location)
+    kept = first_loads(tagged).where(F.size("problems") == 0)
+    kept = kept.select(cal.time_id_date(F.col("time_id")).alias("date"), *facts.columns)
+    return kept, tagged.where(F.size("problems") > 0)
 
 
 # -------------------------------------------------------------- reports

@@ -242,6 +242,48 @@ def export_warehouse_tables(
     return wh.export_tables(spark, frames, target)
 
 
+def write_by_date_and_place(facts: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
+    """Write facts in a folder for each date, one location's facts side by side.
+
+    Files cover ranges of dates and places, so a small date has one file and a
+    large one is split by place; each file's row groups are sorted by place.
+    """
+    order = ["date", "location_id", "time_id"]
+    files = max(1, -(-facts.count() // rows_per_file))
+    ranged = facts.repartitionByRange(files, "date", "location_id").sortWithinPartitions(*order)
+    ranged.write.partitionBy("date").parquet(path)
+
+
+def reorganize_fact_table(spark: SparkSession, folder: str, schema: str | None = None) -> DataFrame:
+    """Store the warehouse's facts anew by date and place, each file's first load only.
+
+    Facts without a real hour or a known location go to the table
+    ``fact_quarantine`` with their problems.  Returns the new table,
+    ``fact_by_date``; both are in ``schema``, which must not hold them yet.
+    """
+    base = fresh_dir(spark, "tidy-warehouse")
+    schema = schema or _private_schema(spark, "tidy")[0]
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{schema}` LOCATION '{base}'")
+    kept, unresolved = ops.tidy_facts(_t(spark, folder, "dw_measurement"), _t(spark, folder, "dw_location"))
+    unresolved.write.parquet(f"{base}/quarantine")
+    spark.sql(f"CREATE TABLE `{schema}`.fact_quarantine USING parquet LOCATION '{base}/quarantine'")
+    write_by_date_and_place(kept.checkpoint(), f"{base}/facts")
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema.fields)
+    spark.sql(f"CREATE TABLE `{schema}`.fact_by_date ({fields}) USING parquet PARTITIONED BY (date) LOCATION '{base}/facts'")
+    spark.sql(f"MSCK REPAIR TABLE `{schema}`.fact_by_date")
+    return spark.table(f"{schema}.fact_by_date").select(*kept.columns)
+
+
+REORGANIZE_FACT_TABLE_SQL = """
+WITH loads AS (SELECT source_file, min(loaded_at) AS first FROM dw_measurement GROUP BY source_file)
+SELECT CAST(strptime(CAST(time_id AS VARCHAR), '%Y%m%d%H') AS DATE) AS date, f.*
+FROM dw_measurement f LEFT JOIN loads l ON f.source_file = l.source_file
+WHERE coalesce(f.loaded_at <= l.first, true)
+  AND location_id IN (SELECT location_id FROM dw_location)
+  AND strftime(try_strptime(CAST(time_id AS VARCHAR), '%Y%m%d%H'), '%Y%m%d%H') = CAST(time_id AS VARCHAR)
+"""
+
+
 # --------------------------------------------------------------- checks
 
 
