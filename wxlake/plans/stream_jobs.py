@@ -220,23 +220,52 @@ def fetch_responses(
     return spark.read.schema(api_source.RESPONSE_DDL).parquet(store)
 
 
+def _hourly_windows(
+    spark: SparkSession, folder: str, default_site: str | None, delay: str, max_per_trigger: int | None
+) -> DataFrame:
+    """All hourly windows of the drained topic, the last of them closed by a clock tick."""
+    site = resolve_default_site(records(spark, folder), default_site)
+    work = fresh_dir(spark, "hourly-means")
+
+    def consume() -> None:
+        clock = views.start_clock(spark, f"{work}/clock")
+        stream = _stream(spark, _topic(folder), max_per_trigger=max_per_trigger)
+        views.hourly_site_means(stream, site, f"{work}/out", f"{work}/checkpoint", clock=clock, delay=delay)
+
+    consume()
+    views.tick(spark, f"{work}/clock")
+    consume()
+    return spark.read.schema(views.HOURLY_MEANS).parquet(f"{work}/out")
+
+
 def stream_hourly_site_means(
-    spark: SparkSession, folder: str, default_site: str | None = None, delay: str = "2 hours"
+    spark: SparkSession,
+    folder: str,
+    default_site: str | None = None,
+    delay: str = "2 hours",
+    max_per_trigger: int | None = None,
 ) -> DataFrame:
     """Hourly mean temperature per site over event time with a watermark.
 
     After the topic is drained the job's own clock ticks to the end of time,
     which closes and emits every remaining window.
     """
-    site = resolve_default_site(records(spark, folder), default_site)
-    work = fresh_dir(spark, "hourly-means")
-    clock = views.start_clock(spark, f"{work}/clock")
-    out, ck = f"{work}/out", f"{work}/checkpoint"
-    stream = _stream(spark, _topic(folder))
-    views.hourly_site_means(stream, site, out, ck, clock=clock, delay=delay)
-    views.tick(spark, f"{work}/clock")
-    views.hourly_site_means(_stream(spark, _topic(folder)), site, out, ck, clock=views.start_clock(spark, f"{work}/clock"), delay=delay)
-    return spark.read.parquet(out)
+    return _hourly_windows(spark, folder, default_site, delay, max_per_trigger).drop("latest")
+
+
+def stream_window_flush(
+    spark: SparkSession,
+    folder: str,
+    default_site: str | None = None,
+    delay: str = "2 hours",
+    max_per_trigger: int | None = None,
+) -> DataFrame:
+    """The newest hourly windows, which stay open when the topic is drained until the clock ticks.
+
+    Fails if the tick leaves a window open.
+    """
+    windows = _hourly_windows(spark, folder, default_site, delay, max_per_trigger)
+    return views.last_windows(windows, delay).drop("latest")
 
 
 def stream_dedupe_readings(spark: SparkSession, folder: str, default_site: str | None = None) -> DataFrame:
