@@ -58,6 +58,10 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        # Every character of a byte-level token stands for one byte.
+        vocabulary = self.tokenizer.get_vocab()
+        self.bytes = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
+        self.bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         self.forget()
 
     @classmethod
@@ -75,10 +79,25 @@ class Encoder:
         self.count = np.empty(0, np.int64)
         self.ids = np.empty(0, np.uint32)
 
-    def _learn(self, hashes: np.ndarray, stretches: list[str]) -> None:
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(stretches, add_special_tokens=False)]
-        count = np.array([len(x) for x in found], np.int64)
-        ids = np.fromiter((i for x in found for i in x), np.uint32, int(count.sum()))
+    def _ids(self, stretches: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all stretches and the number of ids of each.
+
+        Stretches that start with a space are encoded many at a time, and told
+        apart again by the bytes that their tokens stand for.
+        """
+        edges = [i for i, stretch in enumerate(stretches) if i % 4096 == 0 or stretch[:1] != b" "]
+        joined = [b"".join(stretches[a:b]).decode() for a, b in zip(edges, [*edges[1:], len(stretches)])]
+        ids = [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)]
+        ids = np.concatenate(ids)
+        ends = np.cumsum(self.bytes[ids])
+        wanted = np.cumsum([len(stretch) for stretch in stretches])
+        last = np.searchsorted(ends, wanted)
+        if len(ids) and (last[-1] != len(ids) - 1 or (ends[last] != wanted).any()):
+            raise ValueError("the tokenizer's tokens do not spell the text: it is not byte-level")
+        return ids, np.diff(last, prepend=-1)
+
+    def _learn(self, hashes: np.ndarray, stretches: list[bytes]) -> None:
+        ids, count = self._ids(stretches)
         known = np.concatenate([self.known, hashes])
         order = np.argsort(known, kind="stable")
         self.start = np.concatenate([self.start, len(self.ids) + np.cumsum(count) - count])[order]
@@ -89,8 +108,10 @@ class Encoder:
         """The ids of all texts, ``end`` after each text, and the number of ids per text."""
         stretches = split(texts, np.ones(256, bool))
         data = stretches.data
-        cut = np.flatnonzero((data[:-1] == 0x20) & _CUT_BEFORE[data[1:]]) if len(data) else np.empty(0, np.int64)
-        start = np.union1d(stretches.start, cut)
+        cut = np.zeros(len(data), bool)
+        cut[:-1] = (data[:-1] == 0x20) & _CUT_BEFORE[data[1:]]
+        cut[stretches.start] = True
+        start = np.flatnonzero(cut)
         stretches.text = stretches.text[np.searchsorted(stretches.start, start, "right") - 1]
         stretches.end = np.append(start[1:], len(data)) if len(start) else start
         stretches.start = start
@@ -106,7 +127,7 @@ class Encoder:
             at, raw = where[new], data.tobytes()
             self._learn(
                 different[new],
-                [raw[a:b].decode() for a, b in zip(stretches.start[at].tolist(), stretches.end[at].tolist())],
+                [raw[a:b] for a, b in zip(stretches.start[at].tolist(), stretches.end[at].tolist())],
             )
             place = np.searchsorted(self.known, different)
         start, count = self.start[place][which], self.count[place][which]
