@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxlake.config import fresh_dir, use_utc
+from wxlake.operators.difference import differing_rows
 from wxlake.operators.topic import weather_records
 from wxlake.plans.topic_jobs import TOPIC, records, resolve_default_site
+from wxlake.schemas import OBSERVATION_COLUMNS
 from wxlake.sources import api as api_source
 from wxlake.sources import sinks
 from wxlake.sources.tables import read_table, table_path
@@ -80,6 +82,17 @@ def ingest_verification(spark: SparkSession, folder: str, topic: str = TOPIC) ->
     return report.withColumn("stream_input_rows", F.lit(input_rows(query)).cast("long"))
 
 
+def topic_lake_difference(spark: SparkSession, folder: str, lake: DataFrame, topic: str = TOPIC, most: int = 100_000) -> DataFrame:
+    """Readings that ``lake`` holds more or less often than the topic has sent them.
+
+    Readings are compared by their six fields.  More than about ``most`` of
+    them are an error, never an incomplete list.
+    """
+    sent = ingest.lake_rows(records(spark, folder, topic))
+    found = differing_rows(sent, lake, OBSERVATION_COLUMNS, most=most)
+    return found.withColumnsRenamed({"expected_rows": "topic_rows", "actual_rows": "lake_rows"})
+
+
 def quarantine_malformed_messages(spark: SparkSession, folder: str, topic: str = TOPIC) -> DataFrame:
     """Ingest with a quarantine of unreadable records; returns the quarantine."""
     work = fresh_dir(spark, "quarantine")

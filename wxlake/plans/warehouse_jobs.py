@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxlake.config import fresh_dir, use_utc
+from wxlake.operators import places
 from wxlake.operators import warehouse as ops
 from wxlake.plans.topic_jobs import records, resolve_default_site
 from wxlake.schemas import DIM_LOCATION, FACT_COLUMNS, LAKE_COLUMNS
@@ -78,6 +79,14 @@ def replace_table(spark: SparkSession, schema: str, table: str, rows: DataFrame,
         spark.sql(f"CREATE TABLE `{schema}`.`{table}` USING parquet LOCATION '{path}'")
 
 
+def same_place_candidates(spark: SparkSession, folder: str, km: float = 1, edits: int = 2) -> DataFrame:
+    """Registered sites and stored locations that are probably one place, written differently."""
+    columns = "city", "latitude", "longitude"
+    sites = _t(spark, folder, "poll_locations").select(F.lit("registry").alias("source"), F.col("site_code").alias("id"), *columns)
+    stored = _t(spark, folder, "dw_location").select(F.lit("dimension").alias("source"), F.col("location_id").cast("string").alias("id"), *columns)
+    return places.same_place_candidates(sites.unionByName(stored), km=km, edits=edits)
+
+
 def upsert_location_dimension(
     spark: SparkSession, folder: str, schema: str | None = None
 ) -> DataFrame:
