@@ -257,6 +257,14 @@ def test_lines_of_many_documents_count_against_a_host(spark):
     assert {r.doc_id for r in found.where("kept").collect()} == {i for i in range(40) if i % 2 == 0}
 
 
+def test_a_document_can_fail_for_its_common_lines_alone(spark):
+    notice = " ".join(f"notice{k}" for k in range(20))
+    rows = [(i, " ".join(f"own{i}w{k}" for k in range(40 + i)) + f"\n{notice}", "h") for i in range(30)]
+    found = quality_rules.apply_rules(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert not found.where("base_failed").count()
+    assert {r.doc_id for r in found.where("kept").collect()} == set(range(10, 30))
+
+
 def test_kept_texts_lose_their_hosts_common_lines(spark):
     own = [" ".join(f"own{i}w{k}" for k in range(60)) for i in range(30)]
     rows = [(i, f"\n \nAll rights reserved {i % 10}\n{text}\n\n{"end" * (i + 1)}", "h") for i, text in enumerate(own)]
@@ -304,13 +312,27 @@ def test_mixing_reaches_targets_that_need_strong_weights(spark):
     rows = [(i, f"word{i} and more", "de" if i % 10 == 0 else "en", "s") for i in range(2000)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
     wanted = {"lang": {"de": 0.5, "en": 0.5}}
-    found = mixing.mix_weights(frame, topics=1, targets=wanted).collect()
-    for column, error in (("weight", 1e-6), ("copies", 0.05), ("kept", 0.1)):
+    found = mixing.mix_weights(frame, topics=1, targets=wanted, repeats=5).collect()
+    for column, error in (("weight", 1e-6), ("copies", 0.05)):
         share = sum(r[column] for r in found if r.lang == "de") / sum(r[column] for r in found)
         assert abs(share - 0.5) < error
     assert abs(sum(r.copies for r in found) - 2000) < 100
-    bounded = mixing.mix_weights(frame, topics=1, targets=wanted, least=0.5, most=2).collect()
-    assert sum(r.weight for r in bounded if r.lang == "de") < 0.3 * sum(r.weight for r in bounded)
+    # All 200 German documents and as many others are the largest such sample without repeats.
+    single = mixing.mix_weights(frame, topics=1, targets=wanted, sample=0.2, repeats=1).collect()
+    assert {r.copies for r in single} == {0, 1} and all(r.kept == (r.copies > 0) for r in single)
+    assert sum(r.kept for r in single if r.lang == "de") == 200
+    assert abs(sum(r.kept for r in single) - 400) < 50
+
+
+def test_repeats_are_limited_and_the_sample_keeps_its_size(spark):
+    rows = [(i, f"word{i} and more", "de" if i % 10 == 0 else "en", "s", 7, i, None) for i in range(2000)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, copies int, row long, topic string")
+    drawn = mixing.draw_sample(frame, topics=1, targets={"lang": {"de": 0.5, "en": 0.5}}, repeats=2)
+    assert drawn.schema == frame.schema
+    taken = Counter(map(tuple, drawn.collect()))
+    assert set(taken) <= set(rows) and max(taken.values()) == 2
+    assert sum(n for row, n in taken.items() if row[2] == "de") == 400
+    assert abs(sum(taken.values()) - 2000) < 100
 
 
 def test_empty_tables_give_empty_results(spark, nothing):
@@ -335,7 +357,7 @@ def test_empty_tables_give_empty_results(spark, nothing):
 
 
 def test_mixing_keeps_every_row_and_odd_columns(documents, texts):
-    rows = mixing.mix_weights(documents).collect()
+    rows = mixing.mix_weights(documents, sample=0.5, repeats=1).collect()
     assert len(rows) == len(texts)
     assert all(0 < r.weight <= 1 for r in rows)
     assert all(r.kept for r in rows if not (r.text or "").strip())

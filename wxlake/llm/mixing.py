@@ -2,9 +2,9 @@
 
 The corpus is summed up by cell: a source, language and topic with its
 tokens.  Iterative proportional fitting scales the cells' weights to each of
-the three target distributions in turn until all hold at once.  A document is
-then taken as often as its cell's weight says, more than once in strong cells,
-or, for a sample without repeats, kept with a probability in proportion to it.
+the three target distributions in turn until all hold at once.  A cell's weight
+is how often each of its documents is taken on average: below 1 it is the
+probability to be kept, above 1 documents repeat, up to a limit.
 
 Topics are clusters of the words that documents use.  Their centres are
 fitted on all documents: tasks assign stored word profiles and add them up.
@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wxlake.llm.store import keep
@@ -130,25 +130,28 @@ def _assign(centres: np.ndarray):
 
 
 def rake(
-    tokens: np.ndarray, groups: list[np.ndarray], targets: list[np.ndarray], *, least: float = 0.0, most: float = np.inf
+    tokens: np.ndarray, groups: list[np.ndarray], targets: list[np.ndarray], *, sample: float = 1.0, most: float = np.inf
 ) -> np.ndarray:
-    """Weights that bring the cells' ``tokens`` to the ``targets``.
+    """Weights that bring the cells' ``tokens`` to the ``targets``, in a sample ``sample`` times as large.
 
     ``groups`` has each cell's group number in every dimension and
-    ``targets`` the groups' shares.  Where the targets contradict each other,
-    or need weights beyond ``least`` and ``most``, the shares come near them
-    only.
+    ``targets`` the groups' shares.  Cells that reach the weight ``most`` stay
+    there and the others are scaled on.  Where the targets contradict each
+    other, or need more than that, the shares come near them only.
     """
-    weights = np.ones(len(tokens))
-    total = tokens.sum()
+    weights = np.full(len(tokens), min(sample, most), np.float64)
+    # The last step of a round is one group of all cells, which keeps the sample's size.
+    steps = [*zip(groups, targets), (np.zeros(len(tokens), int), np.ones(1))]
+    total = tokens.sum() * sample
     for _ in range(1_000):
         before = weights
-        for group, target in zip(groups, targets):
+        for group, target in steps:
             have = np.bincount(group, weights * tokens, len(target)) / total
-            factor = np.divide(target, have, out=np.ones_like(target), where=have > 0)
-            weights = np.clip(weights * factor[group], least, most)
+            factor = np.divide(target, have, out=np.ones(len(target)), where=have > 0)
+            weights = np.minimum(weights * factor[group], most)
         if np.abs(weights - before).max() < 1e-9:
-            break
+            return weights
+    _LOG.warning("the targets contradict each other or the limit of repeats; weights still move by %.2g", np.abs(weights - before).max())
     return weights
 
 
@@ -165,37 +168,16 @@ def _report(name: str, values: list[str], wanted: np.ndarray, reached: np.ndarra
     _LOG.log(level, "%s shares: furthest from its target is %s, wanted %.4f, reached %.4f", name, values[k], wanted[k], reached[k])
 
 
-def mix_weights(
-    documents: DataFrame,
-    *,
-    topics: int = 8,
-    power: float = 0.8,
-    targets: dict[str, dict[str, float]] | None = None,
-    least: float = 0.0,
-    most: float = np.inf,
-) -> DataFrame:
-    """A weight and a decision for every document.
+def _row_hash(documents: DataFrame) -> Column:
+    return F.xxhash64(*[F.col(c) for c in ("doc_id", "text") if c in documents.columns])
 
-    ``documents`` needs ``text``, ``source`` and ``lang``.  ``targets`` may
-    give shares for ``source``, ``lang`` or ``topic``, for every value that
-    occurs; without them a value's target is its own share to the power
-    ``power``, which strengthens the rare ones.  ``least`` and ``most`` may bound
-    how much weaker or stronger a cell gets; the log says how near the shares
-    come to the targets.  A null source or language is a value of its own.
-
-    Returns the columns of ``documents`` with ``topic``, ``tokens`` and two
-    samples that have the target shares.  ``copies`` says how often to take a
-    document for a sample as large as the corpus.  ``kept`` chooses a smaller
-    one without repeats, by ``weight``, the probability to be kept: 1 for the
-    strongest cell.  Both follow from a hash of the text, ``doc_id`` and the
-    weight alone.  Documents without words are kept, once.
-    """
-    added = {"topic", "tokens", "weight", "kept", "copies", "row"}
-    columns = [c for c in documents.columns if c.lower() not in added]
-    names = [F.col(f"`{c}`") for c in columns]
-    row = F.xxhash64(*[F.col(c) for c in ("doc_id", "text") if c in columns])
+
+def _decide(
+    documents: DataFrame, topics: int, power: float, targets: dict[str, dict[str, float]] | None, sample: float, repeats: float
+) -> DataFrame:
+    """Topic, tokens, weight and copies of each different row, by its hash, ``row``."""
     rows = documents.select(
-        row.alias("row"), F.col("source").cast("string"), F.col("lang").cast("string"), "text"
+        _row_hash(documents).alias("row"), F.col("source").cast("string"), F.col("lang").cast("string"), "text"
     )
     kinds = "row long, source string, lang string, tokens long"
     described = keep(rows.mapInArrow(_describe, f"{kinds}, profile binary"), "profiles")
@@ -216,31 +198,70 @@ def mix_weights(
             found[name] = values
             groups.append(group)
             shares.append(_tempered(group, tokens, power) if wanted is None else np.array([wanted[v] for v in values], np.float64))
-        weights = rake(tokens, groups, shares, least=least, most=most)
-        weights *= tokens.sum() / (weights * tokens).sum()
+        weights = rake(tokens, groups, shares, sample=sample, most=repeats)
+        taken = (weights * tokens).sum()
+        _LOG.info("the sample has %.4f of the corpus's tokens, wanted %.4f", taken / tokens.sum(), sample)
         for (name, values), group, wanted in zip(found.items(), groups, shares):
-            _report(name, values, wanted, np.bincount(group, weights * tokens) / tokens.sum())
-        strongest = weights.max()
-        weighted = [(c["source"], c["lang"], c["topic"], float(w / strongest), float(w)) for c, w in zip(table, weights)]
-    by_cell = documents.sparkSession.createDataFrame(weighted, "s string, l string, t int, weight double, times double")
+            _report(name, values, wanted, np.bincount(group, weights * tokens) / taken)
+        weighted = [(c["source"], c["lang"], c["topic"], float(w)) for c, w in zip(table, weights)]
+    by_cell = documents.sparkSession.createDataFrame(weighted, "s string, l string, t int, weight double")
+    same = F.col("source").eqNullSafe(F.col("s")) & F.col("lang").eqNullSafe(F.col("l")) & (F.col("topic") == F.col("t"))
+    chance = F.pmod("row", F.lit(1 << 40)) / (1 << 40)
     decided = (
-        described.join(
-            by_cell,
-            F.col("source").eqNullSafe(F.col("s")) & F.col("lang").eqNullSafe(F.col("l")) & (F.col("topic") == F.col("t")),
-            "left",
-        )
+        described.join(by_cell, same, "left")
         .withColumn("weight", F.when(F.col("tokens") > 0, F.col("weight")).otherwise(1.0))
-        .withColumn("times", F.when(F.col("tokens") > 0, F.col("times")).otherwise(1.0))
-        .withColumn("chance", F.pmod("row", F.lit(1 << 40)) / (1 << 40))
-        .select(
-            "row",
-            "topic",
-            "tokens",
-            "weight",
-            (F.col("chance") < F.col("weight")).alias("kept"),
-            F.ceil(F.col("times") - F.col("chance")).cast("long").alias("copies"),
-        )
+        .withColumn("copies", F.ceil(F.col("weight") - chance).cast("long"))
     )
     # Equal rows of one source and language are decided alike; one decision each is enough.
-    decided = decided.groupBy("row").agg(*[F.max(c).alias(c) for c in ("topic", "tokens", "weight", "kept", "copies")])
-    return documents.select(*names, row.alias("row")).join(decided, "row").drop("row")
+    return decided.groupBy("row").agg(*[F.max(c).alias(c) for c in ("topic", "tokens", "weight", "copies")])
+
+
+def mix_weights(
+    documents: DataFrame,
+    *,
+    topics: int = 8,
+    power: float = 0.8,
+    targets: dict[str, dict[str, float]] | None = None,
+    sample: float = 1.0,
+    repeats: float = 4.0,
+) -> DataFrame:
+    """A weight and a decision for every document.
+
+    ``documents`` needs ``text``, ``source`` and ``lang``.  ``targets`` may
+    give shares for ``source``, ``lang`` or ``topic``, for every value that
+    occurs; without them a value's target is its own share to the power
+    ``power``, which strengthens the rare ones.  A null source or language is a
+    value of its own.
+
+    The sample has ``sample`` times the corpus's tokens and takes no document
+    more than ``repeats`` times; with 1, none repeats.  Shares that would need
+    more come as near their targets as that allows, and the log says how near.
+
+    Returns the columns of ``documents`` with ``topic``, ``tokens``,
+    ``weight``, the average number of times that a document like this is taken,
+    ``copies``, how often this one is, and ``kept``, whether it is at all.  They
+    replace columns of these names.  The choice follows from a hash of the text
+    and ``doc_id`` and the weight alone.  Documents without words are kept, once.
+    """
+    decided = _decide(documents, topics, power, targets, sample, repeats).withColumnRenamed("row", "row_of_mix")
+    added = {"topic", "tokens", "weight", "kept", "copies"}
+    names = [F.col(f"`{c}`") for c in documents.columns if c.lower() not in added]
+    rows = documents.select(*names, _row_hash(documents).alias("row_of_mix")).join(decided, "row_of_mix")
+    return rows.withColumn("kept", F.col("copies") > 0).drop("row_of_mix")
+
+
+def draw_sample(
+    documents: DataFrame,
+    *,
+    topics: int = 8,
+    power: float = 0.8,
+    targets: dict[str, dict[str, float]] | None = None,
+    sample: float = 1.0,
+    repeats: float = 4.0,
+) -> DataFrame:
+    """The sample that :func:`mix_weights` decides on: its documents, some of them repeated, with their own columns."""
+    decided = _decide(documents, topics, power, targets, sample, repeats).where("copies > 0")
+    times = decided.select(F.col("row").alias("row_of_mix"), F.sequence(F.lit(1).cast("long"), "copies").alias("copies_of_mix"))
+    names = [F.col(f"`{c}`") for c in documents.columns]
+    rows = documents.select(*names, _row_hash(documents).alias("row_of_mix")).join(times, "row_of_mix")
+    return rows.select(*names, F.explode("copies_of_mix").alias("copy_of_mix")).drop("copy_of_mix")

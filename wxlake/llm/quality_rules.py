@@ -127,9 +127,9 @@ def apply_rules(
     three-word windows that occur twice or more.
 
     A line is boilerplate if more than ``line_documents`` different texts of
-    its host have it, however many texts the host has; exact copies count once.  Other documents are ``kept`` if at least
-    ``least_kept_percent`` of their words stand in other lines; ``n_own_words``
-    has their number.  ``common_lines`` numbers the boilerplate among the
+    its host have it, however many texts the host has; exact copies count once.  Other lines have
+    ``n_own_words``.  A document that has fewer than ``least_words`` of them, or
+    less than ``least_kept_percent`` of its words, is depleted and not ``kept``.  ``common_lines`` numbers the boilerplate among the
     text's lines that have words, from 0; ``row_key`` is a hash of the row.
     """
     docs = documents.select(
@@ -162,6 +162,7 @@ def apply_rules(
         100 * F.col("n_repeat_words") > most_repeated_percent * F.col("n_words")
     )
     own = F.col("n_words") - F.coalesce("lost", F.lit(0))
+    depleted = (own < least_words) | (100 * own < least_kept_percent * F.col("n_words"))
     return measured.join(lost, "row", "left").select(
         "doc_id",
         "n_words",
@@ -170,7 +171,7 @@ def apply_rules(
         "n_dup_lines",
         "n_repeat_words",
         failed.alias("base_failed"),
-        (~failed & (100 * own >= least_kept_percent * F.col("n_words"))).alias("kept"),
+        (~failed & ~depleted).alias("kept"),
         own.alias("n_own_words"),
         F.coalesce("numbers", F.array().cast("array<int>")).alias("common_lines"),
         "row_key",

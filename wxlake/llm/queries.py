@@ -81,10 +81,13 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return warc.read_archives(warc.write_archives(pages, target, least_bytes=0), target)
 
 
-def mixture(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's sampling weight for a more even mix of sources, languages and topics."""
+def mixture(spark: SparkSession, folder: str, sample: float = 0.5) -> DataFrame:
+    """Each document's probability, and the choice, for a sample of half the corpus.
+
+    It mixes sources, languages and topics more evenly and repeats no document.
+    """
     documents = read_table(spark, folder, "documents")
-    weighted = mixing.mix_weights(documents)
+    weighted = mixing.mix_weights(documents, sample=sample, repeats=1)
     return weighted.select("doc_id", "source", "lang", "topic", "tokens", "weight", "kept")
 
 
