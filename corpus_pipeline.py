@@ -38,9 +38,11 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def sample_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A sample as large as the corpus in which rare sources, languages and topics weigh more, by repeats."""
-    taken = mixing.mix_weights(docs).where("copies > 0")
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(*docs.columns)
+    """A sample as large as the corpus in which rare sources, languages and topics weigh more.
+
+    No document is taken more than four times; one without words is taken once.
+    """
+    return mixing.draw_sample(docs, repeats=4)
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
