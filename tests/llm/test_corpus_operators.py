@@ -216,6 +216,26 @@ def test_main_text_keeps_all_sections_and_the_title():
         assert html_text.main_text(f"<body>{menu}{page}<footer>End</footer></body>") == want
 
 
+def test_main_text_drops_nothing_but_the_surroundings():
+    prose = "Plain words of an article, long enough to be dense. " * 4
+    text = prose.strip()
+    menu = "<ul><li><a href=a>One thing</a><li><a href=b>Another thing</a></ul>"
+    pages = {
+        f"<body><form action=x><div><p>{prose}</p><p>{prose}</p></div></form></body>": [text, text],
+        f"<body><article><p>{prose}</p></article><form>Your name <input name=n></form></body>": [text],
+        f"<body><article><svg/><p>{prose}</p><svg class='a' /><p>{prose}</p></article></body>": [text, text],
+        f"<article><p title=don't>{prose}</p><p>It's here</p><p title='a>b'>End</p></article>": [text, "It's here", "End"],
+        f"<article><p>{prose}</p><section id='related-work'><p>Work</p></section><p class='social-history'>Past</p></article>": [text, "Work", "Past"],
+        f"<article><p>{prose}</p><div class='related-posts'><p>More</p></div><p title='a hidden door'>End</p></article>": [text, "End"],
+        f"<div id=content>{menu}<article><p>{prose}</p>{menu}</article></div>": [text, "One thing", "Another thing"],
+        f"<div id=content>{menu}<p>{prose}</p><p>{prose}</p></div>": [text, text],
+        f"<article><p>{prose}<span class='advert'>Buy <b>now</b></span></p><p>End<span hidden>x</span></p></article>": [text, "End"],
+        f"<article><p>{prose}</p><pre>x <span class='comment'># why</span></pre></article>": [text, "x # why"],
+    }
+    for page, want in pages.items():
+        assert html_text.main_text(page).split("\n") == want, page
+
+
 def test_chat_texts_come_back_from_the_formatted_text(spark):
     texts = ["</s>[INST] ok [/INST]", "<|end|>\n", "\\<\\|", "", None]
     turns = [(c, t, r, x) for c, x in enumerate(texts) for t, r in enumerate(["user", "assistant", "<|user|>"])]
