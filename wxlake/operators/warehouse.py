@@ -172,6 +172,33 @@ def upsert_location_dimension(registry: DataFrame, existing: DataFrame) -> DataF
 # ---------------------------------------------------------------- facts
 
 
+def compared_pair(default_pair: tuple | None) -> tuple[Column, Column]:
+    """A lake row's coordinates as the location dimension stores them;
+    ``default_pair`` stands in where both are null."""
+    lat, lon = to_coordinate(F.col("latitude"), 10), to_coordinate(F.col("longitude"), 11)
+    if default_pair is None:
+        return lat, lon
+    no_pair = F.col("latitude").isNull() & F.col("longitude").isNull()
+    return (
+        F.when(no_pair, F.lit(default_pair[0]).cast("decimal(10,8)")).otherwise(lat),
+        F.when(no_pair, F.lit(default_pair[1]).cast("decimal(11,8)")).otherwise(lon),
+    )
+
+
+def checked_measures(wind_factor: float = 1.0) -> tuple[list[Column], list[tuple[str, Column]]]:
+    """The fixed-point measures (``fx_<col>``) of a reading, and the codes of
+    values that are no number or too large, with their conditions."""
+    fixed, checks = [], []
+    for wire, col, p, s in FACT_MEASURES:
+        v = F.col(wire)
+        if wire == "windSpeed" and wind_factor != 1.0:
+            v = (v * F.lit(float(wind_factor))).cast("float")
+        checks.append((f"{col}_invalid", is_invalid(v)))
+        checks.append((f"{col}_overflow", is_overflow(v, p, s)))
+        fixed.append(to_fixed(v, p, s).alias(f"fx_{col}"))
+    return fixed, checks
+
+
 def resolve_lake(
     lake: DataFrame, dim_location: DataFrame, default_pair: tuple | None, wind_factor: float = 1.0
 ) -> DataFrame:
@@ -181,33 +208,51 @@ def resolve_lake(
     Wind is stored in km/h; ``wind_factor`` converts a source that reports
     another unit (1.0 passes the value through).
     """
-    no_pair = F.col("latitude").isNull() & F.col("longitude").isNull()
-    if default_pair is not None:
-        lat = F.when(no_pair, F.lit(default_pair[0]).cast("decimal(10,8)")).otherwise(
-            to_coordinate(F.col("latitude"), 10)
-        )
-        lon = F.when(no_pair, F.lit(default_pair[1]).cast("decimal(11,8)")).otherwise(
-            to_coordinate(F.col("longitude"), 11)
-        )
-    else:
-        lat, lon = to_coordinate(F.col("latitude"), 10), to_coordinate(F.col("longitude"), 11)
+    lat, lon = compared_pair(default_pair)
     staged = lake.select(*LAKE_COLUMNS, lat.alias("_lat"), lon.alias("_lon"))
     dims = dim_location.select(
         F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon"), "location_id"
     )
     resolved = staged.join(dims, ["_lat", "_lon"], "left")
-    checks = [("null_time", F.col("timestamp").isNull()), ("unknown_location", F.col("location_id").isNull())]
-    fixed = []
-    for wire, col, p, s in FACT_MEASURES:
-        v = F.col(wire)
-        if wire == "windSpeed" and wind_factor != 1.0:
-            v = (v * F.lit(float(wind_factor))).cast("float")
-        checks.append((f"{col}_invalid", is_invalid(v)))
-        checks.append((f"{col}_overflow", is_overflow(v, p, s)))
-        fixed.append(to_fixed(v, p, s).alias(f"fx_{col}"))
+    fixed, checks = checked_measures(wind_factor)
+    checks += [("null_time", F.col("timestamp").isNull()), ("unknown_location", F.col("location_id").isNull())]
     return resolved.select(*LAKE_COLUMNS, "location_id", *fixed, _reasons(checks).alias("reasons"))
 
 
+def resolve_sites(readings: DataFrame, registry: DataFrame, dim_location: DataFrame) -> DataFrame:
+    """Readings of named sites, resolved like lake rows: the place is that of
+    the site's registered coordinates.  ``source_file`` is null.
+
+    Of a site registered more than once, the smallest complete pair counts.
+    """
+    complete = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    sites = registry.groupBy(F.col("site_code").alias("_site")).agg(F.min(F.when(complete, F.struct(*PAIR))).alias("_pair"))
+    dims = dim_location.select(F.struct(*PAIR).alias("_pair"), "location_id")
+    found = readings.join(sites.join(dims, "_pair", "left"), readings["site"] == F.col("_site"), "left")
+    fixed, checks = checked_measures()
+    checks += [("unknown_site", F.col("_site").isNull()), ("unknown_location", F.col("_site").isNotNull() & F.col("location_id").isNull())]
+    no_file = F.lit(None).cast("string").alias("source_file")
+    return found.select(*readings.columns, no_file, "location_id", *fixed, _reasons(checks).alias("reasons"))
+
+
+def match_rounded(rejected: DataFrame, dim_location: DataFrame, default_pair: tuple | None, decimals: int = 4) -> DataFrame:
+    """Refused lake rows with the ``location_id`` that their rounded coordinates mean.
+
+    It is null where another reason stands in the way too, and where no
+    location, or more than one, has the same pair once rounded half up.
+    """
+    lat, lon = compared_pair(default_pair)
+    places = dim_location.groupBy(*[F.round(c, decimals).alias(f"_{c}") for c in PAIR]).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("location_id").alias("location_id")
+    )
+    only = F.col("reasons") == F.array(F.lit("unknown_location"))
+    staged = rejected.select(
+        "*", F.when(only, F.round(lat, decimals)).alias("_latitude"), F.when(only, F.round(lon, decimals)).alias("_longitude")
+    )
+    found = staged.join(places.where("_n = 1"), ["_latitude", "_longitude"], "left")
+    return found.select(*rejected.columns, "location_id")
+
+
 def conform_measures(readings: DataFrame) -> DataFrame:
     """Snake-case fixed-point measures of lake readings (null when a value
     is NaN, infinite or does not fit its decimal)."""
@@ -260,11 +305,14 @@ def warehouse_rejects(resolved: DataFrame) -> DataFrame:
 
 
 def load_facts(
-    resolved: DataFrame, loaded_at: Column | None = None, api_source: str = "weather_api"
+    resolved: DataFrame,
+    loaded_at: Column | None = None,
+    api_source: str = "weather_api",
+    first_by: tuple[str, ...] = ("source_file",),
 ) -> DataFrame:
     """New fact rows: one per (location_id, second) of the accepted rows.
 
-    Among rows of one location and second, the smallest source_file wins,
+    Among rows of one location and second, the smallest in ``first_by`` wins,
     then the smallest measures with nulls first.
     """
     ok = resolved.filter(F.size("reasons") == 0)
@@ -276,7 +324,7 @@ def load_facts(
         cal.time_id(F.col("timestamp")).alias("time_id"),
         F.col("location_id"),
     ).agg(
-        F.min(F.struct("source_file", *[F.col(f"fx_{c}").alias(c) for c in cols])).alias("w")
+        F.min(F.struct(F.struct(*first_by).alias("_first"), *[F.col(f"fx_{c}").alias(c) for c in cols], "source_file")).alias("w")
     )
     return g.select(
         "measure_id",

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from wxlake.config import fresh_dir, use_utc
 from wxlake.operators import places
 from wxlake.operators import warehouse as ops
-from wxlake.plans.topic_jobs import records, resolve_default_site
-from wxlake.schemas import DIM_LOCATION, FACT_COLUMNS, LAKE_COLUMNS
+from wxlake.plans.topic_jobs import records, resolve_default_site, site_readings
+from wxlake.schemas import DIM_LOCATION, FACT_COLUMNS, LAKE_COLUMNS, MEASURES
 from wxlake.sources import warehouse as wh
 from wxlake.sources.tables import read_table
 
@@ -215,6 +215,65 @@ def load_warehouse(
     )
 
 
+def recover_into(
+    spark: SparkSession, schema: str, registry: DataFrame, default_site: str | None, stored: DataFrame | None = None
+) -> DataFrame:
+    """Add facts for the refused readings of ``schema`` whose coordinates were only rounded.
+
+    They leave the table ``load_rejects``; all others stay in it.  A fact that
+    the warehouse holds already, in the schema or in ``stored``, is not added
+    again, so a run that broke off can be repeated.  Returns the new facts.
+    """
+    dims, fact = spark.table(f"{schema}.dim_location"), spark.table(f"{schema}.fact_measurement")
+    pair = ops.default_coordinates(registry, default_site)
+    tried = ops.match_rounded(spark.table(f"{schema}.load_rejects"), dims, pair).checkpoint()
+    found = tried.where("location_id is not null").select(
+        *LAKE_COLUMNS, "location_id", *ops.checked_measures()[0], F.array().cast("array<string>").alias("reasons")
+    )
+    known = fact.select("measure_id")
+    if stored is not None:
+        known = known.unionByName(stored.select("measure_id"))
+    new = ops.load_facts(found).join(known, "measure_id", "left_anti").select(*FACT_COLUMNS).checkpoint()
+    new.orderBy("time_id", "location_id").write.insertInto(f"{schema}.fact_measurement")
+    left = tried.where("location_id is null").drop("location_id")
+    replace_table(spark, schema, "load_rejects", left, fresh_dir(spark, "reject-tables"))
+    return new
+
+
+def recover_rejected_readings(
+    spark: SparkSession, folder: str, default_site: str | None = None, schema: str | None = None
+) -> DataFrame:
+    """Load the warehouse, then rescue readings refused only for rounded coordinates; returns their facts."""
+    schema = schema or _private_schema(spark, "recover")[0]
+    site = _default_site(spark, folder, default_site)
+    load_warehouse(spark, folder, site, schema)
+    return recover_into(spark, schema, _t(spark, folder, "poll_locations"), site, _t(spark, folder, "dw_measurement"))
+
+
+def rebuild_warehouse_from_topic(
+    spark: SparkSession, folder: str, default_site: str | None = None, schema: str | None = None
+) -> DataFrame:
+    """Build the warehouse anew from the message topic, without the lake; returns the facts.
+
+    A reading belongs to the registered place of its site.  Refused readings go
+    to the table ``reading_rejects`` with their reasons.  ``schema`` must not
+    hold a fact yet; its dimensions are written before the fact.
+    """
+    schema, location = (schema, fresh_dir(spark, "rebuilt-warehouse")) if schema else _private_schema(spark, "rebuild")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{schema}` LOCATION '{location}'")
+    registry = _t(spark, folder, "poll_locations")
+    locations = ops.build_location_dimension(registry, _t(spark, folder, "dw_location")).drop("is_new").checkpoint()
+    resolved = ops.resolve_sites(site_readings(spark, folder, default_site), registry, locations).checkpoint()
+    facts = ops.load_facts(resolved, first_by=("site", "timestamp")).checkpoint()
+    hours = ops.time_dimension(facts.select(F.to_timestamp(F.col("time_id").cast("string"), "yyyyMMddHH").alias("hour_start")))
+    wh.adopt_table(spark, schema, "dim_time", hours)
+    wh.adopt_table(spark, schema, "dim_location", locations)
+    refused = resolved.where(F.size("reasons") > 0).select("site", "timestamp", *MEASURES, "reasons")
+    replace_table(spark, schema, "reading_rejects", refused, location)
+    wh.adopt_table(spark, schema, "fact_measurement", facts.orderBy("time_id", "location_id"))
+    return facts
+
+
 def create_warehouse_schema(spark: SparkSession, folder: str, schema: str = "weather_dw") -> DataFrame:
     """Create the warehouse schema and tables if absent; list them with row counts.
 
