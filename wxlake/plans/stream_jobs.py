@@ -18,7 +18,7 @@ from wxlake.config import fresh_dir, use_utc
 from wxlake.operators.difference import differing_rows
 from wxlake.operators.topic import weather_records
 from wxlake.plans.topic_jobs import TOPIC, records, resolve_default_site
-from wxlake.schemas import OBSERVATION_COLUMNS
+from wxlake.schemas import KEYED_READING, OBSERVATION_COLUMNS
 from wxlake.sources import api as api_source
 from wxlake.sources import sinks
 from wxlake.sources.tables import read_table, table_path
@@ -26,6 +26,7 @@ from wxlake.sources.topic import read_topic_stream
 from wxlake.streaming import backfill as bf
 from wxlake.streaming import fan_out as fo
 from wxlake.streaming import ingest, live, state, views
+from wxlake.streaming.merged import MergedTable
 from wxlake.streaming.runner import input_rows, with_retry
 
 log = logging.getLogger(__name__)
@@ -233,6 +234,17 @@ def fetch_responses(
     return spark.read.schema(api_source.RESPONSE_DDL).parquet(store)
 
 
+def maintain_site_readings(
+    spark: SparkSession, location: str, default_site: str, max_per_trigger: int | None = None, merge_after: int = 20
+) -> DataFrame:
+    """Stream a topic into a table of one reading per site and reading time, merged as it grows."""
+    work = fresh_dir(spark, "merged-readings")
+    table = MergedTable(spark, f"{work}/table", KEYED_READING, ["site", "timestamp"])
+    stream = _stream(spark, location, max_per_trigger=max_per_trigger)
+    views.keyed_readings(stream, default_site, table, f"{work}/checkpoint", merge_after=merge_after)
+    return table.read()
+
+
 def _hourly_windows(
     spark: SparkSession, folder: str, default_site: str | None, delay: str, max_per_trigger: int | None
 ) -> DataFrame:

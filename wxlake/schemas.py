@@ -38,6 +38,17 @@ LAKE = T.StructType(
 
 LAKE_COLUMNS = [f.name for f in LAKE.fields]
 
+# The first record of a site's reading, and how many records reported it.
+KEYED_READING = T.StructType(
+    [T.StructField("site", T.StringType()), T.StructField("timestamp", T.TimestampType())]
+    + [T.StructField(m, T.FloatType()) for m in MEASURES]
+    + [
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("copies", T.LongType()),
+    ]
+)
+
 # A message-bus record, in the column layout of Spark's Kafka source.
 TOPIC_RECORD = T.StructType(
     [

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import math
 import time
+from collections.abc import Callable
 from weakref import WeakKeyDictionary
 
 from pyspark.errors import AnalysisException
@@ -25,14 +26,19 @@ def _note_progress(query: StreamingQuery) -> None:
         seen[p["batchId"]] = max(seen.get(p["batchId"], 0), p["numInputRows"])
 
 
-def run(writer: DataStreamWriter, every: str = "5 seconds", duration: float | None = None) -> StreamingQuery:
+def run(
+    writer: DataStreamWriter,
+    every: str = "5 seconds",
+    duration: float | None = None,
+    meanwhile: Callable[[], object] | None = None,
+) -> StreamingQuery:
     """Run a streaming query and stop it.
 
     ``duration`` None drains what is available (``availableNow``) and stops;
     otherwise micro-batches start every ``every`` for ``duration`` seconds,
     or until the query is stopped if that is infinite, and the one in progress
     then is finished first.  A failed query raises instead of being reported
-    as a success.
+    as a success.  ``meanwhile`` is called about once a second while it runs.
     """
     if duration is None:
         query, end = writer.trigger(availableNow=True).start(), math.inf
@@ -40,6 +46,8 @@ def run(writer: DataStreamWriter, every: str = "5 seconds", duration: float | No
         query, end = writer.trigger(processingTime=every).start(), time.monotonic() + duration
     while (left := end - time.monotonic()) > 0 and not query.awaitTermination(min(left, 1.0)):
         _note_progress(query)
+        if meanwhile:
+            meanwhile()
     stop_between_batches(query)
     _note_progress(query)
     _raise_failure(query)
