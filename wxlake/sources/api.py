@@ -110,6 +110,10 @@ def replay_responses(locations: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+#: What is kept of a failed response.
+FAILED_COLUMNS = ["response_id", "site_code", "requested_at", "attempt", "status_code"]
+
+
 def publish(
     responses: DataFrame,
     topic_path: str,
@@ -124,9 +128,7 @@ def publish(
     their status.  Returns the extracted readings that were published.
     """
     ok, failed = keep_successful(responses)
-    failed.select("response_id", "site_code", "requested_at", "attempt", "status_code").write.mode(
-        "append"
-    ).parquet(failed_path)
+    failed.select(*FAILED_COLUMNS).write.mode("append").parquet(failed_path)
     readings = extract_observation(ok)
     messages = readings.select("response_id", encode_observation(*MEASURES, "timestamp").alias("value"))
     write_topic(messages, topic_path, topic, order_by=["response_id"], published_at=published_at)

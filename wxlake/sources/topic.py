@@ -130,22 +130,31 @@ def write_topic(
             .save()
         )
         return None
+    try:
+        existing = read_topic(spark, location, topic=topic)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        existing = spark.createDataFrame([], TOPIC_RECORD)
+    records = next_records(messages.withColumn("key", key_col), existing, topic, partitions, order_by, published_at)
+    records.write.mode("append").parquet(location)
+    return read_topic(spark, location, topic=topic)
+
+
+def next_records(
+    messages: DataFrame, existing: DataFrame, topic: str, partitions: int, order_by: list[str], published_at: Column | None = None
+) -> DataFrame:
+    """The records that ``messages`` (``key`` and ``value``) become after the ``existing`` ones of a file-backed topic."""
     spread = F.xxhash64(*[F.col(c) for c in order_by]) if order_by else F.rand(7)
-    staged = messages.withColumn("key", key_col).withColumn(
+    staged = messages.withColumn(
         "partition",
         F.when(F.col("key").isNotNull(), F.pmod(F.xxhash64("key"), F.lit(partitions)))
         .otherwise(F.pmod(spread, F.lit(partitions)))
         .cast("int"),
     )
-    try:
-        existing = read_topic(spark, location, topic=topic)
-        base = existing.groupBy("partition").agg((F.max("offset") + 1).alias("_base"))
-    except AnalysisException as error:
-        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        base = spark.createDataFrame([], "partition int, _base bigint")
+    base = existing.groupBy("partition").agg((F.max("offset") + 1).alias("_base"))
     ordered = consecutive_ids(staged, order_by or ["partition"], group_cols=["partition"], name="_seq")
-    records = (
+    return (
         ordered.join(base, "partition", "left")
         .select(
             F.col("key"),
@@ -157,13 +166,12 @@ def write_topic(
             F.lit(0).alias("timestampType"),
         )
     )
-    records.write.mode("append").parquet(location)
-    return read_topic(spark, location, topic=topic)
 
 
 __all__ = [
     "RECORD_KEY",
     "distinct_records",
+    "next_records",
     "read_topic",
     "read_topic_stream",
     "stream_path",
