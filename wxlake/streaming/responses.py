@@ -1,9 +1,10 @@
 """API responses followed as they are stored, each reading published once.
 
 Below ``root``: ``topic`` (records in message-bus layout), ``readings`` (what
-was published, by response) and ``failed`` (responses without status 200).  A
-micro-batch writes all three and then commits them together, so one that is
-repeated after a crash adds nothing; :func:`read_published` and its like see
+was published, by response), ``failed`` (responses without status 200) and
+``ends`` (each topic partition's last offset, where the next micro-batch goes
+on).  A micro-batch writes all four and then commits them together, so one that
+is repeated after a crash adds nothing; :func:`read_published` and its like see
 committed rows only.
 """
 
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from wxlake.functions.observation import encode_observation
@@ -21,6 +23,8 @@ from wxlake.sources.topic import next_records
 from wxlake.streaming import batches
 from wxlake.streaming.runner import run
 
+_ENDS = T.StructType([TOPIC_RECORD["partition"], TOPIC_RECORD["offset"]])
+
 
 def store_responses(responses: DataFrame, folder: str, at_most: int = 100_000) -> None:
     """Add responses to a folder that is followed, in files of ``at_most`` each."""
@@ -44,7 +48,8 @@ def follow_responses(
 
     Responses may arrive in any order.  A micro-batch takes ``max_files`` files,
     so at most that many times the responses that :func:`store_responses` puts
-    into one.
+    into one.  Each file is read by one task: for large arrivals, store smaller
+    files and take as many at a time as there are cores, or more.
     """
     log = f"{root}/commits"
 
@@ -62,9 +67,14 @@ def follow_responses(
         readings = extract_observation(ok)
         value = encode_observation(*MEASURES, "timestamp").alias("value")
         messages = readings.select(F.lit(None).cast("binary").alias("key"), "response_id", value)
-        earlier = batches.read(spark, f"{root}/topic", log, TOPIC_RECORD)
-        records = next_records(messages, earlier, topic, partitions, ["response_id"])
+        ends = batches.read_one(spark, f"{root}/ends", log, batch_id - 1, _ENDS)
+        if ends is None:  # the first micro-batch, or the first since ends are kept
+            ends = batches.read(spark, f"{root}/topic", log, TOPIC_RECORD).select(*_ENDS.names)
+        records = next_records(messages, ends, topic, partitions, ["response_id"])
         batches.write(records, f"{root}/topic", batch_id, attempt)
+        added = spark.read.schema(_ENDS).parquet(batches.folder(f"{root}/topic", batch_id, attempt))
+        ends = ends.union(added).groupBy("partition").agg(F.max("offset").alias("offset"))
+        batches.write(ends.coalesce(1), f"{root}/ends", batch_id, attempt)
         batches.write(readings, f"{root}/readings", batch_id, attempt)
         batches.write(failed.select(*FAILED_COLUMNS), f"{root}/failed", batch_id, attempt)
         batches.commit(spark, log, batch_id, attempt)
